@@ -17,34 +17,56 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def mirror_pairs(rows: DataFrame, tolerance_s: int = 60, id_col: str = "transaction_id",
-                 sender: str = "sender_msisdn", receiver: str = "receiver_msisdn",
-                 amount: str = "amount", ts: str = "initiated_at") -> DataFrame:
-    """Unordered pairs of rows where each party sends the other the same amount within the tolerance.
-
-    ``rows`` must already carry a numeric ``amount`` and a timestamp ``ts``.
-    Rows with a NULL id, party, amount or time never match, and the two ids
-    must differ.  Each pair is emitted once, oriented so that
-    ``transaction_id_a < transaction_id_b``; repeated raw rows give repeated pairs.
-    """
+def mirror_base(rows: DataFrame, tolerance_s: int = 60, id_col: str = "transaction_id",
+                sender: str = "sender_msisdn", receiver: str = "receiver_msisdn",
+                amount: str = "amount", ts: str = "initiated_at") -> DataFrame:
+    """Rows that can take part in a mirror pair, with microsecond time and a tolerance-wide bucket."""
     width = tolerance_s * MICROS
-    base = (rows.where(F.col(id_col).isNotNull() & F.col(sender).isNotNull() & F.col(receiver).isNotNull()
+    return (rows.where(F.col(id_col).isNotNull() & F.col(sender).isNotNull() & F.col(receiver).isNotNull()
                        & F.col(amount).isNotNull() & F.col(ts).isNotNull())
             .select(F.col(id_col).alias("id"), F.col(sender).alias("snd"), F.col(receiver).alias("rcv"),
                     F.col(amount).alias("amt"), F.unix_micros(F.col(ts)).alias("us"))
             .withColumn("bucket", F.floor(F.col("us") / F.lit(width))))
-    a = base.withColumn("probe", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)))
-    b = base.select(*[F.col(c).alias(f"b_{c}") for c in base.columns])
-    cond = (
-        (a["probe"] == b["b_bucket"]) & (a["snd"] == b["b_rcv"]) & (a["rcv"] == b["b_snd"])
-        & (a["amt"] == b["b_amt"]) & (a["id"] < b["b_id"])
-        & (F.abs(a["us"] - b["b_us"]) <= F.lit(width))
-    )
-    return a.join(b, cond, "inner").select(
-        F.col("id").alias("transaction_id_a"), F.col("b_id").alias("transaction_id_b"),
-        F.col("snd").alias("sender_msisdn_a"), F.col("rcv").alias("receiver_msisdn_a"),
+
+
+def mirror_matches(left: DataFrame, right: DataFrame, tolerance_s: int = 60, ordered: bool = True) -> DataFrame:
+    """Join two :func:`mirror_base` frames on swapped parties, equal amount and time within the tolerance.
+
+    Each left row probes its own and the two neighbouring buckets.  With
+    ``ordered`` only pairs with ``left.id < right.id`` are kept, otherwise any
+    pair of different ids.  Right-side columns come out prefixed with ``r_``.
+    """
+    width = tolerance_s * MICROS
+    a = left.withColumn("probe", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)))
+    b = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
+    cond = ((a["probe"] == b["r_bucket"]) & (a["snd"] == b["r_rcv"]) & (a["rcv"] == b["r_snd"])
+            & (a["amt"] == b["r_amt"]) & (F.abs(a["us"] - b["r_us"]) <= F.lit(width)))
+    cond = cond & ((a["id"] < b["r_id"]) if ordered else (a["id"] != b["r_id"]))
+    return a.join(b, cond, "inner").drop("probe")
+
+
+def oriented_pairs(matches: DataFrame, amount: str = "amount") -> DataFrame:
+    """Mirror matches as pairs ordered by id: ``transaction_id_a < transaction_id_b``."""
+    left_first = F.col("id") < F.col("r_id")
+    return matches.select(
+        F.when(left_first, F.col("id")).otherwise(F.col("r_id")).alias("transaction_id_a"),
+        F.when(left_first, F.col("r_id")).otherwise(F.col("id")).alias("transaction_id_b"),
+        F.when(left_first, F.col("snd")).otherwise(F.col("r_snd")).alias("sender_msisdn_a"),
+        F.when(left_first, F.col("rcv")).otherwise(F.col("r_rcv")).alias("receiver_msisdn_a"),
         F.col("amt").alias(amount),
-        (F.abs(F.col("b_us") - F.col("us")) / F.lit(float(MICROS))).alias("delta_seconds"))
+        (F.abs(F.col("r_us") - F.col("us")) / F.lit(float(MICROS))).alias("delta_seconds"))
+
+
+def mirror_pairs(rows: DataFrame, tolerance_s: int = 60, **cols) -> DataFrame:
+    """Unordered pairs of rows where each party sends the other the same amount within the tolerance.
+
+    ``rows`` must already carry a numeric ``amount`` and a timestamp
+    ``initiated_at``.  Rows with a NULL id, party, amount or time never match,
+    and the two ids must differ.  Each pair is emitted once, oriented so that
+    ``transaction_id_a < transaction_id_b``; repeated raw rows give repeated pairs.
+    """
+    base = mirror_base(rows, tolerance_s, **cols)
+    return oriented_pairs(mirror_matches(base, base, tolerance_s, ordered=True))
 
 
 def window_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucket_s: int = 21_600,

@@ -107,7 +107,11 @@ def transaction_rules() -> list:
 
 def flag_transactions(bronze_tx: DataFrame, silver_agents: DataFrame, silver_operators: DataFrame) -> DataFrame:
     """Deduplicated transactions with the operator's daily limit and ordered rejection reasons."""
-    t = dedup_transactions(typed_transactions(bronze_tx))
+    return flag_deduplicated(dedup_transactions(typed_transactions(bronze_tx)), silver_agents, silver_operators)
+
+
+def flag_deduplicated(t: DataFrame, silver_agents: DataFrame, silver_operators: DataFrame) -> DataFrame:
+    """Attach the daily limit and the agent check to typed, deduplicated rows, then flag them."""
     t = lookups.attach(t, silver_operators, "operator_code", ["transaction_limit_daily"])
     t = lookups.existence_flag(t, silver_agents, "agent_id", "_agent_exists")
     return rules.flag(t, transaction_rules()).drop("_agent_exists")

@@ -20,9 +20,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.functions.casts import instant_text
+from txlake.functions.casts import instant_text, instant_text_col
 from txlake.functions.text import na_to_null
 from txlake.model import NA_TOKENS, SOURCE_COLUMNS
+from txlake.operators.lookups import bounded_broadcast
 
 # A record: quoted segments (with doubled quotes and line breaks) or unquoted runs, up to a line end.
 RECORD_RE = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
@@ -67,7 +68,8 @@ def file_records(files: DataFrame) -> DataFrame:
     """
     readable = files.where(F.col("payload").isNotNull())
     recs = F.filter(F.regexp_extract_all(_text(F.col("payload")), F.lit(RECORD_RE), 1), lambda r: r != "")
-    exploded = readable.select("file_id", "file_name", "dataset_name", F.posexplode(recs).alias("pos", "record"))
+    carried = [c for c in ("file_id", "file_name", "dataset_name", "delivered_at") if c in files.columns]
+    exploded = readable.select(*carried, F.posexplode(recs).alias("pos", "record"))
     with_fields = exploded.withColumn("fields", split_fields(F.col("record")))
     header = (with_fields.where(F.col("pos") == 0)
               .select(F.col("file_id").alias("_txl_fid"), F.col("fields").alias("header")))
@@ -117,8 +119,8 @@ def records_as_columns(records: DataFrame, columns, tokens=NA_TOKENS) -> DataFra
     data = records.where(F.col("pos") > 0)
     values = {c: na_to_null(F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(c)) - 1), tokens)
               for c in columns}
-    return data.select("file_id", "file_name", "dataset_name", "pos",
-                       *[v.cast("string").alias(c) for c, v in values.items()])
+    carried = [c for c in ("file_id", "file_name", "dataset_name", "delivered_at", "pos") if c in records.columns]
+    return data.select(*carried, *[v.cast("string").alias(c) for c, v in values.items()])
 
 
 def stamp_lineage(rows: DataFrame, run_ts: dt.datetime | None, batch_id, file_col: str = "file_name",
@@ -133,7 +135,6 @@ def stamp_lineage(rows: DataFrame, run_ts: dt.datetime | None, batch_id, file_co
         utc = run_ts.astimezone(dt.timezone.utc) if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)
         ingested, date = F.lit(instant_text(utc)), F.lit(utc.date().isoformat())
     else:
-        from txlake.functions.casts import instant_text_col
         ingested, date = instant_text_col(F.col(ingested_col)), F.date_format(F.col(ingested_col), "yyyy-MM-dd")
     batch = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
     return rows.withColumns({
@@ -145,17 +146,15 @@ def stamp_lineage(rows: DataFrame, run_ts: dt.datetime | None, batch_id, file_co
 
 
 def bronze_rows(records: DataFrame, status: DataFrame, dataset: str, run_ts, batch_id, ingested_col=None) -> DataFrame:
-    """Bronze rows of one dataset from the records of its successfully validated files."""
+    """Bronze rows of one dataset from the records of its successfully validated files.
+
+    ``batch_id`` is text or a Column over the record rows; without ``run_ts``
+    the landing time is the timestamp column ``ingested_col`` of each record.
+    """
     ok = status.where((F.col("status") == "SUCCESS") & (F.col("dataset_name") == dataset)).select(
         F.col("file_id").alias("_txl_ok"))
     recs = records.where(F.col("dataset_name") == dataset)
-    recs = recs.join(ok, recs["file_id"] == ok["_txl_ok"], "left_semi")
-    if ingested_col:
-        recs = recs.drop(ingested_col)
+    recs = recs.join(bounded_broadcast(ok), recs["file_id"] == ok["_txl_ok"], "left_semi")
     cols = SOURCE_COLUMNS[dataset]
-    rows = records_as_columns(recs, cols)
-    if ingested_col:
-        times = status.select(F.col("file_id").alias("_txl_fid"), F.col(ingested_col))
-        rows = rows.join(times, rows["file_id"] == times["_txl_fid"], "left").drop("_txl_fid")
-    rows = stamp_lineage(rows, run_ts, batch_id, ingested_col=ingested_col)
+    rows = stamp_lineage(records_as_columns(recs, cols), run_ts, batch_id, ingested_col=ingested_col)
     return rows.select(*cols, "_ingested_at", "_source_file", "_batch_id", "ingestion_date")
