@@ -18,6 +18,7 @@ from txlake.functions.phones import is_valid_msisdn, normalize_msisdn
 from txlake.functions.text import join_reasons
 from txlake.model import REASONS_COLUMN
 from txlake.operators import dedup, lookups, rules
+from txlake.plans import sql_text
 from txlake.session import ensure_utc, materialize, scratch_dir
 from txlake.sources.bronze import read_bronze
 
@@ -404,3 +405,88 @@ def staging_views(lake: SilverInputs) -> dict[str, DataFrame]:
         "stg_agents": lake.agents().select(*model.AGENT_COLUMNS),
         "stg_operators": lake.operators().select(*model.OPERATOR_COLUMNS),
     }
+
+
+# ---------------------------------------------------------------- reference statements (DuckDB)
+# Independent SQL statements of what the jobs above return, used to test them.
+
+_FLAGGED = sql_text.flagged_transactions()
+_FLAGGED_CUSTOMERS = sql_text.flagged_customers()
+
+LENIENT_CAST_SQL = (
+    f"SELECT transaction_id, amount, {sql_text.num('amount')} AS amount_value, "
+    f"{sql_text.ts('initiated_at')} AS initiated_ts, {sql_text.ts('completed_at')} AS completed_ts FROM bronze_transactions")
+PHONE_NORMALIZE_SQL = (
+    f"SELECT transaction_id, sender_msisdn, {sql_text.phone('sender_msisdn')} AS sender_normalized, "
+    f"receiver_msisdn, {sql_text.phone('receiver_msisdn')} AS receiver_normalized FROM bronze_transactions")
+PHONE_VALIDATE_SQL = (
+    f"SELECT transaction_id, n AS sender_normalized, {sql_text.valid_phone('n')} AS sender_valid "
+    f"FROM (SELECT transaction_id, {sql_text.phone('sender_msisdn')} AS n FROM bronze_transactions)")
+LIMIT_LOOKUP_SQL = (
+    f"SELECT t.transaction_id, t.operator_code, o.transaction_limit_daily FROM bronze_transactions t "
+    f"LEFT JOIN ({sql_text.silver_operators()}) o ON t.operator_code = o.operator_code")
+EXISTENCE_FLAG_SQL = (
+    "SELECT t.transaction_id, t.agent_id, CASE WHEN a.agent_id IS NOT NULL THEN TRUE END AS agent_exists "
+    "FROM bronze_transactions t LEFT JOIN (SELECT DISTINCT agent_id FROM bronze_agents WHERE agent_id IS NOT NULL) a "
+    "ON t.agent_id = a.agent_id")
+_RAW_RANKED = sql_text.latest("bronze_transactions", "transaction_id", sql_text.ts("initiated_at"), "initiated_at",
+                              model.TRANSACTION_COLUMNS)
+DEDUP_KEEP_LATEST_SQL = f"SELECT * EXCLUDE (rn) FROM ({_RAW_RANKED}) WHERE rn = 1"
+SUPERSEDED_ROWS_SQL = (
+    f"WITH r AS ({_RAW_RANKED}) SELECT d.* EXCLUDE (rn), k._ingested_at AS kept_ingested_at FROM r d "
+    f"JOIN r k ON d.transaction_id IS NOT DISTINCT FROM k.transaction_id AND k.rn = 1 WHERE d.rn > 1")
+TRANSACTION_RULES_SQL = (
+    f"SELECT transaction_id, _rejection_reasons AS reasons, array_to_string(_rejection_reasons, ',') AS reasons_text "
+    f"FROM ({_FLAGGED})")
+QUARANTINE_SPLIT_SQL = (
+    f"SELECT transaction_id, CASE WHEN len(_rejection_reasons) = 0 THEN 'silver' ELSE 'quarantine' END AS target "
+    f"FROM ({_FLAGGED})")
+SILVER_TRANSACTIONS_SQL = f"SELECT * FROM ({_FLAGGED})"
+CUSTOMER_RULES_SQL = (
+    f"SELECT customer_id, birth_date, _rejection_reasons AS reasons, array_to_string(_rejection_reasons, ',') AS reasons_text "
+    f"FROM ({_FLAGGED_CUSTOMERS})")
+SILVER_CUSTOMERS_SQL = f"SELECT * FROM ({_FLAGGED_CUSTOMERS})"
+SILVER_AGENTS_SQL = sql_text.silver_agents()
+SILVER_OPERATORS_SQL = sql_text.silver_operators()
+SILVER_FX_RATES_SQL = (
+    f"SELECT * REPLACE ({sql_text.num('exchange_rate')} AS exchange_rate, {sql_text.date('rate_date')} AS rate_date) "
+    f"FROM bronze_fx_rates")
+
+
+def _reason_rows(dataset: str, flagged_sql: str, codes) -> str:
+    values = ", ".join(f"({i}, {sql_text.q(c)})" for i, c in enumerate(("ACCEPTED", *codes)))
+    return (f"SELECT {sql_text.q(dataset)} AS dataset, r.reason, CAST((SELECT count(*) FROM ({flagged_sql}) f WHERE "
+            f"CASE WHEN r.reason = 'ACCEPTED' THEN len(f._rejection_reasons) = 0 "
+            f"ELSE list_contains(f._rejection_reasons, r.reason) END) AS BIGINT) AS n FROM (VALUES {values}) r(i, reason)")
+
+
+REJECTION_REASON_COUNTS_SQL = (
+    _reason_rows("transactions", _FLAGGED, model.TRANSACTION_REASONS) + " UNION ALL "
+    + _reason_rows("customers", _FLAGGED_CUSTOMERS, model.CUSTOMER_REASONS))
+
+
+def _balance_sql(dataset: str, table: str, key: str, flagged_sql: str) -> str:
+    return (f"SELECT {sql_text.q(dataset)} AS dataset, i.input_rows, f.accepted, f.quarantined, "
+            f"i.input_rows - i.keys AS superseded, i.input_rows = f.accepted + f.quarantined + (i.input_rows - i.keys) AS balanced "
+            f"FROM (SELECT CAST(count(*) AS BIGINT) AS input_rows, CAST(count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS keys FROM {table}) i, "
+            f"(SELECT CAST(count(*) FILTER (WHERE len(_rejection_reasons) = 0) AS BIGINT) AS accepted, "
+            f"CAST(count(*) FILTER (WHERE len(_rejection_reasons) > 0) AS BIGINT) AS quarantined FROM ({flagged_sql})) f")
+
+
+LAYER_RECONCILIATION_SQL = (
+    _balance_sql("transactions", "bronze_transactions", "transaction_id", _FLAGGED) + " UNION ALL "
+    + _balance_sql("customers", "bronze_customers", "customer_id", _FLAGGED_CUSTOMERS))
+LAYER_COUNTS_SQL = " UNION ALL ".join([
+    *(f"SELECT {sql_text.q(d)} AS dataset, CAST(count(*) FILTER (WHERE len(_rejection_reasons) = 0) AS BIGINT) AS accepted, "
+      f"CAST(count(*) FILTER (WHERE len(_rejection_reasons) > 0) AS BIGINT) AS quarantined FROM ({s})"
+      for d, s in (("transactions", _FLAGGED), ("customers", _FLAGGED_CUSTOMERS))),
+    *(f"SELECT {sql_text.q(d)} AS dataset, CAST(count(*) AS BIGINT) AS accepted, CAST(0 AS BIGINT) AS quarantined FROM ({s})"
+      for d, s in (("agents", SILVER_AGENTS_SQL), ("operators", SILVER_OPERATORS_SQL), ("fx_rates", SILVER_FX_RATES_SQL))),
+])
+STAGING_PROJECTION_SQL = (
+    f"SELECT {', '.join(model.TRANSACTION_COLUMNS)} FROM ({_FLAGGED}) WHERE len(_rejection_reasons) = 0")
+STAGING_CONFORM_SQL = (
+    f"SELECT * EXCLUDE (transaction_limit_daily, _rejection_reasons) FROM ({_FLAGGED}) WHERE len(_rejection_reasons) = 0")
+SILVER_QUARANTINE_SINK_SQL = (
+    f"SELECT transaction_id, CASE WHEN len(_rejection_reasons) = 0 THEN 'silver' ELSE 'quarantine' END AS output, "
+    f"array_to_string(_rejection_reasons, ',') AS reasons_text FROM ({_FLAGGED})")
