@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.casts import to_double, to_timestamp_utc
 from txlake.operators import fraud
+from txlake.plans import sql_text
 from txlake.session import ensure_utc
 from txlake.sources.bronze import read_bronze
 
@@ -68,3 +69,28 @@ def velocity_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Senders reaching 25 or more transactions within ten minutes, with their peak."""
     ensure_utc(spark)
     return build_velocity_suspects(read_bronze(spark, tables_dir, "transactions"))
+
+
+# ---------------------------------------------------------------- reference statements (DuckDB)
+# Independent SQL statements of what the jobs above return, used to test them.
+
+_TRANSFERS = (
+    f"SELECT transaction_id AS id, sender_msisdn AS snd, receiver_msisdn AS rcv, {sql_text.num('amount')} AS amt, "
+    f"epoch_us({sql_text.ts('initiated_at')}) AS us FROM bronze_transactions WHERE transaction_type = 'TRANSFER'")
+MIRROR_TRANSFERS_SQL = (
+    f"WITH t AS ({_TRANSFERS}) SELECT a.id AS transaction_id_a, b.id AS transaction_id_b, a.snd AS sender_msisdn_a, "
+    f"a.rcv AS receiver_msisdn_a, a.amt AS amount, abs(b.us - a.us) / 1000000.0 AS delta_seconds "
+    f"FROM t a JOIN t b ON a.snd = b.rcv AND a.rcv = b.snd AND a.amt = b.amt AND a.id < b.id "
+    f"AND abs(b.us - a.us) <= {MIRROR_TOLERANCE_S * 1_000_000}")
+MIRROR_PAIR_COUNT_SQL = (
+    f"SELECT CAST(count(*) AS BIGINT) AS pairs, CAST(count(DISTINCT (transaction_id_a, transaction_id_b)) AS BIGINT) "
+    f"AS distinct_id_pairs FROM ({MIRROR_TRANSFERS_SQL})")
+VELOCITY_WINDOW_SQL = (
+    f"SELECT transaction_id, sender_msisdn, initiated_at, CAST(count(*) OVER (PARTITION BY sender_msisdn "
+    f"ORDER BY epoch_us(initiated_at) RANGE BETWEEN CURRENT ROW AND {VELOCITY_WINDOW_S * 1_000_000} FOLLOWING) AS BIGINT) "
+    f"AS window_count FROM (SELECT transaction_id, sender_msisdn, {sql_text.ts('initiated_at')} AS initiated_at "
+    f"FROM bronze_transactions) WHERE sender_msisdn IS NOT NULL AND initiated_at IS NOT NULL")
+VELOCITY_SUSPECTS_SQL = (
+    f"SELECT sender_msisdn, peak FROM (SELECT sender_msisdn, CAST(CASE WHEN count(*) >= 2 THEN max(window_count) ELSE 0 END "
+    f"AS BIGINT) AS peak FROM ({VELOCITY_WINDOW_SQL}) GROUP BY sender_msisdn) WHERE peak >= {VELOCITY_THRESHOLD} "
+    f"ORDER BY peak DESC, sender_msisdn")

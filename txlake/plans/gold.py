@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txlake import model
 from txlake.functions.casts import to_timestamp_utc
 from txlake.operators import calendar, checks, history, keys, lookups, rules
+from txlake.plans import sql_text
 from txlake.plans.silver import AS_OF, SilverInputs, flag_customers, split_transactions
 from txlake.session import scratch_dir
 
@@ -326,3 +327,17 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference statements (DuckDB)
+# Independent SQL statements of what the jobs above return, used to test them.
+
+DIM_AGENT_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY agent_id ASC NULLS LAST) AS BIGINT) AS agent_key, "
+    f"{', '.join(model.AGENT_COLUMNS)} FROM ({sql_text.silver_agents()})")
+DIM_OPERATOR_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY operator_code ASC NULLS LAST) AS BIGINT) AS operator_key, "
+    f"{', '.join(model.OPERATOR_COLUMNS)} FROM ({sql_text.silver_operators()})")
+SURROGATE_KEYS_SQL = (
+    f"SELECT transaction_id, CAST(row_number() OVER (ORDER BY transaction_id ASC NULLS LAST) AS BIGINT) AS row_key "
+    f"FROM ({sql_text.flagged_transactions()}) WHERE len(_rejection_reasons) = 0")

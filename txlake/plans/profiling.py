@@ -16,7 +16,7 @@ from txlake.functions.casts import to_date_lenient, to_double
 from txlake.functions.phones import classify_msisdn
 from txlake.functions.text import pct
 from txlake.operators import lookups, profile
-from txlake.plans import fraud
+from txlake.plans import fraud, sql_text
 from txlake.plans.silver import AS_OF, build_silver_operators
 from txlake.session import ensure_utc
 from txlake.sources.bronze import read_bronze
@@ -281,3 +281,81 @@ def raw_profiling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         long(anomaly_scorecard(spark, tables_dir), "scorecard", ["anomaly"], ["expected", "observed", "gap"]),
     ]
     return _union(parts)
+
+
+# ---------------------------------------------------------------- reference statements (DuckDB)
+# Independent SQL statements of what the jobs above return, used to test them.
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT {sql_text.q(d)} AS dataset, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST({len(model.SOURCE_COLUMNS[d])} AS INTEGER) AS column_count, "
+    f"CAST({len(model.SOURCE_COLUMNS[d])} AS INTEGER) AS text_columns FROM bronze_{d}" for d in model.DATASETS)
+NULL_PROFILE_SQL = (
+    "SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT {sql_text.q(d)} AS dataset, {sql_text.q(c)} AS column_name, "
+        f"{sql_text.pct(f'count(*) FILTER (WHERE {c} IS NULL)', 'count(*)')} AS null_pct FROM bronze_{d}"
+        for d in ("transactions", "customers", "agents") for c in model.SOURCE_COLUMNS[d])
+    + ") WHERE null_pct > 0 ORDER BY null_pct DESC, dataset, column_name")
+DUPLICATE_KEY_STATS_SQL = " UNION ALL ".join(
+    f"SELECT {sql_text.q(d)} AS dataset, row_count, distinct_keys, row_count - distinct_keys AS surplus, "
+    f"{sql_text.pct('row_count - distinct_keys', 'row_count')} AS surplus_pct FROM ("
+    f"SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT {k}) + max(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END) "
+    f"AS BIGINT) AS distinct_keys FROM bronze_{d})"
+    for d, k in (("transactions", "transaction_id"), ("customers", "customer_id"), ("agents", "agent_id")))
+_TX_COLS = ", ".join(model.TRANSACTION_COLUMNS)
+DUPLICATE_CONFLICTS_SQL = (
+    f"WITH c AS (SELECT {_TX_COLS}, count(*) AS copies FROM bronze_transactions GROUP BY ALL), "
+    f"k AS (SELECT transaction_id, count(*) AS contents, sum(copies) AS rows FROM c GROUP BY transaction_id) "
+    f"SELECT CAST(coalesce(sum(CASE WHEN c.copies >= 2 THEN c.copies ELSE 0 END), 0) AS BIGINT) AS exact_rows, "
+    f"CAST(coalesce(sum(CASE WHEN c.copies = 1 AND k.rows > 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS conflicting_rows, "
+    f"CAST((SELECT count(*) FROM k WHERE contents >= 2) AS BIGINT) AS conflicting_keys "
+    f"FROM c JOIN k ON c.transaction_id IS NOT DISTINCT FROM k.transaction_id")
+DUPLICATE_ROWS_SQL = (
+    "SELECT b.*, CAST(k.n AS BIGINT) AS n FROM bronze_transactions b JOIN (SELECT transaction_id, count(*) AS n "
+    "FROM bronze_transactions GROUP BY transaction_id HAVING count(*) >= 2) k "
+    "ON b.transaction_id IS NOT DISTINCT FROM k.transaction_id")
+DUPLICATE_TOP_K_SQL = (
+    f"SELECT * FROM ({DUPLICATE_ROWS_SQL}) ORDER BY transaction_id ASC NULLS LAST, _ingested_at ASC, "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in model.TRANSACTION_COLUMNS if c != "transaction_id") + " LIMIT 10")
+PHONE_CLASSIFY_SQL = " UNION ALL ".join(
+    f"SELECT {sql_text.q(c)} AS source_column, {c} AS raw_value, {sql_text.classify(c)} AS msisdn_class FROM {t}"
+    for c, t in (("sender_msisdn", "bronze_transactions"), ("receiver_msisdn", "bronze_transactions"),
+                 ("msisdn", "bronze_customers")))
+PHONE_FORMAT_PROFILE_SQL = (
+    f"WITH c AS (SELECT source_column, msisdn_class, CAST(count(*) AS BIGINT) AS n FROM ({PHONE_CLASSIFY_SQL}) GROUP BY ALL) "
+    f"SELECT c.*, {sql_text.pct('sum(n) FILTER (WHERE msisdn_class NOT IN (' + chr(39) + 'NULL' + chr(39) + ', ' + chr(39) + 'E164_VALID' + chr(39) + ')) OVER (PARTITION BY source_column)', 'sum(n) FILTER (WHERE msisdn_class <> ' + chr(39) + 'NULL' + chr(39) + ') OVER (PARTITION BY source_column)')} AS anomaly_pct FROM c")
+RANKED_REPORT_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY n DESC, source_column, msisdn_class) AS INTEGER) AS position, "
+    f"source_column, msisdn_class, n FROM ({PHONE_FORMAT_PROFILE_SQL})")
+AMOUNT_ANOMALIES_SQL = (
+    f"WITH t AS (SELECT {sql_text.num('b.amount')} AS amount, o.transaction_limit_daily AS lim FROM bronze_transactions b "
+    f"LEFT JOIN ({sql_text.silver_operators()}) o ON b.operator_code = o.operator_code), "
+    f"c AS (SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE amount < 0) AS BIGINT) AS negative, "
+    f"CAST(count(*) FILTER (WHERE amount > lim) AS BIGINT) AS over_limit FROM t) "
+    f"SELECT row_count, negative, over_limit, negative + over_limit AS total, {sql_text.pct('negative', 'row_count')} AS negative_pct, "
+    f"{sql_text.pct('over_limit', 'row_count')} AS over_limit_pct, {sql_text.pct('negative + over_limit', 'row_count')} AS total_pct FROM c")
+ORPHAN_ROWS_SQL = (
+    "SELECT transaction_id, agent_id, transaction_type FROM bronze_transactions t WHERE agent_id IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM bronze_agents a WHERE a.agent_id = t.agent_id)")
+ORPHAN_RATE_SQL = (
+    f"SELECT with_agent, orphans, {sql_text.pct('orphans', 'with_agent')} AS orphan_pct FROM ("
+    f"SELECT CAST(count(*) FILTER (WHERE agent_id IS NOT NULL) AS BIGINT) AS with_agent, "
+    f"CAST((SELECT count(*) FROM ({ORPHAN_ROWS_SQL})) AS BIGINT) AS orphans FROM bronze_transactions)")
+VIOLATION_SAMPLES_SQL = (
+    f"SELECT * FROM ({ORPHAN_ROWS_SQL}) ORDER BY transaction_id ASC NULLS LAST, agent_id ASC NULLS LAST, "
+    f"transaction_type ASC NULLS LAST LIMIT 10")
+_BD = sql_text.birth_date("birth_date")
+_BIRTH_FLAGS = (
+    f"SELECT customer_id, birth_date, birth_date IS NOT NULL AND {_BD} IS NULL AS unparseable, "
+    f"coalesce(year({_BD}) < 1920, FALSE) AS too_old, coalesce({_BD} > DATE '2026-04-01', FALSE) AS future "
+    f"FROM bronze_customers")
+BIRTH_DATE_AUDIT_SQL = (
+    f"SELECT row_count, unparseable, too_old, future, unparseable + too_old + future AS total, "
+    f"{sql_text.pct('unparseable + too_old + future', 'row_count')} AS total_pct FROM ("
+    f"SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) FILTER (WHERE unparseable) AS BIGINT) AS unparseable, "
+    f"CAST(count(*) FILTER (WHERE too_old) AS BIGINT) AS too_old, CAST(count(*) FILTER (WHERE future) AS BIGINT) AS future "
+    f"FROM ({_BIRTH_FLAGS}))")
+SUSPECT_BIRTH_UNION_SQL = f"SELECT customer_id, birth_date FROM ({_BIRTH_FLAGS}) WHERE unparseable OR too_old"
+MISSING_COORDINATES_SQL = (
+    f"SELECT agent_id, agent_name, city, latitude, longitude FROM bronze_agents "
+    f"WHERE {sql_text.num('latitude')} IS NULL OR {sql_text.num('longitude')} IS NULL")
