@@ -321,9 +321,11 @@ PHONE_CLASSIFY_SQL = " UNION ALL ".join(
     f"SELECT {sql_text.q(c)} AS source_column, {c} AS raw_value, {sql_text.classify(c)} AS msisdn_class FROM {t}"
     for c, t in (("sender_msisdn", "bronze_transactions"), ("receiver_msisdn", "bronze_transactions"),
                  ("msisdn", "bronze_customers")))
+_BAD = "coalesce(sum(n) FILTER (WHERE msisdn_class NOT IN ('NULL', 'E164_VALID')) OVER (PARTITION BY source_column), 0)"
+_NON_NULL = "coalesce(sum(n) FILTER (WHERE msisdn_class <> 'NULL') OVER (PARTITION BY source_column), 0)"
 PHONE_FORMAT_PROFILE_SQL = (
     f"WITH c AS (SELECT source_column, msisdn_class, CAST(count(*) AS BIGINT) AS n FROM ({PHONE_CLASSIFY_SQL}) GROUP BY ALL) "
-    f"SELECT c.*, {sql_text.pct('sum(n) FILTER (WHERE msisdn_class NOT IN (' + chr(39) + 'NULL' + chr(39) + ', ' + chr(39) + 'E164_VALID' + chr(39) + ')) OVER (PARTITION BY source_column)', 'sum(n) FILTER (WHERE msisdn_class <> ' + chr(39) + 'NULL' + chr(39) + ') OVER (PARTITION BY source_column)')} AS anomaly_pct FROM c")
+    f"SELECT c.*, {sql_text.pct(_BAD, _NON_NULL)} AS anomaly_pct FROM c")
 RANKED_REPORT_SQL = (
     f"SELECT CAST(row_number() OVER (ORDER BY n DESC, source_column, msisdn_class) AS INTEGER) AS position, "
     f"source_column, msisdn_class, n FROM ({PHONE_FORMAT_PROFILE_SQL})")
