@@ -63,11 +63,17 @@ def repeated_key_rows(df: DataFrame, key: str, out: str = "n") -> DataFrame:
 
 
 def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact non-NULL count and HyperLogLog++ distinct estimate per column, in one pass."""
+    """Exact non-NULL count and HyperLogLog++ distinct estimate per column.
+
+    Rows are unpivoted to (column, value) and aggregated per column, so there
+    is one small sketch per group instead of one wide aggregation buffer per
+    column (whose generated code grows with the number of columns).  Partial
+    aggregation keeps the shuffle at one sketch per column per task.
+    """
     cols = df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.approx_count_distinct(F.col(c), rsd).alias(f"_ad{i}")]
-    wide = df.agg(*aggs)
-    long = _unpivot(wide, [(c, {"non_null": f"_nn{i}", "approx_distinct": f"_ad{i}"}) for i, c in enumerate(cols)])
-    return long.select("column_name", F.col("non_null").cast("bigint"), F.col("approx_distinct").cast("double"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in cols]))
+    long = df.select(pairs.alias("_txl_p")).select("_txl_p.column_name", "_txl_p.value")
+    return long.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("non_null"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
