@@ -341,3 +341,83 @@ DIM_OPERATOR_SQL = (
 SURROGATE_KEYS_SQL = (
     f"SELECT transaction_id, CAST(row_number() OVER (ORDER BY transaction_id ASC NULLS LAST) AS BIGINT) AS row_key "
     f"FROM ({sql_text.flagged_transactions()}) WHERE len(_rejection_reasons) = 0")
+
+CUSTOMER_HISTORY_SQL = sql_text.history_versions()
+SCD2_INITIAL_SQL = sql_text.history_versions("1")
+SCD2_MERGE_SQL = sql_text.history_versions("2")
+DIM_CUSTOMER_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS LAST, valid_from) AS BIGINT) AS customer_key, "
+    f"{', '.join(model.CUSTOMER_COLUMNS)}, valid_from, valid_to, valid_to IS NULL AS is_current FROM ({CUSTOMER_HISTORY_SQL})")
+_SILVER_TX = f"SELECT * FROM ({sql_text.flagged_transactions()}) WHERE len(_rejection_reasons) = 0"
+_PIT_ROWS = (
+    f"SELECT t.*, c.customer_key FROM ({_SILVER_TX}) t LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON c.msisdn = t.sender_msisdn "
+    f"AND c.valid_from <= t.initiated_at AND (c.valid_to IS NULL OR t.initiated_at < c.valid_to)")
+POINT_IN_TIME_JOIN_SQL = f"SELECT transaction_id, sender_msisdn, initiated_at, customer_key FROM ({_PIT_ROWS})"
+_STAR_ROWS = (
+    f"SELECT p.*, a.agent_key, o.operator_key FROM ({_PIT_ROWS}) p "
+    f"LEFT JOIN ({DIM_AGENT_SQL}) a ON a.agent_id = p.agent_id LEFT JOIN ({DIM_OPERATOR_SQL}) o ON o.operator_code = p.operator_code")
+STAR_KEY_LOOKUP_SQL = f"SELECT transaction_id, customer_key, agent_key, operator_key FROM ({_STAR_ROWS})"
+FACT_TRANSACTION_SQL = (
+    f"SELECT CAST(initiated_at AS DATE) AS transaction_date, customer_key, agent_key, operator_key, transaction_id, "
+    f"transaction_type, channel, amount, fees, currency, transaction_status, initiated_at, completed_at "
+    f"FROM ({_STAR_ROWS})")
+CUSTOMER_MATCH_RATE_SQL = (
+    f"WITH f AS ({FACT_TRANSACTION_SQL}), d AS (SELECT customer_key, valid_from > min(valid_from) OVER "
+    f"(PARTITION BY customer_id) AS later FROM ({DIM_CUSTOMER_SQL})) "
+    f"SELECT CAST(count(*) AS BIGINT) AS facts, CAST(count(f.customer_key) AS BIGINT) AS matched, "
+    f"CAST(count(*) FILTER (WHERE d.later) AS BIGINT) AS on_later_version, "
+    f"{sql_text.pct('count(f.customer_key)', 'count(*)')} AS match_pct FROM f LEFT JOIN d ON f.customer_key = d.customer_key")
+_GRAIN = ", ".join(GRAIN)
+ASSERT_UNIQUE_SQL = (
+    f"SELECT transaction_id AS dup_value, CAST(count(*) AS BIGINT) AS n FROM ({FACT_TRANSACTION_SQL}) "
+    f"WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1")
+ASSERT_NOT_NULL_SQL = f"SELECT transaction_id, initiated_at FROM ({FACT_TRANSACTION_SQL}) WHERE transaction_date IS NULL"
+ASSERT_RELATIONSHIP_SQL = (
+    f"SELECT transaction_id, customer_key FROM ({FACT_TRANSACTION_SQL}) f WHERE customer_key IS NOT NULL "
+    f"AND customer_key NOT IN (SELECT customer_key FROM ({DIM_CUSTOMER_SQL}) WHERE customer_key IS NOT NULL)")
+ASSERT_COMPOSITE_KEY_SQL = (
+    f"SELECT {_GRAIN}, CAST(count(*) AS BIGINT) AS n FROM ({FACT_TRANSACTION_SQL}) GROUP BY ALL HAVING count(*) > 1")
+
+
+def _summary_sql(name: str, violations: str) -> str:
+    return (f"SELECT {sql_text.q(name)} AS assertion, CAST(count(*) AS BIGINT) AS failures, count(*) > 0 AS should_warn, "
+            f"count(*) > 0 AS should_error FROM ({violations})")
+
+
+ASSERTION_SUMMARY_SQL = " UNION ALL ".join([
+    _summary_sql("unique_fact_transaction_transaction_id", ASSERT_UNIQUE_SQL),
+    _summary_sql("not_null_fact_transaction_transaction_date", ASSERT_NOT_NULL_SQL),
+    _summary_sql("relationships_fact_transaction_customer_key", ASSERT_RELATIONSHIP_SQL),
+    _summary_sql("composite_key_fact_transaction", ASSERT_COMPOSITE_KEY_SQL),
+])
+_DIM_DATE_SQL = (
+    f"SELECT CAST(d AS DATE) AS full_date FROM generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', "
+    f"INTERVAL 1 DAY) g(d)")
+_TABLES = {"dim_customer": DIM_CUSTOMER_SQL, "dim_agent": DIM_AGENT_SQL, "dim_operator": DIM_OPERATOR_SQL,
+           "dim_date": _DIM_DATE_SQL, "fact_transaction": FACT_TRANSACTION_SQL}
+
+
+def _suite_sql() -> str:
+    parts = []
+    for table, column in (("dim_customer", "customer_key"), ("dim_agent", "agent_key"), ("dim_agent", "agent_id"),
+                          ("dim_operator", "operator_key"), ("dim_operator", "operator_code"),
+                          ("dim_date", "full_date"), ("fact_transaction", "transaction_id")):
+        src = _TABLES[table]
+        parts.append(_summary_sql(f"unique_{table}_{column}", f"SELECT {column} FROM ({src}) WHERE {column} IS NOT NULL "
+                                                              f"GROUP BY {column} HAVING count(*) > 1"))
+        parts.append(_summary_sql(f"not_null_{table}_{column}", f"SELECT 1 FROM ({src}) WHERE {column} IS NULL"))
+    parts.append(_summary_sql("not_null_fact_transaction_transaction_date", ASSERT_NOT_NULL_SQL))
+    for column, parent, field in (("transaction_date", "dim_date", "full_date"), ("customer_key", "dim_customer", "customer_key"),
+                                  ("agent_key", "dim_agent", "agent_key"), ("operator_key", "dim_operator", "operator_key")):
+        parts.append(_summary_sql(
+            f"relationships_fact_transaction_{column}",
+            f"SELECT 1 FROM ({FACT_TRANSACTION_SQL}) f WHERE {column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM ({_TABLES[parent]}) p WHERE p.{field} = f.{column})"))
+    parts.append(_summary_sql("composite_key_fact_transaction", ASSERT_COMPOSITE_KEY_SQL))
+    return " UNION ALL ".join(parts)
+
+
+ASSERTION_SUITE_SQL = _suite_sql()
+GOLD_BUILD_SQL = " UNION ALL ".join(
+    f"SELECT {sql_text.q(name)} AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({src})"
+    for name, src in (("customers_snapshot", CUSTOMER_HISTORY_SQL), *_TABLES.items()))
