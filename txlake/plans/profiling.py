@@ -361,3 +361,25 @@ SUSPECT_BIRTH_UNION_SQL = f"SELECT customer_id, birth_date FROM ({_BIRTH_FLAGS})
 MISSING_COORDINATES_SQL = (
     f"SELECT agent_id, agent_name, city, latitude, longitude FROM bronze_agents "
     f"WHERE {sql_text.num('latitude')} IS NULL OR {sql_text.num('longitude')} IS NULL")
+_DUP = DUPLICATE_KEY_STATS_SQL
+_MALFORMED = "count(*) FILTER (WHERE msisdn_class NOT IN ('NULL', 'E164_VALID'))"
+_PHONES = "count(*) FILTER (WHERE msisdn_class <> 'NULL')"
+_SCORE_PARTS = (
+    ("duplicate_transaction_id", f"SELECT surplus_pct FROM ({_DUP}) WHERE dataset = 'transactions'"),
+    ("amount_out_of_bounds", f"SELECT total_pct FROM ({AMOUNT_ANOMALIES_SQL})"),
+    ("malformed_msisdn", f"SELECT {sql_text.pct(_MALFORMED, _PHONES)} FROM ({PHONE_CLASSIFY_SQL})"),
+    ("orphan_agent_id", f"SELECT orphan_pct FROM ({ORPHAN_RATE_SQL})"),
+    ("mirror_pairs", f"SELECT pairs FROM ({fraud.MIRROR_PAIR_COUNT_SQL})"),
+    ("velocity_suspects", f"SELECT count(*) FROM ({fraud.VELOCITY_SUSPECTS_SQL})"),
+    ("bad_birth_dates", f"SELECT total_pct FROM ({BIRTH_DATE_AUDIT_SQL})"),
+    ("duplicate_customer_id", f"SELECT surplus FROM ({_DUP}) WHERE dataset = 'customers'"),
+    ("duplicate_agent_id", f"SELECT surplus FROM ({_DUP}) WHERE dataset = 'agents'"),
+    ("missing_coordinates", f"SELECT count(*) FROM ({MISSING_COORDINATES_SQL})"),
+)
+_EXPECTED = {name: (unit, expected) for name, unit, expected in EXPECTED_ANOMALIES}
+ANOMALY_SCORECARD_SQL = " UNION ALL ".join(
+    f"SELECT {sql_text.q(name)} AS anomaly, {sql_text.q(_EXPECTED[name][0])} AS unit, "
+    f"CAST({'NULL' if _EXPECTED[name][1] is None else _EXPECTED[name][1]} AS DOUBLE) AS expected, "
+    f"CAST(({sub}) AS DOUBLE) AS observed, "
+    f"CAST(({sub}) AS DOUBLE) - CAST({'NULL' if _EXPECTED[name][1] is None else _EXPECTED[name][1]} AS DOUBLE) AS gap"
+    for name, sub in _SCORE_PARTS)
