@@ -76,3 +76,14 @@ def test_delivery_table_jobs_on_sample(spark, sample_dir):
     expected = ok.agg(F.sum("data_records")).first()[0] or 0
     assert jobs.csv_raw_scan(spark, sample_dir).count() == expected
     assert jobs.lineage_stamp(spark, sample_dir).select("_ingested_at").distinct().count() <= 1
+
+
+def test_bronze_scan_reads_every_landing_as_text(spark, sample_dir):
+    from txlake.plans import landing as jobs
+    scanned = jobs.bronze_scan(spark, sample_dir)
+    stored = spark.read.parquet(f"{sample_dir}/bronze_transactions.parquet")
+    assert scanned.count() == stored.count()
+    assert all(f.dataType.simpleString() == "string" for f in scanned.schema.fields)
+    assert scanned.select("ingestion_date").distinct().count() == stored.select("ingestion_date").distinct().count()
+    assert sorted(r for r in jobs.partitioned_landing(spark, sample_dir).collect()) == sorted(
+        stored.groupBy("ingestion_date", "_batch_id").count().collect())

@@ -44,15 +44,19 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.pointer = f"{self.root}/_current"
+        self._known = None
 
     def _state(self):
-        try:
-            row = self.spark.read.parquet(self.pointer).first()
-        except Exception as exc:  # no pointer yet: nothing published
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None, []
-            raise
-        return row["path"], [_utc(us) for us in row["applied_us"]]
+        """(published version path, applied run times), read once and then kept up to date."""
+        if self._known is None:
+            try:
+                row = self.spark.read.parquet(self.pointer).first()
+                self._known = (row["path"], [_utc(us) for us in row["applied_us"]])
+            except Exception as exc:  # no pointer yet: nothing published
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._known = (None, [])
+        return self._known
 
     def current(self) -> DataFrame | None:
         path, _ = self._state()
@@ -76,6 +80,7 @@ class HistoryStore:
         applied_us = [int(t.timestamp() * 1_000_000) for t in (*applied, run_ts)]
         (self.spark.createDataFrame([(version, applied_us)], "path string, applied_us array<bigint>")
          .coalesce(1).write.mode("overwrite").parquet(self.pointer))
+        self._known = (version, [*applied, run_ts])
         return self.spark.read.parquet(version)
 
 
@@ -158,9 +163,14 @@ class GoldModel:
                 "dim_operator": self.dim_operator, "dim_date": self.dim_date, "fact_transaction": self.fact()}
 
 
+def by_date_ranges(fact: DataFrame) -> DataFrame:
+    """Range-partition the fact on (date, id) so each task writes a few date folders, not every date."""
+    return fact.repartitionByRange(F.col("transaction_date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first())
+
+
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by transaction date and return it read back in fact column order."""
-    fact.write.mode("overwrite").partitionBy("transaction_date").parquet(path)
+    by_date_ranges(fact).write.mode("overwrite").partitionBy("transaction_date").parquet(path)
     back = fact.sparkSession.read.parquet(path)
     return back.withColumn("transaction_date", F.col("transaction_date").cast("date")).select(*FACT_COLUMNS)
 
@@ -315,7 +325,7 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, df in g.tables().items():
         paths[name] = f"{build}/{name}"
         if name == "fact_transaction":
-            df.write.mode("overwrite").partitionBy("transaction_date").parquet(paths[name])
+            by_date_ranges(df).write.mode("overwrite").partitionBy("transaction_date").parquet(paths[name])
         else:
             df.write.mode("overwrite").parquet(paths[name])
     (spark.createDataFrame([(build,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{g.root}/_published"))

@@ -38,4 +38,4 @@ def scan_landings(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     The explicit schema keeps batch ids such as '002' as text instead of letting
     partition discovery infer integers; the partition columns are exposed.
     """
-    return spark.read.schema(text_schema(dataset)).option("basePath", root).parquet(root)
+    return spark.read.schema(text_schema(dataset)).parquet(root)
