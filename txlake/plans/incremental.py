@@ -1,28 +1,34 @@
 """Incremental silver transactions: merge each bronze landing instead of recomputing everything.
 
 The state is the flagged table (one kept row per transaction id, with its
-limit and reasons), stored as versions partitioned by target (silver or
-quarantine).  A landing upserts by id: the stored rows of the ids it touches
-and its own rows are deduplicated together with the batch ordering, re-flagged,
-and the untouched rows are carried over.  Merging a landing twice keeps the
-same rows, because the kept row of a group never changes when identical rows
-are added again.
+limit and reasons), stored per transaction date.  A landing upserts by id: the
+stored rows of the ids it touches and its own rows are deduplicated together
+with the batch ordering and re-flagged.  Only the dates that hold a touched row
+(found by scanning the id and date columns) or a landing row are rewritten,
+into a new version folder; a one-row pointer mapping each date to its current
+folder, plus the applied landings, is replaced after the write, so readers see
+either the old or the new state.  Merging a landing twice keeps the same rows,
+because the kept row of a group never changes when identical rows come again.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.casts import to_timestamp_utc
-from txlake.operators import rules
 from txlake.plans.silver import SilverInputs, dedup_transactions, flag_deduplicated, typed_transactions
 from txlake.session import scratch_dir
 
+DATE_COL = "state_date"
+
+
+def _date_label(ts_col: str = "initiated_at"):
+    return F.coalesce(F.date_format(F.col(ts_col), "yyyy-MM-dd"), F.lit("none"))
+
 
 def merge_landing(state: DataFrame | None, landing_rows: DataFrame, agents: DataFrame, operators: DataFrame) -> DataFrame:
-    """New flagged state after upserting one landing's bronze rows."""
+    """New flagged rows after upserting one landing's bronze rows into ``state`` (flagged rows or None)."""
     typed = typed_transactions(landing_rows)
     if state is None:
         return flag_deduplicated(dedup_transactions(typed), agents, operators)
@@ -35,35 +41,55 @@ def merge_landing(state: DataFrame | None, landing_rows: DataFrame, agents: Data
 
 
 class IncrementalSilver:
-    """Versioned flagged state under ``root``; a pointer names the latest version and applied landings."""
+    """Flagged transactions under ``root``, stored per date and published through a pointer."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.pointer = f"{self.root}/_current"
-
-    def _state(self):
-        try:
-            row = self.spark.read.parquet(self.pointer).first()
-        except Exception as exc:  # no pointer yet: nothing applied
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None, []
-            raise
-        return row["path"], list(row["applied"])
+        self._known = None
+
+    def _state(self) -> tuple[dict[str, str], list[str]]:
+        if self._known is None:
+            try:
+                row = self.spark.read.parquet(self.pointer).first()
+                self._known = (dict(row["paths"]), list(row["applied"]))
+            except Exception as exc:  # no pointer yet: nothing applied
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._known = ({}, [])
+        return self._known
+
+    def _read(self, paths) -> DataFrame:
+        return self.spark.read.parquet(*paths)
 
     def current(self) -> DataFrame | None:
-        path, _ = self._state()
-        return None if path is None else self.spark.read.parquet(path).drop("target")
+        paths, _ = self._state()
+        return self._read(sorted(paths.values())).drop(DATE_COL) if paths else None
 
     def apply(self, landing_id: str, rows: DataFrame, agents: DataFrame, operators: DataFrame) -> DataFrame:
-        path, applied = self._state()
+        paths, applied = self._state()
         if landing_id in applied:
             return self.current()
-        state = None if path is None else self.spark.read.parquet(path).drop("target")
-        new = merge_landing(state, rows, agents, operators)
+        if not paths:
+            touched, state = [], None
+        else:
+            ids = rows.select(F.col("transaction_id").alias("_txl_id")).distinct()
+            stored = self._read(sorted(paths.values())).select("transaction_id", DATE_COL)
+            hit = stored.join(ids, stored["transaction_id"].eqNullSafe(ids["_txl_id"]), "left_semi").select(DATE_COL)
+            own = typed_transactions(rows).select(_date_label().alias(DATE_COL))
+            touched = sorted(r[0] for r in hit.unionByName(own).distinct().collect() if r[0] in paths)
+            state = self._read([paths[d] for d in touched]).drop(DATE_COL) if touched else None
+        merged = merge_landing(state, rows, agents, operators) if state is not None else \
+            flag_deduplicated(dedup_transactions(typed_transactions(rows)), agents, operators)
         version = f"{self.root}/v{len(applied) + 1:05d}"
-        new.withColumn("target", rules.target_of()).write.mode("overwrite").partitionBy("target").parquet(version)
-        (self.spark.createDataFrame([(version, [*applied, landing_id])], "path string, applied array<string>")
+        out = merged.withColumn(DATE_COL, _date_label()).withColumn("_part", F.col(DATE_COL))
+        out.write.mode("overwrite").partitionBy("_part").parquet(version)
+        written = [r[0] for r in out.select("_part").distinct().collect()]
+        new_paths = {d: p for d, p in paths.items() if d not in touched}
+        new_paths.update({d: f"{version}/_part={d}" for d in written})
+        (self.spark.createDataFrame([(new_paths, [*applied, landing_id])], "paths map<string,string>, applied array<string>")
          .coalesce(1).write.mode("overwrite").parquet(self.pointer))
+        self._known = (new_paths, [*applied, landing_id])
         return self.current()
 
 
