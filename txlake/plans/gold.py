@@ -7,6 +7,7 @@ are always rebuilt and published together.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -317,10 +318,16 @@ def assertion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build all six gold tables into a new folder, publish it, run the 20 assertions, report row counts."""
+def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Build all six gold tables into a new folder, publish it, run the 20 assertions, report row counts.
+
+    The build goes to a new folder under ``out`` (a scratch folder by default);
+    ``out/_published`` names the latest complete build and is replaced only
+    after every table is written, so a failed build never replaces a good one.
+    """
     g = GoldModel(spark, tables_dir)
-    build = f"{g.root}/build"
+    root = (out or g.root).rstrip("/")
+    build = f"{root}/build-{uuid.uuid4().hex[:12]}"
     paths = {}
     for name, df in g.tables().items():
         paths[name] = f"{build}/{name}"
@@ -328,7 +335,7 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
             by_date_ranges(df).write.mode("overwrite").partitionBy("transaction_date").parquet(paths[name])
         else:
             df.write.mode("overwrite").parquet(paths[name])
-    (spark.createDataFrame([(build,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{g.root}/_published"))
+    (spark.createDataFrame([(build,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{root}/_published"))
     written = {name: spark.read.parquet(p) for name, p in paths.items()}
     assertion_results(written).write.mode("overwrite").parquet(f"{build}/_assertions")
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

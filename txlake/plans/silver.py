@@ -281,6 +281,22 @@ def silver_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SilverInputs(spark, tables_dir).fx_rates()
 
 
+def fx_rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates published more than once for a day and currency pair with different values.
+
+    One row per (rate_date, base_currency, quote_currency) whose typed, non-NULL
+    rates disagree: the number of publications, the distinct rates, the lowest
+    and highest rate and the sources seen.
+    """
+    rates = SilverInputs(spark, tables_dir).fx_rates()
+    g = rates.groupBy("rate_date", "base_currency", "quote_currency").agg(
+        F.count(F.lit(1)).cast("bigint").alias("publications"),
+        F.count_distinct("exchange_rate").cast("bigint").alias("distinct_rates"),
+        F.min("exchange_rate").alias("min_rate"), F.max("exchange_rate").alias("max_rate"),
+        F.array_join(F.array_sort(F.collect_set("rate_source")), ",").alias("sources"))
+    return g.where(F.col("distinct_rates") > 1)
+
+
 def _reason_counts(flagged: DataFrame, dataset: str, codes) -> DataFrame:
     """Rows per reason code plus 'ACCEPTED', every code present, in one aggregation."""
     aggs = [F.count_if(F.size(REASONS_COLUMN) == 0).alias("ACCEPTED")]
@@ -487,6 +503,12 @@ STAGING_PROJECTION_SQL = (
     f"SELECT {', '.join(model.TRANSACTION_COLUMNS)} FROM ({_FLAGGED}) WHERE len(_rejection_reasons) = 0")
 STAGING_CONFORM_SQL = (
     f"SELECT * EXCLUDE (transaction_limit_daily, _rejection_reasons) FROM ({_FLAGGED}) WHERE len(_rejection_reasons) = 0")
+FX_RATE_CONFLICTS_SQL = (
+    f"SELECT rate_date, base_currency, quote_currency, CAST(count(*) AS BIGINT) AS publications, "
+    f"CAST(count(DISTINCT exchange_rate) AS BIGINT) AS distinct_rates, min(exchange_rate) AS min_rate, "
+    f"max(exchange_rate) AS max_rate, array_to_string(list_sort(list_distinct(list(rate_source) FILTER "
+    f"(WHERE rate_source IS NOT NULL))), ',') AS sources FROM ({SILVER_FX_RATES_SQL}) "
+    f"GROUP BY rate_date, base_currency, quote_currency HAVING count(DISTINCT exchange_rate) > 1")
 SILVER_QUARANTINE_SINK_SQL = (
     f"SELECT transaction_id, CASE WHEN len(_rejection_reasons) = 0 THEN 'silver' ELSE 'quarantine' END AS output, "
     f"array_to_string(_rejection_reasons, ',') AS reasons_text FROM ({_FLAGGED})")
