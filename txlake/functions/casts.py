@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from txlake.functions.text import as_column, strip_ws
 
-# Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Optional sign, digits, an optional '.' followed by digits, an optional exponent.
+NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Calendar date, optionally followed by a time of day and an offset.
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 STRICT_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

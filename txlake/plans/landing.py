@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.casts import NUMBER_RE, STRICT_DATE_RE, TIMESTAMP_RE
 from txlake.model import SOURCE_COLUMNS, TRANSACTION_COLUMNS
-from txlake.session import ensure_utc, materialize, read_table, scratch_dir
+from txlake.session import ensure_utc, materialize, read_table, scratch_dir, table_path
 from txlake.sources import bronze, landing
 from txlake.sources.bronze import read_bronze
 
@@ -151,6 +151,5 @@ def partitioned_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing and batch of bronze transactions at once, as stored text with partition columns."""
     ensure_utc(spark)
-    from txlake.session import table_path
     return bronze.scan_landings(spark, table_path(tables_dir, "bronze_transactions"), "transactions")
 
