@@ -142,6 +142,14 @@ def build_fact(silver_tx: DataFrame, dim_customer: DataFrame, dim_agent: DataFra
     return t.withColumn("transaction_date", F.to_date("initiated_at")).select(*FACT_COLUMNS)
 
 
+def calendar_span(silver_tx: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
+    """The calendar bounds: the default span, widened to cover every transaction date (one row of min/max)."""
+    row = silver_tx.agg(F.min(F.to_date("initiated_at")).alias("lo"), F.max(F.to_date("initiated_at")).alias("hi")).first()
+    lo = min(start, row["lo"]) if row["lo"] is not None else start
+    hi = max(end, row["hi"]) if row["hi"] is not None else end
+    return lo, hi
+
+
 class GoldModel:
     """The star schema of one lake, built in dependency order under a scratch folder."""
 
@@ -153,8 +161,8 @@ class GoldModel:
         self.dim_customer = build_dim_customer(self.history)
         self.dim_agent = build_dim_agent(self.lake.agents())
         self.dim_operator = build_dim_operator(self.lake.operators())
-        self.dim_date = calendar.calendar(spark, CALENDAR_START, CALENDAR_END)
         self.silver_tx = split_transactions(self.lake.flagged_transactions())[0]
+        self.dim_date = calendar.calendar(spark, *calendar_span(self.silver_tx))
 
     def fact(self) -> DataFrame:
         return build_fact(self.silver_tx, self.dim_customer, self.dim_agent, self.dim_operator)
@@ -234,6 +242,12 @@ def dim_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_dim_operator(SilverInputs(spark, tables_dir).operators())
 
 
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar dimension over the default span, widened to every silver transaction date."""
+    silver_tx = SilverInputs(spark, tables_dir).silver_transactions()
+    return calendar.calendar(spark, *calendar_span(silver_tx))
+
+
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless keys over silver transactions in transaction id order."""
     silver = SilverInputs(spark, tables_dir).silver_transactions()
@@ -407,9 +421,15 @@ ASSERTION_SUMMARY_SQL = " UNION ALL ".join([
     _summary_sql("relationships_fact_transaction_customer_key", ASSERT_RELATIONSHIP_SQL),
     _summary_sql("composite_key_fact_transaction", ASSERT_COMPOSITE_KEY_SQL),
 ])
-_DIM_DATE_SQL = (
-    f"SELECT CAST(d AS DATE) AS full_date FROM generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', "
-    f"INTERVAL 1 DAY) g(d)")
+_SPAN = (f"SELECT least(DATE '{CALENDAR_START}', coalesce(min(CAST(initiated_at AS DATE)), DATE '{CALENDAR_START}')) AS lo, "
+         f"greatest(DATE '{CALENDAR_END}', coalesce(max(CAST(initiated_at AS DATE)), DATE '{CALENDAR_END}')) AS hi "
+         f"FROM ({_SILVER_TX})")
+DIM_DATE_SQL = (
+    f"SELECT CAST(d AS DATE) AS full_date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, "
+    f"CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day, "
+    f"CAST(isodow(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name, isodow(d) IN (6, 7) AS is_weekend "
+    f"FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d FROM ({_SPAN}))")
+_DIM_DATE_SQL = DIM_DATE_SQL
 _TABLES = {"dim_customer": DIM_CUSTOMER_SQL, "dim_agent": DIM_AGENT_SQL, "dim_operator": DIM_OPERATOR_SQL,
            "dim_date": _DIM_DATE_SQL, "fact_transaction": FACT_TRANSACTION_SQL}
 
