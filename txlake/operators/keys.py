@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlake.session import checkpoint_root
+
 
 def surrogate_keys(df: DataFrame, order: list[Column], key: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``key`` numbering rows 1..n without gaps in ``order`` (which must be total)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_txl_pid", F.spark_partition_id())
