@@ -16,8 +16,8 @@ from txlake import model
 from txlake.functions.casts import to_timestamp_utc
 from txlake.operators import calendar, checks, history, keys, lookups, rules
 from txlake.plans import sql_text
-from txlake.plans.silver import AS_OF, SilverInputs, flag_customers, split_transactions
-from txlake.session import scratch_dir
+from txlake.plans.silver import AS_OF, SilverInputs, flag_kept_customers, latest_raw_customers, split_transactions
+from txlake.session import materialize, scratch_dir
 
 CALENDAR_START = dt.date(2025, 12, 25)
 CALENDAR_END = dt.date(2026, 4, 5)
@@ -93,17 +93,22 @@ def customer_landings(bronze_customers: DataFrame) -> list[tuple[str, dt.datetim
     return [(r["ingestion_date"], _utc(r["us"])) for r in rows]
 
 
-def history_source(bronze_customers: DataFrame, up_to: str, as_of: dt.date) -> DataFrame:
-    """Accepted customers built from the extracts landed up to ``up_to``."""
-    return rules.split(flag_customers(bronze_customers.where(F.col("ingestion_date") <= up_to), as_of))[0]
-
-
 def build_history(lake: SilverInputs, root: str, runs: int | None = None) -> DataFrame:
-    """Replay the customer extracts in landing order into the history under ``root``."""
+    """Replay the customer extracts in landing order into the history under ``root``.
+
+    Each run's source is the accepted customers of all extracts landed so far.
+    The deduplicated rows are carried from run to run (latest of the previous
+    winners and the new extract), so a run reads one extract, not all of them.
+    """
     bronze = lake.bronze("customers")
     store = HistoryStore(lake.spark, root)
-    for date, run_ts in customer_landings(bronze)[:runs]:
-        store.apply(history_source(bronze, date, lake.as_of), run_ts)
+    kept = None
+    for k, (date, run_ts) in enumerate(customer_landings(bronze)[:runs], start=1):
+        landing = bronze.where(F.col("ingestion_date") == date)
+        candidates = landing if kept is None else kept.unionByName(landing)
+        kept = materialize(latest_raw_customers(candidates), f"{root}/_kept/run-{k:05d}")
+        source = rules.split(flag_kept_customers(kept, lake.as_of))[0]
+        store.apply(source, run_ts)
     return store.current()
 
 

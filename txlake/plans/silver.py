@@ -134,6 +134,25 @@ def birth_date_rules(as_of: dt.date) -> list:
     ]
 
 
+def latest_raw_customers(bronze_customers: DataFrame) -> DataFrame:
+    """Raw customer rows that win deduplication, compared on their typed values (same winner as ``flag_customers``).
+
+    The latest row of a union equals the latest of (latest of one part) and the
+    other part, so winners can be carried from one extract to the next.
+    """
+    typed = {"registration_date": to_date_strict("registration_date"), "account_balance": to_double("account_balance"),
+             "msisdn": normalize_msisdn("msisdn")}
+    others = [typed.get(c, F.col(c)) for c in bronze_customers.columns
+              if c not in ("customer_id", "registration_date", "_ingested_at")]
+    ordering = dedup.latest_ordering([typed["registration_date"], to_timestamp_utc("_ingested_at"), "_ingested_at"], others)
+    return dedup.keep_latest(bronze_customers, "customer_id", ordering)
+
+
+def flag_kept_customers(kept_raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Type deduplicated raw customers and flag their birth dates."""
+    return rules.flag(typed_customers(kept_raw), birth_date_rules(as_of))
+
+
 def flag_customers(bronze_customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Deduplicated customers (latest registration date, then latest extract) with reasons."""
     c = _latest(typed_customers(bronze_customers), "customer_id", "registration_date")
