@@ -156,7 +156,11 @@ def calendar_span(silver_tx: DataFrame, start: dt.date = CALENDAR_START, end: dt
 
 
 class GoldModel:
-    """The star schema of one lake, built in dependency order under a scratch folder."""
+    """The star schema of one lake, built in dependency order under a scratch folder.
+
+    Silver transactions are written once and read by every later step (calendar
+    span, keys, fact), so the silver pipeline never runs twice in one build.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, history_runs: int | None = None):
         self.lake = SilverInputs(spark, tables_dir, as_of)
@@ -166,7 +170,8 @@ class GoldModel:
         self.dim_customer = build_dim_customer(self.history)
         self.dim_agent = build_dim_agent(self.lake.agents())
         self.dim_operator = build_dim_operator(self.lake.operators())
-        self.silver_tx = split_transactions(self.lake.flagged_transactions())[0]
+        self.silver_tx = materialize(split_transactions(self.lake.flagged_transactions())[0],
+                                     f"{self.root}/silver_transactions")
         self.dim_date = calendar.calendar(spark, *calendar_span(self.silver_tx))
 
     def fact(self) -> DataFrame:
