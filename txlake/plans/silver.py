@@ -531,3 +531,14 @@ FX_RATE_CONFLICTS_SQL = (
 SILVER_QUARANTINE_SINK_SQL = (
     f"SELECT transaction_id, CASE WHEN len(_rejection_reasons) = 0 THEN 'silver' ELSE 'quarantine' END AS output, "
     f"array_to_string(_rejection_reasons, ',') AS reasons_text FROM ({_FLAGGED})")
+SILVER_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT {sql_text.q(name)} AS output, CAST(count(*) AS BIGINT) AS row_count FROM ({src}){cond}"
+    for name, src, cond in (
+        ("silver_transactions", _FLAGGED, " WHERE len(_rejection_reasons) = 0"),
+        ("quarantine_transactions", _FLAGGED, " WHERE len(_rejection_reasons) > 0"),
+        ("silver_customers", _FLAGGED_CUSTOMERS, " WHERE len(_rejection_reasons) = 0"),
+        ("quarantine_customers", _FLAGGED_CUSTOMERS, " WHERE len(_rejection_reasons) > 0"),
+        ("silver_agents", SILVER_AGENTS_SQL, ""),
+        ("silver_operators", SILVER_OPERATORS_SQL, ""),
+        ("silver_fx_rates", SILVER_FX_RATES_SQL, ""),
+    ))
