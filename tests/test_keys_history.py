@@ -9,11 +9,12 @@ from txlake.operators import history, keys
 from txlake.plans.gold import HistoryStore
 
 
-def test_surrogate_keys_are_gapless_in_global_order(spark):
+@pytest.mark.parametrize("small_rows", [0, 100_000])
+def test_surrogate_keys_are_gapless_in_global_order(spark, small_rows):
     rnd = random.Random(3)
     ids = rnd.sample(range(10_000_000), 3000)
     df = spark.createDataFrame([(f"K{i:08d}",) for i in ids] + [(None,)], "k string").repartition(7)
-    out = keys.surrogate_keys(df, [F.col("k").asc_nulls_last()], "key", num_partitions=5)
+    out = keys.surrogate_keys(df, [F.col("k").asc_nulls_last()], "key", num_partitions=5, small_rows=small_rows)
     got = [(r["k"], r["key"]) for r in out.orderBy("key").collect()]
     expected = [(k, i + 1) for i, k in enumerate(sorted(f"K{i:08d}" for i in ids))] + [(None, 3001)]
     assert got == expected

@@ -261,7 +261,8 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless keys over silver transactions in transaction id order."""
     silver = SilverInputs(spark, tables_dir).silver_transactions()
-    return keys.surrogate_keys(silver.select("transaction_id"), [F.col("transaction_id").asc_nulls_last()], "row_key")
+    return keys.surrogate_keys(silver.select("transaction_id"), [F.col("transaction_id").asc_nulls_last()], "row_key",
+                               small_rows=0)
 
 
 def point_in_time_join(spark: SparkSession, tables_dir: str) -> DataFrame:
