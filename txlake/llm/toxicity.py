@@ -35,7 +35,7 @@ def ngrams(text: str, wanted: np.ndarray) -> np.ndarray:
     are hashed in overlapping chunks, so memory stays bounded.
     """
     text = f" {' '.join(text.lower().split())} "
-    found = []
+    found = [np.zeros(0, np.int32)]
     for at in range(0, len(text), CHUNK):
         points = np.frombuffer(text[at:at + CHUNK + max(ORDERS) - 1].encode("utf-32-le", "surrogatepass"), np.uint32)
         h = np.zeros(len(points), np.uint32)
