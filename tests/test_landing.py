@@ -87,3 +87,26 @@ def test_bronze_scan_reads_every_landing_as_text(spark, sample_dir):
     assert scanned.select("ingestion_date").distinct().count() == stored.select("ingestion_date").distinct().count()
     assert sorted(r for r in jobs.partitioned_landing(spark, sample_dir).collect()) == sorted(
         stored.groupBy("ingestion_date", "_batch_id").count().collect())
+
+
+def test_empty_first_fields_and_inner_quotes_keep_every_field(spark):
+    # Invented CSV content for the test.
+    body = b'a,b,c\n,1,2\n1,x"y,q\n"p,q"r,"",z\n,,\n"a,""",2,3\n'
+    rows = landing.file_records(files(spark, [body])).where("pos > 0").orderBy("pos").collect()
+    assert [r["fields"] for r in rows] == [["", "1", "2"], ["1", 'x"y', "q"], ["p,qr", "", "z"], ["", "", ""], ['a,"', "2", "3"]]
+
+
+def test_unclosed_quotes_and_long_records_fail_the_file(spark):
+    # Deliberately broken CSV content for the test.
+    got = landing.validate(files(spark, [b'a,b\n1,"open\n2,3\n', b"a,b\n,1,2\n", b'a,b\n"a,""",2\n'])).orderBy("file_id").collect()
+    assert [r["reason"] for r in got] == ["malformed", "malformed", None]
+
+
+def test_unknown_datasets_and_extra_columns_are_landed(spark):
+    rows = [(1, "fees_20260401.csv", "fees", T0, b"Code,Rate\nX,1\n"),
+            (2, "operators_20260401.csv", "operators", T0, OPS_HEADER + b",note\nOP1,a,SN,L,1,2,2012-01-01,hello\n")]
+    work = scratch_dir(spark, "test-columns")
+    Delivery(spark, spark.createDataFrame(rows, SCHEMA), f"{work}/w").land(f"{work}/bronze", dt.datetime(2026, 4, 2), "b-1")
+    fees = spark.read.parquet(f"{work}/bronze/fees").first()
+    assert (fees["Code"], fees["Rate"]) == ("X", "1")
+    assert spark.read.parquet(f"{work}/bronze/operators").first()["note"] == "hello"

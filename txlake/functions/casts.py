@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from txlake.functions.text import as_column, strip_ws
 
 # Optional sign, digits, an optional '.' followed by digits, an optional exponent.
-NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Calendar date, optionally followed by a time of day and an offset.
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
-STRICT_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+STRICT_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Instant: 'YYYY-MM-DD[ |T]HH:MM:SS[.fraction][Z|+HH:MM]'.
-TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def to_double(col) -> Column:
-    """Text to double; NULL unless it is a plain decimal number. NaN never results."""
+    """Text to double; NULL unless it is a plain decimal number within a double's range."""
     s = strip_ws(as_column(col))
-    return F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(NUMBER_RE) & (F.abs(number) < float("inf")), number)
 
 
 def to_timestamp_utc(col) -> Column:

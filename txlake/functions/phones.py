@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.text import as_column, strip_ws
 
-E164_RE = r"^\+[0-9]{10,15}$"
+E164_RE = r"^\+[0-9]{10,15}\z"
 
 
 def normalize_msisdn(col) -> Column:
@@ -43,6 +43,6 @@ def classify_msisdn(col) -> Column:
         .when(s.rlike(E164_RE), F.lit("E164_VALID"))
         .when(s.startswith("00"), F.lit("PREFIX_00"))
         .when(s.contains(" "), F.lit("CONTAINS_SPACE"))
-        .when(s.rlike(r"^[0-9]+$"), F.lit("MISSING_PLUS"))
+        .when(s.rlike(r"^[0-9]+\z"), F.lit("MISSING_PLUS"))
         .otherwise(F.lit("OTHER_INVALID"))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlake.operators.lookups import bounded_broadcast
 
 
 def unique_violations(df: DataFrame, column: str) -> DataFrame:
@@ -24,7 +23,7 @@ def relationship_violations(child: DataFrame, column: str, parent: DataFrame, fi
     c = child.where(F.col(column).isNotNull())
     if where:
         c = c.where(F.expr(where))
-    keys = bounded_broadcast(parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_txl_parent")).distinct())
+    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_txl_parent")).distinct()
     return c.join(keys, c[column] == keys["_txl_parent"], "left_anti")
 
 

@@ -3,8 +3,8 @@
 Both avoid comparing all rows of a busy party with each other.  Mirror pairs
 join on the swapped parties, the amount and a time bucket as wide as the
 tolerance, probing the neighbouring buckets, so each probe meets only rows
-that can match.  Velocity counts use a range window partitioned by sender *and*
-a coarse time bucket; rows from the start of the next bucket are copied in as
+that can match.  Velocity counts subtract running counts within a sender *and*
+a coarse time bucket, in linear time; rows from the start of the next bucket are copied in as
 look-ahead rows, so a window never crosses a partition and a sender holding a
 large share of all rows is spread over many tasks while counts stay exact.
 """
@@ -82,13 +82,18 @@ def window_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucke
     base = (rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
             .withColumn("_txl_us", F.unix_micros(F.col(ts)))
             .withColumn("_txl_b", F.floor(F.col("_txl_us") / F.lit(span))))
-    own = base.withColumn("_txl_own", F.lit(True))
-    ahead = (base.where(F.col("_txl_us") - F.col("_txl_b") * F.lit(span) <= F.lit(win))
-             .select(F.col(key), F.col("_txl_us"), (F.col("_txl_b") - 1).alias("_txl_b"), F.lit(False).alias("_txl_own")))
-    both = own.unionByName(ahead, allowMissingColumns=True)
-    w = Window.partitionBy(F.col(key), F.col("_txl_b")).orderBy(F.col("_txl_us")).rangeBetween(0, win)
-    return (both.withColumn(out, F.count(F.lit(1)).over(w)).where(F.col("_txl_own"))
-            .drop("_txl_us", "_txl_b", "_txl_own"))
+    group, at = [F.col(key), F.col("_txl_b")], F.col("_txl_us")
+    ahead = base.where(at - F.col("_txl_b") * F.lit(span) <= F.lit(win)).withColumn("_txl_b", F.col("_txl_b") - 1)
+    times = base.select(*group, at, F.lit(1).alias("_txl_own")).unionByName(ahead.select(*group, at, F.lit(0).alias("_txl_own")))
+    times = times.groupBy(*group, at).agg(F.count(F.lit(1)).alias("_txl_n"), F.max("_txl_own").alias("_txl_own"))
+    # Rows up to the window's end less rows before its start, both read off one running count.
+    starts = times.withColumn("_txl_at", at).withColumn("_txl_end", F.lit(False))
+    ends = times.where("_txl_own = 1").withColumn("_txl_at", at + F.lit(win)).withColumn("_txl_n", F.lit(0)).withColumn("_txl_end", F.lit(True))
+    running = F.sum("_txl_n").over(Window.partitionBy(*group).orderBy("_txl_at").rangeBetween(Window.unboundedPreceding, 0))
+    share = F.when(F.col("_txl_end"), F.col("_txl_run")).otherwise(F.col("_txl_n") - F.col("_txl_run"))
+    counts = (starts.unionByName(ends).withColumn("_txl_run", running)
+              .groupBy(*group, at).agg(F.sum(share).alias(out), F.max("_txl_own").alias("_txl_own")).where("_txl_own = 1"))
+    return base.join(counts.drop("_txl_own"), [key, "_txl_b", "_txl_us"]).select(*rows.columns, out)
 
 
 def peaks(counts: DataFrame, key: str, count_col: str = "window_count", out: str = "peak") -> DataFrame:

@@ -1,6 +1,6 @@
 """Gapless surrogate keys 1..n in a global order, without a single-partition window over a large table.
 
-Large tables are range-partitioned on the order, sorted within each partition and
+Tables are range-partitioned on the order, sorted within each partition and
 tagged with their partition and position, then checkpointed so that both
 passes below see exactly the same partitions.  Per-partition counts (one small
 row per partition) give each partition's offset; a key is the offset plus the
@@ -15,20 +15,8 @@ from pyspark.sql import functions as F
 from txlake.session import checkpoint_root
 
 
-# Tables with at most this many rows (checked by a count) are numbered by one ordered window.
-SMALL_TABLE_ROWS = 100_000
-
-
-def surrogate_keys(df: DataFrame, order: list[Column], key: str, num_partitions: int | None = None,
-                   small_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Add ``key`` numbering rows 1..n without gaps in ``order`` (which must be total).
-
-    A table whose row count is at most ``small_rows`` is numbered by
-    ``row_number()`` over the order; a total order makes every recomputation
-    give the same keys.  Larger tables use the range-partitioned method.
-    """
-    if small_rows and df.count() <= small_rows:
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+def surrogate_keys(df: DataFrame, order: list[Column], key: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``key`` numbering rows 1..n without gaps in ``order`` (which must be total)."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be small, else the side unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def attach(df: DataFrame, ref: DataFrame, key: str, columns, ref_key: str | None = None) -> DataFrame:
     """Left equi-join on exact ``key`` text; ``ref`` must hold one row per key.
 
-    NULL keys never match.  The reference side is broadcast when small.
+    NULL keys never match.
     """
     ref_key = ref_key or key
     r = ref.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias("_txl_ref_key"), *columns)
-    r = bounded_broadcast(r)
     return df.join(r, df[key] == r["_txl_ref_key"], "left").drop("_txl_ref_key")
 
 
@@ -33,7 +24,7 @@ def existence_flag(df: DataFrame, ref: DataFrame, key: str, flag: str, ref_key:
     """
     ref_key = ref_key or key
     ids = ref.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias("_txl_ref_key")).distinct()
-    ids = bounded_broadcast(ids.withColumn(flag, F.lit(True)))
+    ids = ids.withColumn(flag, F.lit(True))
     return df.join(ids, df[key] == ids["_txl_ref_key"], "left").drop("_txl_ref_key")
 
 
@@ -41,7 +32,6 @@ def orphans(df: DataFrame, ref: DataFrame, key: str, ref_key: str | None = None)
     """Rows whose non-NULL ``key`` matches no non-NULL reference key (anti join)."""
     ref_key = ref_key or key
     ids = ref.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias("_txl_ref_key")).distinct()
-    ids = bounded_broadcast(ids)
     return df.where(F.col(key).isNotNull()).join(ids, df[key] == ids["_txl_ref_key"], "left_anti")
 
 

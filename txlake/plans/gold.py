@@ -17,7 +17,7 @@ from txlake.functions.casts import to_timestamp_utc
 from txlake.operators import calendar, checks, history, keys, lookups, rules
 from txlake.plans import sql_text
 from txlake.plans.silver import AS_OF, SilverInputs, flag_kept_customers, latest_raw_customers, split_transactions
-from txlake.session import materialize, scratch_dir
+from txlake.session import materialize, publish, published, scratch_dir
 
 CALENDAR_START = dt.date(2025, 12, 25)
 CALENDAR_END = dt.date(2026, 4, 5)
@@ -50,13 +50,9 @@ class HistoryStore:
     def _state(self):
         """(published version path, applied run times), read once and then kept up to date."""
         if self._known is None:
-            try:
-                row = self.spark.read.parquet(self.pointer).first()
-                self._known = (row["path"], [_utc(us) for us in row["applied_us"]])
-            except Exception as exc:  # no pointer yet: nothing published
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._known = (None, [])
+            state = published(self.spark, self.pointer)
+            row = state.first() if state is not None else None
+            self._known = (row["path"], [_utc(us) for us in row["applied_us"]]) if row else (None, [])
         return self._known
 
     def current(self) -> DataFrame | None:
@@ -79,8 +75,7 @@ class HistoryStore:
         version = f"{self.root}/v{len(applied) + 1:05d}-{int(run_ts.timestamp() * 1_000_000)}"
         new.write.mode("overwrite").parquet(version)
         applied_us = [int(t.timestamp() * 1_000_000) for t in (*applied, run_ts)]
-        (self.spark.createDataFrame([(version, applied_us)], "path string, applied_us array<bigint>")
-         .coalesce(1).write.mode("overwrite").parquet(self.pointer))
+        publish(self.spark.createDataFrame([(version, applied_us)], "path string, applied_us array<bigint>"), self.pointer)
         self._known = (version, [*applied, run_ts])
         return self.spark.read.parquet(version)
 
@@ -261,8 +256,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless keys over silver transactions in transaction id order."""
     silver = SilverInputs(spark, tables_dir).silver_transactions()
-    return keys.surrogate_keys(silver.select("transaction_id"), [F.col("transaction_id").asc_nulls_last()], "row_key",
-                               small_rows=0)
+    return keys.surrogate_keys(silver.select("transaction_id"), [F.col("transaction_id").asc_nulls_last()], "row_key")
 
 
 def point_in_time_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +342,7 @@ def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) ->
 
     The build goes to a new folder under ``out`` (a scratch folder by default);
     ``out/_published`` names the latest complete build and is replaced only
-    after every table is written, so a failed build never replaces a good one.
+    after every table is written and the assertions have run, so a failed build never replaces a good one.
     """
     g = GoldModel(spark, tables_dir)
     root = (out or g.root).rstrip("/")
@@ -360,9 +354,9 @@ def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) ->
             by_date_ranges(df).write.mode("overwrite").partitionBy("transaction_date").parquet(paths[name])
         else:
             df.write.mode("overwrite").parquet(paths[name])
-    (spark.createDataFrame([(build,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{root}/_published"))
     written = {name: spark.read.parquet(p) for name, p in paths.items()}
     assertion_results(written).write.mode("overwrite").parquet(f"{build}/_assertions")
+    publish(spark.createDataFrame([(build,)], "path string"), f"{root}/_published")
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in written.items()]
     out = parts[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.casts import to_timestamp_utc
 from txlake.plans.silver import SilverInputs, dedup_transactions, flag_deduplicated, typed_transactions
-from txlake.session import scratch_dir
+from txlake.session import publish, published, scratch_dir
 
 DATE_COL = "state_date"
 
@@ -50,13 +50,9 @@ class IncrementalSilver:
 
     def _state(self) -> tuple[dict[str, str], list[str]]:
         if self._known is None:
-            try:
-                row = self.spark.read.parquet(self.pointer).first()
-                self._known = (dict(row["paths"]), list(row["applied"]))
-            except Exception as exc:  # no pointer yet: nothing applied
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._known = ({}, [])
+            state = published(self.spark, self.pointer)
+            row = state.first() if state is not None else None
+            self._known = (dict(row["paths"]), list(row["applied"])) if row else ({}, [])
         return self._known
 
     def _read(self, paths) -> DataFrame:
@@ -87,8 +83,8 @@ class IncrementalSilver:
         written = [r[0] for r in out.select("_part").distinct().collect()]
         new_paths = {d: p for d, p in paths.items() if d not in touched}
         new_paths.update({d: f"{version}/_part={d}" for d in written})
-        (self.spark.createDataFrame([(new_paths, [*applied, landing_id])], "paths map<string,string>, applied array<string>")
-         .coalesce(1).write.mode("overwrite").parquet(self.pointer))
+        publish(self.spark.createDataFrame([(new_paths, [*applied, landing_id])], "paths map<string,string>, applied array<string>"),
+                self.pointer)
         self._known = (new_paths, [*applied, landing_id])
         return self.current()
 

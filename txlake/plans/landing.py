@@ -47,8 +47,7 @@ class Delivery:
         present = [r["dataset_name"] for r in
                    self.status.where(F.col("status") == "SUCCESS").select("dataset_name").distinct().collect()]
         for dataset in present:
-            if dataset in SOURCE_COLUMNS:
-                bronze.write_landing(self.bronze_rows(dataset, run_ts, batch_id), f"{bronze_root}/{dataset}")
+            bronze.write_landing(self.bronze_rows(dataset, run_ts, batch_id), f"{bronze_root}/{dataset}")
         return self.status.select("file_id", "dataset_name", "file_name", "status", "reason",
                                   F.col("data_records").alias("rows_read"))
 
@@ -80,9 +79,10 @@ def lineage_stamp(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RU
                                                                  "_batch_id")
 
 
+# Whole numbers too long for a bigint stay text, as a double would lose digits.
 # Phone numbers keep their text (leading '+' or zeros) whatever their content looks like.
 TEXT_ONLY = ("sender_msisdn", "receiver_msisdn", "msisdn")
-INFERRED_TYPES = (("bigint", r"^[+-]?[0-9]{1,18}$"), ("double", NUMBER_RE), ("timestamp", TIMESTAMP_RE),
+INFERRED_TYPES = (("bigint", r"^[+-]?[0-9]{1,18}$"), ("double", rf"(?![+-]?[0-9]{{16,}}\z){NUMBER_RE}"), ("timestamp", TIMESTAMP_RE),
                   ("date", STRICT_DATE_RE))
 
 

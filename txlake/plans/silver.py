@@ -260,7 +260,7 @@ def dedup_keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = read_bronze(spark, tables_dir, "transactions")
     others = [c for c in b.columns if c not in ("transaction_id", "initiated_at", "_ingested_at")]
     ordering = dedup.latest_ordering(
-        [to_timestamp_utc("initiated_at"), to_timestamp_utc("_ingested_at"), "_ingested_at"], others)
+        [to_timestamp_utc("initiated_at"), to_timestamp_utc("_ingested_at"), "_ingested_at"], [*others, "initiated_at"])
     return dedup.keep_latest(b, "transaction_id", ordering)
 
 

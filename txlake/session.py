@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="txlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -39,6 +41,32 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _versions(spark: SparkSession, folder: str) -> tuple[list[int], list[int]]:
+    """Numbers of all versions below ``folder`` and of the completely written ones."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return [], []
+    found = sorted(int(s.getPath().getName()) for s in files.listStatus(path) if s.getPath().getName().isdigit())
+    done = [n for n in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{n:08d}/_SUCCESS"))]
+    return found, done
+
+
+def publish(state: DataFrame, folder: str) -> None:
+    """Make ``state`` (a few rows) the current version; earlier versions are never touched.
+
+    A stop while it is written leaves the previous version in force.
+    """
+    found, _ = _versions(state.sparkSession, folder)
+    state.coalesce(1).write.parquet(f"{folder}/{max(found, default=0) + 1:08d}")
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest version that was completely written, or None if there is none."""
+    _, done = _versions(spark, folder)
+    return spark.read.parquet(f"{folder}/{done[-1]:08d}") if done else None
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a lake table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from txlake.functions.casts import instant_text, instant_text_col
 from txlake.functions.text import na_to_null
 from txlake.model import NA_TOKENS, SOURCE_COLUMNS
-from txlake.operators.lookups import bounded_broadcast
 
-# A record: quoted segments (with doubled quotes and line breaks) or unquoted runs, up to a line end.
-RECORD_RE = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
-# A field: at the start or after a comma, a quoted value or an unquoted run.
-FIELD_RE = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A quote opens a quoted value only at the start of a field; doubled quotes and line breaks may stand inside.
+QUOTED = r'"(?:[^"]++|"")*+'
+FIELD = rf'(?:{QUOTED}"[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
+# A record: fields up to a line end; a quote that never closes takes the rest of the file.
+RECORD_RE = rf'((?:{FIELD},)*+(?:{QUOTED}\z|{FIELD}))(?:\r\n?|\n|\z)'
+UNCLOSED_RE = rf'\A(?:{FIELD},)*+{QUOTED}\z'
+# Every field of a record takes the comma before it, so that an empty first field counts.
+FIELD_RE = rf',({QUOTED}\z|{FIELD})'
 
 FAILURE_REASONS = ("missing", "empty", "not_utf8", "malformed", "header_only")
 
@@ -45,14 +48,14 @@ def delivered_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    parts = rf'(?s)\A({QUOTED})"(.*)\z'
+    inner = F.regexp_replace(F.substring(F.regexp_extract(field, parts, 1), 2, 2**31 - 1), '""', '"')
+    return F.when(field.rlike(parts), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
     """Array of unquoted field values of one CSV record."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_RE), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_RE), 1), _unquote)
 
 
 def _text(payload: Column) -> Column:
@@ -81,7 +84,7 @@ def validate(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
 
     The first failure that applies is reported: 'missing' (no bytes), 'empty'
     (zero bytes or only white space), 'not_utf8', 'malformed' (a record with
-    more fields than the header) or 'header_only' (no data record).  Records
+    more fields than the header, or a quote that never closes) or 'header_only' (no data record).  Records
     with fewer fields than the header are allowed.
     """
     text = F.col("payload").cast("string")
@@ -97,12 +100,13 @@ def validate(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     stats = recs.groupBy(F.col("file_id").alias("_txl_fid")).agg(
         F.count_if(F.col("pos") > 0).alias("_records"),
         F.max(F.when(F.col("pos") > 0, F.size("fields"))).alias("_max_fields"),
+        F.bool_or(F.col("record").rlike(UNCLOSED_RE)).alias("_unclosed"),
         F.max(F.when(F.col("pos") == 0, F.size("fields"))).alias("_header_fields"))
     j = base.join(stats, base["file_id"] == stats["_txl_fid"], "left")
     reason = (F.when(F.col("_missing"), F.lit("missing"))
               .when(F.col("_zero") | F.col("_blank"), F.lit("empty"))
               .when(~F.col("_utf8"), F.lit("not_utf8"))
-              .when(F.coalesce(F.col("_max_fields") > F.col("_header_fields"), F.lit(False)), F.lit("malformed"))
+              .when(F.coalesce(F.col("_unclosed") | (F.col("_max_fields") > F.col("_header_fields")), F.lit(False)), F.lit("malformed"))
               .when(F.coalesce(F.col("_records"), F.lit(0)) == 0, F.lit("header_only")))
     return j.select(
         "file_id", "file_name", "dataset_name",
@@ -145,6 +149,16 @@ def stamp_lineage(rows: DataFrame, run_ts: dt.datetime | None, batch_id, file_co
     })
 
 
+def delivered_columns(records: DataFrame, dataset: str) -> list[str]:
+    """The dataset's known columns, then any others its files' headers bring, without regard to case."""
+    columns = {c.lower(): c for c in SOURCE_COLUMNS.get(dataset, ())}
+    names = records.where("pos = 0").select(F.explode("header").alias("name")).distinct().orderBy("name")
+    for row in names.collect():
+        if row["name"]:
+            columns.setdefault(row["name"].lower(), row["name"])
+    return list(columns.values())
+
+
 def bronze_rows(records: DataFrame, status: DataFrame, dataset: str, run_ts, batch_id, ingested_col=None) -> DataFrame:
     """Bronze rows of one dataset from the records of its successfully validated files.
 
@@ -154,7 +168,7 @@ def bronze_rows(records: DataFrame, status: DataFrame, dataset: str, run_ts, bat
     ok = status.where((F.col("status") == "SUCCESS") & (F.col("dataset_name") == dataset)).select(
         F.col("file_id").alias("_txl_ok"))
     recs = records.where(F.col("dataset_name") == dataset)
-    recs = recs.join(bounded_broadcast(ok), recs["file_id"] == ok["_txl_ok"], "left_semi")
-    cols = SOURCE_COLUMNS[dataset]
+    recs = recs.join(ok, recs["file_id"] == ok["_txl_ok"], "left_semi")
+    cols = delivered_columns(recs, dataset)
     rows = stamp_lineage(records_as_columns(recs, cols), run_ts, batch_id, ingested_col=ingested_col)
     return rows.select(*cols, "_ingested_at", "_source_file", "_batch_id", "ingestion_date")

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.model import SOURCE_COLUMNS
-from txlake.operators.lookups import bounded_broadcast
 from txlake.plans.landing import Delivery
 from txlake.sources import bronze
 from txlake.streaming.common import read_if_exists, run_available, write_epoch
@@ -26,7 +24,7 @@ def landing_batch(spark: SparkSession, bronze_root: str, status_root: str):
         files = batch
         seen = read_if_exists(spark, status_root, STATUS_SCHEMA)
         if seen is not None:
-            earlier = bounded_broadcast(seen.where(F.col("epoch") < epoch).select(F.col("file_id").alias("_seen")).distinct())
+            earlier = seen.where(F.col("epoch") < epoch).select(F.col("file_id").alias("_seen")).distinct()
             files = files.join(earlier, files["file_id"] == earlier["_seen"], "left_anti")
         files = files.dropDuplicates(["file_id"])
         d = Delivery(spark, files, f"{status_root}/_work/epoch-{epoch}")
@@ -34,9 +32,8 @@ def landing_batch(spark: SparkSession, bronze_root: str, status_root: str):
         present = [r["dataset_name"] for r in
                    d.status.where(F.col("status") == "SUCCESS").select("dataset_name").distinct().collect()]
         for dataset in present:
-            if dataset in SOURCE_COLUMNS:
-                rows = d.bronze_rows(dataset, None, batch_id, ingested_col="delivered_at")
-                bronze.write_landing(rows, f"{bronze_root}/{dataset}")
+            rows = d.bronze_rows(dataset, None, batch_id, ingested_col="delivered_at")
+            bronze.write_landing(rows, f"{bronze_root}/{dataset}")
         status = d.status.select("file_id", "dataset_name", "file_name", "status", "reason",
                                  F.col("data_records").alias("rows_read"), F.lit(epoch).cast("bigint").alias("epoch"))
         write_epoch(status, status_root)
