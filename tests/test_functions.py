@@ -13,8 +13,8 @@ def one_col(spark, values, fn):
 
 def test_amounts_parse_only_plain_numbers(spark):
     got = one_col(spark, ["1000.50", " 12 ", "-1e3", "+2.5E+2", "12 345", "1,500.00", "n.d.", "NaN", "Infinity", "1d",
-                          "12.", ".5", None, ""], to_double)
-    assert got == [1000.5, 12.0, -1000.0, 250.0] + [None] * 10
+                          "12.", ".5", None, "", "1e999", "12\u2028"], to_double)
+    assert got == [1000.5, 12.0, -1000.0, 250.0] + [None] * 12
 
 
 def test_timestamps_accept_iso_forms_in_utc(spark):
