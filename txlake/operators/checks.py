@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def unique_violations(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values occurring in two or more rows, with their row count."""
     return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
             .where(F.col("n") > 1).withColumnRenamed(column, "dup_value"))
 
 
+def value_counts(df: DataFrame, columns) -> DataFrame:
+    """Rows per (column, value as text) over several columns in one pass; NULL is a value of its own."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    return (df.select(F.explode(pairs).alias("_txl_pair")).groupBy("_txl_pair.column", "_txl_pair.value")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 

@@ -7,7 +7,9 @@ are always rebuilt and published together.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from txlake import model
 from txlake.functions.casts import to_timestamp_utc
 from txlake.operators import calendar, checks, history, keys, lookups, rules
 from txlake.plans import sql_text
-from txlake.plans.silver import AS_OF, SilverInputs, flag_kept_customers, latest_raw_customers, split_transactions
-from txlake.session import materialize, publish, published, scratch_dir
+from txlake.plans.silver import AS_OF, SilverInputs, flag_kept_customers, flag_transactions, latest_raw_customers, split_transactions
+from txlake.session import checkpoint_root, materialize, publish, published, scratch_dir
 
 CALENDAR_START = dt.date(2025, 12, 25)
 CALENDAR_END = dt.date(2026, 4, 5)
@@ -142,39 +144,62 @@ def build_fact(silver_tx: DataFrame, dim_customer: DataFrame, dim_agent: DataFra
     return t.withColumn("transaction_date", F.to_date("initiated_at")).select(*FACT_COLUMNS)
 
 
-def calendar_span(silver_tx: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
-    """The calendar bounds: the default span, widened to cover every transaction date (one row of min/max)."""
-    row = silver_tx.agg(F.min(F.to_date("initiated_at")).alias("lo"), F.max(F.to_date("initiated_at")).alias("hi")).first()
-    lo = min(start, row["lo"]) if row["lo"] is not None else start
-    hi = max(end, row["hi"]) if row["hi"] is not None else end
-    return lo, hi
-
-
 class GoldModel:
-    """The star schema of one lake, built in dependency order under a scratch folder.
+    """The star schema of one lake under ``root``; each part is built and written on first use.
 
-    Silver transactions are written once and read by every later step (calendar
-    span, keys, fact), so the silver pipeline never runs twice in one build.
+    Later steps read the written parts, so no part is computed twice and a job
+    that needs one dimension builds nothing else.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, history_runs: int | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, root: str | None = None):
         self.lake = SilverInputs(spark, tables_dir, as_of)
         self.spark = spark
-        self.root = scratch_dir(spark, "gold")
-        self.history = build_history(self.lake, f"{self.root}/customers_snapshot", history_runs)
-        self.dim_customer = build_dim_customer(self.history)
-        self.dim_agent = build_dim_agent(self.lake.agents())
-        self.dim_operator = build_dim_operator(self.lake.operators())
-        self.silver_tx = materialize(split_transactions(self.lake.flagged_transactions())[0],
-                                     f"{self.root}/silver_transactions")
-        self.dim_date = calendar.calendar(spark, *calendar_span(self.silver_tx))
+        self.root = root or scratch_dir(spark, "gold")
+
+    def _write(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{self.root}/{name}")
+
+    @cached_property
+    def silver_agents(self) -> DataFrame:
+        return self._write(self.lake.agents(), "_silver/agents")
+
+    @cached_property
+    def silver_operators(self) -> DataFrame:
+        return self._write(self.lake.operators(), "_silver/operators")
+
+    @cached_property
+    def silver_tx(self) -> DataFrame:
+        flagged = flag_transactions(self.lake.bronze("transactions"), self.silver_agents, self.silver_operators)
+        return self._write(split_transactions(flagged)[0], "_silver/transactions")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self._write(build_history(self.lake, f"{self.root}/_history"), "customers_snapshot")
 
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._write(build_dim_customer(self.history), "dim_customer")
+
+    @cached_property
+    def dim_agent(self) -> DataFrame:
+        return self._write(build_dim_agent(self.silver_agents), "dim_agent")
+
+    @cached_property
+    def dim_operator(self) -> DataFrame:
+        return self._write(build_dim_operator(self.silver_operators), "dim_operator")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._write(calendar.calendar(self.spark, CALENDAR_START, CALENDAR_END), "dim_date")
+
+    @cached_property
     def fact(self) -> DataFrame:
-        return build_fact(self.silver_tx, self.dim_customer, self.dim_agent, self.dim_operator)
+        rows = build_fact(self.silver_tx, self.dim_customer, self.dim_agent, self.dim_operator)
+        return write_fact(rows, f"{self.root}/fact_transaction")
 
     def tables(self) -> dict[str, DataFrame]:
         return {"customers_snapshot": self.history, "dim_customer": self.dim_customer, "dim_agent": self.dim_agent,
-                "dim_operator": self.dim_operator, "dim_date": self.dim_date, "fact_transaction": self.fact()}
+                "dim_operator": self.dim_operator, "dim_date": self.dim_date, "fact_transaction": self.fact}
 
 
 def by_date_ranges(fact: DataFrame) -> DataFrame:
@@ -185,34 +210,85 @@ def by_date_ranges(fact: DataFrame) -> DataFrame:
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by transaction date and return it read back in fact column order."""
     by_date_ranges(fact).write.mode("overwrite").partitionBy("transaction_date").parquet(path)
-    back = fact.sparkSession.read.parquet(path)
+    return read_fact(fact.sparkSession, path)
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    back = spark.read.parquet(path)
     return back.withColumn("transaction_date", F.col("transaction_date").cast("date")).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- assertions
 
-def assertion_results(t: dict[str, DataFrame]) -> DataFrame:
-    """The 20 star-schema assertions, one summary row each."""
+KEY_COLUMNS = {
+    "dim_customer": ("customer_key",), "dim_agent": ("agent_key", "agent_id"),
+    "dim_operator": ("operator_key", "operator_code"), "dim_date": ("full_date",),
+}
+PARENTS = {
+    "transaction_date": ("dim_date", "full_date"), "customer_key": ("dim_customer", "customer_key"),
+    "agent_key": ("dim_agent", "agent_key"), "operator_key": ("dim_operator", "operator_key"),
+}
+ASSERTIONS = (
+    *(f"{kind}_{table}_{column}" for table, columns in KEY_COLUMNS.items() for column in columns for kind in ("unique", "not_null")),
+    "unique_fact_transaction_transaction_id", "not_null_fact_transaction_transaction_id",
+    "not_null_fact_transaction_transaction_date",
+    *(f"relationships_fact_transaction_{column}" for column in PARENTS),
+    "composite_key_fact_transaction",
+)
+
+
+def assertion_violations(t: dict[str, DataFrame]) -> DataFrame:
+    """Every value that violates one of the 20 star-schema assertions.
+
+    ``row_count`` is the number of table rows with that value, ``failures`` what
+    the assertion counts: repeated values or key combinations once each, NULLs
+    and rows without a parent row by row.  The fact is read twice: its ids are
+    counted from the counts of its key combinations, and its four foreign keys
+    are checked together.
+    """
+    is_null = F.col("value").isNull()
     parts = []
-    for table, column in (("dim_customer", "customer_key"), ("dim_agent", "agent_key"), ("dim_agent", "agent_id"),
-                          ("dim_operator", "operator_key"), ("dim_operator", "operator_code"),
-                          ("dim_date", "full_date"), ("fact_transaction", "transaction_id")):
-        parts.append(checks.summary(f"unique_{table}_{column}", checks.unique_violations(t[table], column)))
-        parts.append(checks.summary(f"not_null_{table}_{column}", checks.not_null_violations(t[table], column)))
+    for table, columns in KEY_COLUMNS.items():
+        name = F.concat(F.when(is_null, F.lit("not_null_")).otherwise(F.lit("unique_")), F.lit(f"{table}_"), F.col("column"))
+        parts.append(checks.value_counts(t[table], columns).where(is_null | (F.col("n") > 1)).select(
+            name.alias("assertion"), F.col("value").alias("violating_value"), F.col("n").alias("row_count"),
+            F.when(is_null, F.col("n")).otherwise(F.lit(1)).alias("failures")))
+
     fact = t["fact_transaction"]
-    parts.append(checks.summary("not_null_fact_transaction_transaction_date",
-                                checks.not_null_violations(fact, "transaction_date")))
-    for column, parent, field in (("transaction_date", "dim_date", "full_date"),
-                                  ("customer_key", "dim_customer", "customer_key"),
-                                  ("agent_key", "dim_agent", "agent_key"),
-                                  ("operator_key", "dim_operator", "operator_key")):
-        parts.append(checks.summary(f"relationships_fact_transaction_{column}",
-                                    checks.relationship_violations(fact, column, t[parent], field)))
-    parts.append(checks.summary("composite_key_fact_transaction", checks.composite_key_violations(fact, GRAIN)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    repeated = F.col("n") > 1
+    ids = fact.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("n")).groupBy("transaction_id").agg(
+        F.sum("n").alias("n"), F.count_if(repeated).alias("combinations"), F.sum(F.when(repeated, F.col("n"))).alias("repeats"))
+    no_id = F.col("transaction_id").isNull()
+    found = F.array(
+        F.when(no_id, F.struct(F.lit("not_null_fact_transaction_transaction_id").alias("assertion"),
+                               F.col("n").alias("row_count"), F.col("n").alias("failures")))
+        .when(repeated, F.struct(F.lit("unique_fact_transaction_transaction_id").alias("assertion"),
+                                 F.col("n").alias("row_count"), F.lit(1).cast("bigint").alias("failures"))),
+        F.when(F.col("combinations") > 0, F.struct(F.lit("composite_key_fact_transaction").alias("assertion"),
+                                                   F.col("repeats").alias("row_count"), F.col("combinations").alias("failures"))))
+    parts.append(ids.select("transaction_id", F.explode(F.array_compact(found)).alias("v")).select(
+        "v.assertion", F.col("transaction_id").alias("violating_value"), "v.row_count", "v.failures"))
+
+    known = reduce(DataFrame.unionByName, [
+        t[table].select(F.lit(column).alias("_column"), F.col(field).cast("string").alias("_value"))
+        for column, (table, field) in PARENTS.items()])
+    keys_used = checks.value_counts(fact, PARENTS)
+    orphans = keys_used.join(known, (F.col("column") == F.col("_column")) & (F.col("value") == F.col("_value")), "left_anti")
+    parts.append(orphans.where(~is_null | (F.col("column") == "transaction_date")).select(
+        F.concat(F.when(is_null, F.lit("not_null")).otherwise(F.lit("relationships")), F.lit("_fact_transaction_"),
+                 F.col("column")).alias("assertion"),
+        F.col("value").alias("violating_value"), F.col("n").alias("row_count"), F.col("n").alias("failures")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def assertion_results(t: dict[str, DataFrame]) -> DataFrame:
+    """The 20 star-schema assertions, one summary row each."""
+    spark = t["fact_transaction"].sparkSession
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, ASSERTIONS))).alias("assertion"))
+    found = assertion_violations(t).groupBy("assertion").agg(F.sum("failures").alias("failures"))
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    return names.join(found, "assertion", "left").select(
+        "assertion", failures.alias("failures"), (failures > 0).alias("should_warn"), (failures > 0).alias("should_error"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -248,9 +324,8 @@ def dim_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar dimension over the default span, widened to every silver transaction date."""
-    silver_tx = SilverInputs(spark, tables_dir).silver_transactions()
-    return calendar.calendar(spark, *calendar_span(silver_tx))
+    """Calendar dimension over the fixed span; a transaction outside it fails the date assertion."""
+    return calendar.calendar(spark, CALENDAR_START, CALENDAR_END)
 
 
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,8 +348,7 @@ def star_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact, write it partitioned by transaction date, return it read back."""
-    g = GoldModel(spark, tables_dir)
-    return write_fact(g.fact(), f"{g.root}/fact_transaction")
+    return GoldModel(spark, tables_dir).fact
 
 
 def customer_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,86 +357,124 @@ def customer_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     firsts = g.dim_customer.groupBy("customer_id").agg(F.min("valid_from").alias("_first"))
     later = (g.dim_customer.join(firsts, g.dim_customer["customer_id"].eqNullSafe(firsts["customer_id"]))
              .select("customer_key", (F.col("valid_from") > F.col("_first")).alias("_later")))
-    f = lookups.attach(g.fact(), later, "customer_key", ["_later"])
+    f = lookups.attach(g.fact, later, "customer_key", ["_later"])
     r = f.agg(F.count(F.lit(1)).cast("bigint").alias("facts"),
               F.count_if(F.col("customer_key").isNotNull()).cast("bigint").alias("matched"),
               F.count_if(F.col("_later")).cast("bigint").alias("on_later_version"))
     return r.withColumn("match_pct", F.bround(F.try_divide(F.col("matched") * 100.0, F.col("facts").cast("double")), 2))
 
 
-def _gold_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    g = GoldModel(spark, tables_dir)
-    t = g.tables()
-    t["fact_transaction"] = write_fact(t["fact_transaction"], f"{g.root}/fact_transaction")
-    return t
-
-
 def assertion_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assertion_results(_gold_tables(spark, tables_dir))
+    return assertion_results(GoldModel(spark, tables_dir).tables())
 
 
 def assert_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.unique_violations(_gold_tables(spark, tables_dir)["fact_transaction"], "transaction_id")
+    return checks.unique_violations(GoldModel(spark, tables_dir).fact, "transaction_id")
 
 
 def assert_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = _gold_tables(spark, tables_dir)["fact_transaction"]
+    fact = GoldModel(spark, tables_dir).fact
     return checks.not_null_violations(fact, "transaction_date").select("transaction_id", "initiated_at")
 
 
 def assert_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _gold_tables(spark, tables_dir)
-    v = checks.relationship_violations(t["fact_transaction"], "customer_key", t["dim_customer"], "customer_key",
+    g = GoldModel(spark, tables_dir)
+    v = checks.relationship_violations(g.fact, "customer_key", g.dim_customer, "customer_key",
                                        where="customer_key is not null")
     return v.select("transaction_id", "customer_key")
 
 
 def assert_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.composite_key_violations(_gold_tables(spark, tables_dir)["fact_transaction"], GRAIN)
+    return checks.composite_key_violations(GoldModel(spark, tables_dir).fact, GRAIN)
 
 
 def assertion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _gold_tables(spark, tables_dir)
-    fact = t["fact_transaction"]
-    parts = [
-        checks.summary("unique_fact_transaction_transaction_id", checks.unique_violations(fact, "transaction_id")),
-        checks.summary("not_null_fact_transaction_transaction_date", checks.not_null_violations(fact, "transaction_date")),
+    g = GoldModel(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [
+        checks.summary("unique_fact_transaction_transaction_id", checks.unique_violations(g.fact, "transaction_id")),
+        checks.summary("not_null_fact_transaction_transaction_date", checks.not_null_violations(g.fact, "transaction_date")),
         checks.summary("relationships_fact_transaction_customer_key",
-                       checks.relationship_violations(fact, "customer_key", t["dim_customer"], "customer_key")),
-        checks.summary("composite_key_fact_transaction", checks.composite_key_violations(fact, GRAIN)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                       checks.relationship_violations(g.fact, "customer_key", g.dim_customer, "customer_key")),
+        checks.summary("composite_key_fact_transaction", checks.composite_key_violations(g.fact, GRAIN)),
+    ])
+
+
+def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the star schema of one lake is published unless the caller names a folder."""
+    lake_id = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/txlake/published-gold/{lake_id}"
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The six tables of the last complete build under ``root``, as they stand; None before the first build."""
+    state = published(spark, f"{root.rstrip('/')}/_published")
+    if state is None:
+        return None
+    build = state.first()["path"]
+    names = ("customers_snapshot", *KEY_COLUMNS)
+    return {name: spark.read.parquet(f"{build}/{name}") for name in names} | {
+        "fact_transaction": read_fact(spark, f"{build}/fact_transaction")}
 
 
 def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Build all six gold tables into a new folder, publish it, run the 20 assertions, report row counts.
+    """Build all six gold tables, run the 20 assertions over them, publish the build, report row counts.
 
-    The build goes to a new folder under ``out`` (a scratch folder by default);
-    ``out/_published`` names the latest complete build and is replaced only
-    after every table is written and the assertions have run, so a failed build never replaces a good one.
+    Each build is a new folder under ``out`` (by default one folder per lake)
+    with its assertion results in ``_assertions``.  ``out/_published`` names the
+    latest build and moves on only after all tables and assertions are written,
+    so readers keep the previous build until then and a failed one never replaces it.
     """
-    g = GoldModel(spark, tables_dir)
-    root = (out or g.root).rstrip("/")
+    root = (out or warehouse_root(spark, tables_dir)).rstrip("/")
     build = f"{root}/build-{uuid.uuid4().hex[:12]}"
-    paths = {}
-    for name, df in g.tables().items():
-        paths[name] = f"{build}/{name}"
-        if name == "fact_transaction":
-            by_date_ranges(df).write.mode("overwrite").partitionBy("transaction_date").parquet(paths[name])
-        else:
-            df.write.mode("overwrite").parquet(paths[name])
-    written = {name: spark.read.parquet(p) for name, p in paths.items()}
-    assertion_results(written).write.mode("overwrite").parquet(f"{build}/_assertions")
+    tables = GoldModel(spark, tables_dir, root=build).tables()
+    materialize(assertion_results(tables), f"{build}/_assertions")
     publish(spark.createDataFrame([(build,)], "path string"), f"{root}/_published")
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in written.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()])
+
+
+def published_star(spark: SparkSession, tables_dir: str, out: str | None = None) -> dict[str, DataFrame]:
+    """The published star schema of a lake; the first call builds it."""
+    root = out or warehouse_root(spark, tables_dir)
+    if published_tables(spark, root) is None:
+        gold_build(spark, tables_dir, root)
+    return published_tables(spark, root)
+
+
+def published_gold_audit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Values that violate the star-schema assertions in the tables as published, without a rebuild.
+
+    One row per assertion and value (NULL for a missing value) with the number of rows that hold it.
+    """
+    return assertion_violations(published_star(spark, tables_dir, out)).select("assertion", "violating_value", "row_count")
+
+
+def monthly_activity(t: dict[str, DataFrame]) -> DataFrame:
+    """Transactions, amounts and customers per month, operator, KYC level, currency and status.
+
+    The KYC level is that of the customer version the fact points to, so a later
+    change never alters earlier months.  A transaction with several fact rows
+    counts once in every group that its rows fall into.
+    """
+    groups = ["year", "month", "operator_code", "kyc_level", "currency", "transaction_status"]
+    f = lookups.attach(t["fact_transaction"], t["dim_operator"], "operator_key", ["operator_code"])
+    f = lookups.attach(f, t["dim_customer"], "customer_key", ["customer_id", "kyc_level"])
+    f = f.withColumns({"year": F.year("transaction_date"), "month": F.month("transaction_date")})
+    sums = (f.groupBy(*groups, "transaction_id").agg(F.max("amount").alias("amount")).groupBy(*groups)
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount_total"), F.lit(0).alias("customers")))
+    people = (f.where(F.col("customer_id").isNotNull()).select(*groups, "customer_id").distinct().groupBy(*groups)
+              .agg(F.lit(0).alias("transactions"), F.lit(None).cast("double").alias("amount_total"),
+                   F.count(F.lit(1)).alias("customers")))
+    return sums.unionByName(people).groupBy(*groups).agg(
+        F.sum("transactions").cast("bigint").alias("transactions"), F.sum("amount_total").alias("amount_total"),
+        F.sum("customers").cast("bigint").alias("customers"))
+
+
+def activity_by_kyc_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly activity per operator and the KYC level that customers had at the time."""
+    g = GoldModel(spark, tables_dir)
+    return monthly_activity({"fact_transaction": g.fact, "dim_operator": g.dim_operator, "dim_customer": g.dim_customer})
 
 
 # ---------------------------------------------------------------- reference statements (DuckDB)
@@ -426,17 +538,13 @@ ASSERTION_SUMMARY_SQL = " UNION ALL ".join([
     _summary_sql("relationships_fact_transaction_customer_key", ASSERT_RELATIONSHIP_SQL),
     _summary_sql("composite_key_fact_transaction", ASSERT_COMPOSITE_KEY_SQL),
 ])
-_SPAN = (f"SELECT least(DATE '{CALENDAR_START}', coalesce(min(CAST(initiated_at AS DATE)), DATE '{CALENDAR_START}')) AS lo, "
-         f"greatest(DATE '{CALENDAR_END}', coalesce(max(CAST(initiated_at AS DATE)), DATE '{CALENDAR_END}')) AS hi "
-         f"FROM ({_SILVER_TX})")
 DIM_DATE_SQL = (
     f"SELECT CAST(d AS DATE) AS full_date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, "
     f"CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day, "
     f"CAST(isodow(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name, isodow(d) IN (6, 7) AS is_weekend "
-    f"FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d FROM ({_SPAN}))")
-_DIM_DATE_SQL = DIM_DATE_SQL
+    f"FROM (SELECT unnest(generate_series(DATE '{CALENDAR_START}', DATE '{CALENDAR_END}', INTERVAL 1 DAY)) AS d)")
 _TABLES = {"dim_customer": DIM_CUSTOMER_SQL, "dim_agent": DIM_AGENT_SQL, "dim_operator": DIM_OPERATOR_SQL,
-           "dim_date": _DIM_DATE_SQL, "fact_transaction": FACT_TRANSACTION_SQL}
+           "dim_date": DIM_DATE_SQL, "fact_transaction": FACT_TRANSACTION_SQL}
 
 
 def _suite_sql() -> str:
@@ -463,3 +571,12 @@ ASSERTION_SUITE_SQL = _suite_sql()
 GOLD_BUILD_SQL = " UNION ALL ".join(
     f"SELECT {sql_text.q(name)} AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({src})"
     for name, src in (("customers_snapshot", CUSTOMER_HISTORY_SQL), *_TABLES.items()))
+_ACTIVITY_GROUPS = "year, month, operator_code, kyc_level, currency, transaction_status"
+ACTIVITY_BY_KYC_LEVEL_SQL = (
+    f"WITH f AS (SELECT year(f.transaction_date) AS year, month(f.transaction_date) AS month, o.operator_code, c.kyc_level, "
+    f"f.currency, f.transaction_status, f.transaction_id, f.amount, c.customer_id FROM ({FACT_TRANSACTION_SQL}) f "
+    f"LEFT JOIN ({DIM_OPERATOR_SQL}) o USING (operator_key) LEFT JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_key)), "
+    f"t AS (SELECT {_ACTIVITY_GROUPS}, transaction_id, max(amount) AS amount, list(customer_id) AS ids FROM f GROUP BY ALL) "
+    f"SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, operator_code, kyc_level, currency, "
+    f"transaction_status, CAST(count(*) AS BIGINT) AS transactions, sum(amount) AS amount_total, "
+    f"CAST(len(list_distinct(flatten(list(ids)))) AS BIGINT) AS customers FROM t GROUP BY {_ACTIVITY_GROUPS}")
