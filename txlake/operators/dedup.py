@@ -6,9 +6,9 @@ map task before the shuffle, so even a key holding a third of all rows sends at
 most one row per task across the network.
 
 ``superseded`` returns every dropped row without ranking a whole key group in
-one task: it joins each row to its key's kept row (a one-row-per-key side, so
-adaptive skew-join splitting applies to a hot key) and, for rows identical to
-the kept one, emits ``count - 1`` copies from a partial aggregation.
+one task: identical rows are counted by a partial aggregation, the counted rows
+join their key's kept row (a one-row-per-key side, so adaptive skew-join
+splitting applies to a hot key), and each comes out as often as it was dropped.
 """
 
 from __future__ import annotations
@@ -43,16 +43,11 @@ def superseded(df: DataFrame, kept: DataFrame, key: str, carry: dict[str, str] |
     """
     carry = carry or {}
     cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_txl_n"))
     k = kept.select([F.col(c).alias(f"_kept_{c}") for c in cols])
-    joined = df.join(k, df[key].eqNullSafe(k[f"_kept_{key}"]), "inner")
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_kept_{c}")) for c in cols])
-    extra = [F.col(f"_kept_{src}").alias(dst) for src, dst in carry.items()]
-    differing = joined.where(~same).select(*[F.col(c) for c in cols], *extra)
-    copies = (
-        joined.where(same)
-        .groupBy(*[F.col(c) for c in cols], *[F.col(f"_kept_{src}") for src in carry])
-        .agg(F.count(F.lit(1)).alias("_txl_n"))
-        .withColumn("_txl_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_txl_n") - 1).cast("int"))))
-        .select(*[F.col(c) for c in cols], *extra)
-    )
-    return differing.unionByName(copies)
+    joined = counted.join(k, counted[key].eqNullSafe(k[f"_kept_{key}"]), "inner")
+    is_kept = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_kept_{c}")) for c in cols])
+    dropped = F.col("_txl_n") - is_kept.cast("int")
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), dropped)).alias("_txl_copy")
+    return joined.where(dropped > 0).select(
+        *cols, *[F.col(f"_kept_{src}").alias(dst) for src, dst in carry.items()], copies).drop("_txl_copy")

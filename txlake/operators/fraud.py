@@ -96,6 +96,24 @@ def window_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucke
     return base.join(counts.drop("_txl_own"), [key, "_txl_b", "_txl_us"]).select(*rows.columns, out)
 
 
+def burst_members(counts: DataFrame, key: str, ts: str, threshold: int, window_s: int = 600, bucket_s: int = 21_600,
+                  count_col: str = "window_count") -> DataFrame:
+    """Rows of :func:`window_counts` inside a window that holds ``threshold`` rows or more.
+
+    A row belongs to such a window if the latest window start up to its time is
+    at most ``window_s`` old.  Starts near a bucket's end are copied into the next.
+    """
+    win, span = F.lit(window_s * MICROS), F.lit(bucket_s * MICROS)
+    at, bucket = F.col("_txl_us"), F.col("_txl_b")
+    base = counts.withColumn("_txl_us", F.unix_micros(F.col(ts))).withColumns({
+        "_txl_b": F.floor(at / span), "_txl_start": F.when(F.col(count_col) >= threshold, at), "_txl_own": F.lit(True)})
+    carried = (base.where(F.col("_txl_start") + win >= (bucket + 1) * span)
+               .withColumns({"_txl_b": bucket + 1, "_txl_own": F.lit(False)}))
+    so_far = Window.partitionBy(key, "_txl_b").orderBy("_txl_us").rangeBetween(Window.unboundedPreceding, 0)
+    latest = base.unionByName(carried).withColumn("_txl_latest", F.max("_txl_start").over(so_far))
+    return latest.where(F.col("_txl_own") & (F.col("_txl_latest") + win >= at)).select(*counts.columns)
+
+
 def peaks(counts: DataFrame, key: str, count_col: str = "window_count", out: str = "peak") -> DataFrame:
     """Greatest window count per key; 0 when the key has fewer than two timed rows."""
     return (counts.groupBy(key)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.casts import to_double, to_timestamp_utc
+from txlake.functions.phones import is_valid_msisdn
+from txlake.model import REASONS_COLUMN
 from txlake.operators import fraud
 from txlake.plans import sql_text
-from txlake.session import ensure_utc
+from txlake.plans.silver import SilverInputs
+from txlake.session import ensure_utc, materialize, scratch_dir
 from txlake.sources.bronze import read_bronze
 
 VELOCITY_THRESHOLD = 25
@@ -71,6 +74,32 @@ def velocity_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_velocity_suspects(read_bronze(spark, tables_dir, "transactions"))
 
 
+def suspicious_transactions(flagged: DataFrame) -> DataFrame:
+    """One row per transaction and anomaly: failed rules, mirror transfers and abnormal velocity.
+
+    ``flagged`` holds deduplicated, typed transactions with their rejection
+    reasons.  Mirrors and velocity look only at valid phones.
+    """
+    columns = ["transaction_id", "anomaly", "sender_msisdn", "amount", "initiated_at"]
+    rules_failed = flagged.withColumn("anomaly", F.explode(REASONS_COLUMN)).select(*columns)
+    senders = flagged.where(is_valid_msisdn("sender_msisdn"))
+    pairs = fraud.mirror_pairs(senders.where((F.col("transaction_type") == "TRANSFER") & is_valid_msisdn("receiver_msisdn")),
+                               MIRROR_TOLERANCE_S)
+    ids = pairs.select(F.explode(F.array("transaction_id_a", "transaction_id_b")).alias("transaction_id")).distinct()
+    mirrors = flagged.join(ids, "transaction_id", "left_semi").withColumn("anomaly", F.lit("MIRROR_TRANSFER")).select(*columns)
+    timed = senders.select("transaction_id", "sender_msisdn", "amount", "initiated_at")
+    counts = fraud.window_counts(timed, "sender_msisdn", "initiated_at", VELOCITY_WINDOW_S)
+    bursts = (fraud.burst_members(counts, "sender_msisdn", "initiated_at", VELOCITY_THRESHOLD, VELOCITY_WINDOW_S)
+              .withColumn("anomaly", F.lit("VELOCITY")).select(*columns))
+    return rules_failed.unionByName(mirrors).unionByName(bursts)
+
+
+def anomaly_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every suspicious transaction with each anomaly it shows, on cleaned data without duplicates."""
+    flagged = SilverInputs(spark, tables_dir).flagged_transactions()
+    return suspicious_transactions(materialize(flagged, f"{scratch_dir(spark, 'anomaly_register')}/flagged"))
+
+
 # ---------------------------------------------------------------- reference statements (DuckDB)
 # Independent SQL statements of what the jobs above return, used to test them.
 
@@ -94,3 +123,18 @@ VELOCITY_SUSPECTS_SQL = (
     f"SELECT sender_msisdn, peak FROM (SELECT sender_msisdn, CAST(CASE WHEN count(*) >= 2 THEN max(window_count) ELSE 0 END "
     f"AS BIGINT) AS peak FROM ({VELOCITY_WINDOW_SQL}) GROUP BY sender_msisdn) WHERE peak >= {VELOCITY_THRESHOLD} "
     f"ORDER BY peak DESC, sender_msisdn")
+_VALID = r"regexp_full_match({}, '\+[0-9]{{10,15}}')"
+ANOMALY_REGISTER_SQL = (
+    f"WITH f AS (SELECT *, epoch_us(initiated_at) AS us FROM ({sql_text.flagged_transactions()})), "
+    f"v AS (SELECT * FROM f WHERE {_VALID.format('sender_msisdn')}), "
+    f"m AS (SELECT * FROM v WHERE transaction_type = 'TRANSFER' AND transaction_id IS NOT NULL "
+    f"AND {_VALID.format('receiver_msisdn')}), "
+    f"w AS (SELECT sender_msisdn, us, count(*) OVER (PARTITION BY sender_msisdn ORDER BY us RANGE BETWEEN CURRENT ROW "
+    f"AND {VELOCITY_WINDOW_S * 1_000_000} FOLLOWING) AS n FROM v WHERE us IS NOT NULL), "
+    f"a AS (SELECT f.*, unnest(_rejection_reasons) AS anomaly FROM f UNION ALL "
+    f"SELECT m.*, 'MIRROR_TRANSFER' FROM m WHERE EXISTS (SELECT 1 FROM m o WHERE o.transaction_id <> m.transaction_id "
+    f"AND o.sender_msisdn = m.receiver_msisdn AND o.receiver_msisdn = m.sender_msisdn AND o.amount = m.amount "
+    f"AND abs(o.us - m.us) <= {MIRROR_TOLERANCE_S * 1_000_000}) UNION ALL "
+    f"SELECT v.*, 'VELOCITY' FROM v WHERE EXISTS (SELECT 1 FROM w WHERE w.n >= {VELOCITY_THRESHOLD} "
+    f"AND w.sender_msisdn = v.sender_msisdn AND v.us BETWEEN w.us AND w.us + {VELOCITY_WINDOW_S * 1_000_000})) "
+    f"SELECT transaction_id, anomaly, sender_msisdn, amount, initiated_at FROM a")

@@ -68,6 +68,9 @@ class HistoryStore:
             return self.spark.read.parquet(path)
         if applied and run_ts < max(applied):
             raise ValueError(f"run_ts {run_ts.isoformat()} is earlier than the history ({max(applied).isoformat()})")
+        repeated = source.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").head(1)
+        if repeated:
+            raise ValueError(f"customer_id {repeated[0]['customer_id']} occurs more than once in the source of this run")
         cols = model.CUSTOMER_COLUMNS
         if path is None:
             new = history.initial(source, "customer_id", cols, run_ts)
@@ -77,7 +80,7 @@ class HistoryStore:
         version = f"{self.root}/v{len(applied) + 1:05d}-{int(run_ts.timestamp() * 1_000_000)}"
         new.write.mode("overwrite").parquet(version)
         applied_us = [int(t.timestamp() * 1_000_000) for t in (*applied, run_ts)]
-        publish(self.spark.createDataFrame([(version, applied_us)], "path string, applied_us array<bigint>"), self.pointer)
+        publish(self.spark.createDataFrame([(version, applied_us)], "path string, applied_us array<bigint>").coalesce(1), self.pointer)
         self._known = (version, [*applied, run_ts])
         return self.spark.read.parquet(version)
 
@@ -428,7 +431,7 @@ def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     build = f"{root}/build-{uuid.uuid4().hex[:12]}"
     tables = GoldModel(spark, tables_dir, root=build).tables()
     materialize(assertion_results(tables), f"{build}/_assertions")
-    publish(spark.createDataFrame([(build,)], "path string"), f"{root}/_published")
+    publish(spark.createDataFrame([(build,)], "path string").coalesce(1), f"{root}/_published")
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()])

@@ -1,24 +1,31 @@
 """Incremental silver transactions: merge each bronze landing instead of recomputing everything.
 
-The state is the flagged table (one kept row per transaction id, with its
-limit and reasons), stored per transaction date.  A landing upserts by id: the
-stored rows of the ids it touches and its own rows are deduplicated together
-with the batch ordering and re-flagged.  Only the dates that hold a touched row
-(found by scanning the id and date columns) or a landing row are rewritten,
-into a new version folder; a one-row pointer mapping each date to its current
-folder, plus the applied landings, is replaced after the write, so readers see
-either the old or the new state.  Merging a landing twice keeps the same rows,
-because the kept row of a group never changes when identical rows come again.
+The state holds one kept row per transaction id with its limit and reasons,
+stored per transaction date and, within a date, apart for silver and quarantine.
+A landing upserts by id: the stored rows of the ids it touches and its own rows
+are deduplicated together with the batch ordering and flagged again.  Only the
+dates that hold a touched row (found by scanning the id and date columns) or a
+landing row are rewritten, into a new version folder; a one-row pointer mapping
+each part to its current folder, plus the applied landings, moves on after the
+write, so readers see either the old or the new state.  Merging a landing twice
+keeps the same rows, because the kept row of a group never changes when
+identical rows come again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.casts import to_timestamp_utc
-from txlake.plans.silver import SilverInputs, dedup_transactions, flag_deduplicated, typed_transactions
-from txlake.session import publish, published, scratch_dir
+from txlake.model import REASONS_COLUMN
+from txlake.operators import rules
+from txlake.plans import sql_text
+from txlake.plans.silver import (SilverInputs, build_silver_agents, build_silver_operators, dedup_transactions,
+                                 flag_deduplicated, typed_transactions)
+from txlake.session import materialize, publish, published, scratch_dir
 
 DATE_COL = "state_date"
 
@@ -41,7 +48,7 @@ def merge_landing(state: DataFrame | None, landing_rows: DataFrame, agents: Data
 
 
 class IncrementalSilver:
-    """Flagged transactions under ``root``, stored per date and published through a pointer."""
+    """Silver and quarantined transactions under ``root``, stored per date and published through a pointer."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -49,6 +56,7 @@ class IncrementalSilver:
         self._known = None
 
     def _state(self) -> tuple[dict[str, str], list[str]]:
+        """(folder of each 'date/target' part, applied landings)."""
         if self._known is None:
             state = published(self.spark, self.pointer)
             row = state.first() if state is not None else None
@@ -56,38 +64,80 @@ class IncrementalSilver:
         return self._known
 
     def _read(self, paths) -> DataFrame:
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*sorted(paths))
 
     def current(self) -> DataFrame | None:
+        """Every kept transaction with its limit and reasons."""
+        paths, _ = self._state()
+        return self._read(paths.values()).drop(DATE_COL) if paths else None
+
+    def _target(self, target: str) -> DataFrame | None:
         paths, _ = self._state()
-        return self._read(sorted(paths.values())).drop(DATE_COL) if paths else None
+        own = [path for part, path in paths.items() if part.endswith(f"/{target}")]
+        if own or not paths:
+            return self._read(own).drop(DATE_COL) if own else None
+        return self.current().limit(0)
+
+    def silver(self) -> DataFrame | None:
+        """The accepted transactions as they stand, without limit and reasons."""
+        rows = self._target("silver")
+        return None if rows is None else rows.drop("transaction_limit_daily", REASONS_COLUMN)
+
+    def quarantine(self) -> DataFrame | None:
+        """The rejected transactions as they stand, with limit and reasons."""
+        return self._target("quarantine")
+
+    def _replace(self, rows: DataFrame, dates, applied: list[str]) -> None:
+        """Publish ``rows`` in place of everything stored for ``dates``."""
+        paths, _ = self._state()
+        version = f"{self.root}/v{len(applied):05d}-{uuid.uuid4().hex[:8]}"
+        out = rows.withColumn(DATE_COL, _date_label()).withColumns({"_part": F.col(DATE_COL), "_target": rules.target_of()})
+        # Ranges of (date, id) let a task write a few dates instead of a small file for every date.
+        out = out.repartitionByRange("_part", "_target", "transaction_id")
+        out.write.partitionBy("_part", "_target").parquet(version)
+        written = self.spark.read.parquet(version).select(F.col("_part").cast("string"), "_target").distinct().collect()
+        paths = {part: path for part, path in paths.items() if part.split("/")[0] not in dates}
+        paths |= {f"{date}/{target}": f"{version}/_part={date}/_target={target}" for date, target in written}
+        publish(self.spark.createDataFrame([(paths, applied)], "paths map<string,string>, applied array<string>").coalesce(1),
+                self.pointer)
+        self._known = (paths, applied)
 
     def apply(self, landing_id: str, rows: DataFrame, agents: DataFrame, operators: DataFrame) -> DataFrame:
+        """Merge one landing's bronze rows; a landing already applied changes nothing."""
         paths, applied = self._state()
         if landing_id in applied:
             return self.current()
-        if not paths:
-            touched, state = [], None
-        else:
+        dates, state = [], None
+        if paths:
             ids = rows.select(F.col("transaction_id").alias("_txl_id")).distinct()
-            stored = self._read(sorted(paths.values())).select("transaction_id", DATE_COL)
+            stored = self._read(paths.values()).select("transaction_id", DATE_COL)
             hit = stored.join(ids, stored["transaction_id"].eqNullSafe(ids["_txl_id"]), "left_semi").select(DATE_COL)
             own = typed_transactions(rows).select(_date_label().alias(DATE_COL))
-            touched = sorted(r[0] for r in hit.unionByName(own).distinct().collect() if r[0] in paths)
-            state = self._read([paths[d] for d in touched]).drop(DATE_COL) if touched else None
-        merged = merge_landing(state, rows, agents, operators) if state is not None else \
-            flag_deduplicated(dedup_transactions(typed_transactions(rows)), agents, operators)
-        version = f"{self.root}/v{len(applied) + 1:05d}"
-        out = merged.withColumn(DATE_COL, _date_label()).withColumn("_part", F.col(DATE_COL))
-        out.write.mode("overwrite").partitionBy("_part").parquet(version)
-        written = [r[0] for r in out.select("_part").distinct().collect()]
-        new_paths = {d: p for d, p in paths.items() if d not in touched}
-        new_paths.update({d: f"{version}/_part={d}" for d in written})
-        publish(self.spark.createDataFrame([(new_paths, [*applied, landing_id])], "paths map<string,string>, applied array<string>"),
-                self.pointer)
-        self._known = (new_paths, [*applied, landing_id])
+            dates = [r[0] for r in hit.unionByName(own).distinct().collect()]
+            touched = [path for part, path in paths.items() if part.split("/")[0] in dates]
+            state = self._read(touched).drop(DATE_COL) if touched else None
+        self._replace(merge_landing(state, rows, agents, operators), dates, [*applied, landing_id])
         return self.current()
 
+    def judge_again(self, agents: DataFrame, operators: DataFrame) -> DataFrame:
+        """Flag every kept transaction with new reference data and move those whose verdict changed.
+
+        Returns the transactions whose reasons differ, with the reasons before
+        and after.  Only dates on which a limit or a reason changed are rewritten.
+        """
+        _, applied = self._state()
+        old = self.current().withColumnsRenamed({REASONS_COLUMN: "reasons_before", "transaction_limit_daily": "_limit_before"})
+        judged = materialize(flag_deduplicated(old, agents, operators), f"{self.root}/_judged-{uuid.uuid4().hex[:8]}")
+        reasons_differ = F.col("reasons_before") != F.col(REASONS_COLUMN)
+        differs = reasons_differ | ~F.col("_limit_before").eqNullSafe(F.col("transaction_limit_daily"))
+        dates = [r[0] for r in judged.where(differs).select(_date_label()).distinct().collect()]
+        if dates:
+            self._replace(judged.where(_date_label().isin(dates)).drop("reasons_before", "_limit_before"), dates, applied)
+        change = (F.when(F.size(REASONS_COLUMN) == 0, F.lit("RELEASED")).when(F.size("reasons_before") == 0, F.lit("QUARANTINED"))
+                  .otherwise(F.lit("CHANGED")))
+        return judged.where(reasons_differ).select("transaction_id", change.alias("change"), "reasons_before",
+                                                   F.col(REASONS_COLUMN).alias("reasons_after"))
+
 
 def landings(bronze_tx: DataFrame) -> list[str]:
     """Landing times of bronze transactions in order (one value per landed file; a few rows)."""
@@ -111,3 +161,33 @@ def silver_transactions_incremental(spark: SparkSession, tables_dir: str) -> Dat
     return store.current()
 
 
+def first_landing(bronze: DataFrame) -> DataFrame:
+    return bronze.join(bronze.agg(F.min("ingestion_date").alias("ingestion_date")), "ingestion_date", "left_semi")
+
+
+def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose verdict changes when agents and operators are updated from their first landing to all.
+
+    They move between silver and quarantine; the result lists each with its reasons before and after.
+    """
+    lake = SilverInputs(spark, tables_dir)
+    work = scratch_dir(spark, "quarantine_release")
+    store = IncrementalSilver(spark, f"{work}/state")
+    store.apply("all", lake.bronze("transactions"), build_silver_agents(first_landing(lake.bronze("agents"))),
+                build_silver_operators(first_landing(lake.bronze("operators"))))
+    return store.judge_again(lake.agents(), lake.operators())
+
+
+# ---------------------------------------------------------------- reference statement (DuckDB)
+
+def _judged_sql(reference_rows: str) -> str:
+    tables = ("bronze_agents", "bronze_operators")
+    views = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE {reference_rows.format(t=t)})" for t in tables)
+    return f"WITH {views} SELECT transaction_id, _rejection_reasons AS r FROM ({sql_text.flagged_transactions()})"
+
+
+QUARANTINE_RELEASE_SQL = (
+    f"SELECT transaction_id, CASE WHEN len(a.r) = 0 THEN 'RELEASED' WHEN len(b.r) = 0 THEN 'QUARANTINED' ELSE 'CHANGED' END "
+    f"AS change, b.r AS reasons_before, a.r AS reasons_after "
+    f"FROM ({_judged_sql('ingestion_date = (SELECT min(ingestion_date) FROM main.{t})')}) b "
+    f"JOIN ({_judged_sql('true')}) a USING (transaction_id) WHERE a.r <> b.r")

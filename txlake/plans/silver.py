@@ -8,6 +8,7 @@ Agents and operators are built before transactions, which need them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from txlake.functions.text import join_reasons
 from txlake.model import REASONS_COLUMN
 from txlake.operators import dedup, lookups, rules
 from txlake.plans import sql_text
-from txlake.session import ensure_utc, materialize, scratch_dir
+from txlake.session import ensure_utc, publish, scratch_dir
 from txlake.sources.bronze import read_bronze
 
 AS_OF = dt.date(2026, 4, 1)
@@ -196,15 +197,33 @@ class SilverInputs:
 
 # ---------------------------------------------------------------- jobs
 
-def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flag bronze transactions, overwrite the silver and quarantine outputs, return the flagged rows."""
+def write_outputs(flagged: DataFrame, out: str, name: str, silver_drop=()) -> tuple[DataFrame, DataFrame]:
+    """Replace ``silver_<name>`` and ``quarantine_<name>`` under ``out`` from one computation and read both back.
+
+    ``txlake.session.published`` reads the current contents of each.
+    """
+    flagged = flagged.persist()
+    try:
+        silver, quarantine = rules.split(flagged, silver_drop)
+        return publish(silver, f"{out}/silver_{name}"), publish(quarantine, f"{out}/quarantine_{name}")
+    finally:
+        flagged.unpersist()
+
+
+def write_transactions(flagged: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    return write_outputs(flagged, out, "transactions", silver_drop=("transaction_limit_daily",))
+
+
+def _with_no_reasons(silver: DataFrame) -> DataFrame:
+    return silver.withColumn(REASONS_COLUMN, F.array().cast("array<string>"))
+
+
+def silver_transactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Replace the silver and quarantine outputs of transactions; return all their rows with limit and reasons."""
     lake = SilverInputs(spark, tables_dir)
-    out = scratch_dir(spark, "silver_transactions")
-    flagged = materialize(lake.flagged_transactions(), f"{out}/_flagged")
-    silver, quarantine = split_transactions(flagged)
-    silver.write.mode("overwrite").parquet(f"{out}/silver_transactions")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine_transactions")
-    return flagged
+    silver, quarantine = write_transactions(lake.flagged_transactions(), out or scratch_dir(spark, "silver_transactions"))
+    accepted = lookups.attach(silver, lake.operators(), "operator_code", ["transaction_limit_daily"])
+    return quarantine.unionByName(_with_no_reasons(accepted))
 
 
 def transaction_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,15 +290,11 @@ def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.superseded(b, kept, "transaction_id", carry={"_ingested_at": "kept_ingested_at"})
 
 
-def silver_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Flag customers, overwrite silver customers and their quarantine, return the flagged rows."""
+def silver_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Replace the silver and quarantine outputs of customers; return all their rows with reasons."""
     lake = SilverInputs(spark, tables_dir, as_of)
-    out = scratch_dir(spark, "silver_customers")
-    flagged = materialize(lake.flagged_customers(), f"{out}/_flagged")
-    silver, quarantine = rules.split(flagged)
-    silver.write.mode("overwrite").parquet(f"{out}/silver_customers")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine_customers")
-    return flagged
+    silver, quarantine = write_outputs(lake.flagged_customers(), out or scratch_dir(spark, "silver_customers"), "customers")
+    return quarantine.unionByName(_with_no_reasons(silver))
 
 
 def customer_rules(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -374,57 +389,39 @@ def layer_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
     return out
 
 
-def silver_quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overwrite both transaction outputs from one computation and return what was written."""
-    lake = SilverInputs(spark, tables_dir)
-    out = scratch_dir(spark, "silver_quarantine_sink")
-    flagged = materialize(lake.flagged_transactions(), f"{out}/_flagged")
-    silver, quarantine = split_transactions(flagged)
-    silver.write.mode("overwrite").parquet(f"{out}/silver")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    s = spark.read.parquet(f"{out}/silver").select("transaction_id", F.lit("silver").alias("output"),
-                                                    F.lit("").alias("reasons_text"))
-    q = spark.read.parquet(f"{out}/quarantine").select("transaction_id", F.lit("quarantine").alias("output"),
-                                                        join_reasons(REASONS_COLUMN).alias("reasons_text"))
+def silver_quarantine_sink(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Replace both transaction outputs from one computation and return what was written."""
+    silver, quarantine = write_transactions(SilverInputs(spark, tables_dir).flagged_transactions(),
+                                            out or scratch_dir(spark, "silver_quarantine_sink"))
+    s = silver.select("transaction_id", F.lit("silver").alias("output"), F.lit("").alias("reasons_text"))
+    q = quarantine.select("transaction_id", F.lit("quarantine").alias("output"),
+                          join_reasons(REASONS_COLUMN).alias("reasons_text"))
     return s.unionByName(q)
 
 
-def write_silver(lake: SilverInputs, out: str) -> dict[str, str]:
-    """Build and overwrite the seven silver and quarantine outputs under ``out``.
+def write_silver(lake: SilverInputs, out: str) -> dict[str, DataFrame]:
+    """Build and replace the seven silver and quarantine outputs under ``out``.
 
     Agents and operators are written first and transactions read them back, so
     each output is computed exactly once per run.
     """
-    spark = lake.spark
-    paths = {name: f"{out}/{name}" for name in (
-        "silver_agents", "silver_operators", "silver_fx_rates", "silver_customers", "quarantine_customers",
-        "silver_transactions", "quarantine_transactions")}
-    lake.agents().write.mode("overwrite").parquet(paths["silver_agents"])
-    lake.operators().write.mode("overwrite").parquet(paths["silver_operators"])
-    lake.fx_rates().write.mode("overwrite").parquet(paths["silver_fx_rates"])
-    cust = materialize(lake.flagged_customers(), f"{out}/_flagged_customers")
-    c_silver, c_quarantine = rules.split(cust)
-    c_silver.write.mode("overwrite").parquet(paths["silver_customers"])
-    c_quarantine.write.mode("overwrite").parquet(paths["quarantine_customers"])
-    agents = spark.read.parquet(paths["silver_agents"])
-    operators = spark.read.parquet(paths["silver_operators"])
-    tx = materialize(flag_transactions(lake.bronze("transactions"), agents, operators), f"{out}/_flagged_transactions")
-    t_silver, t_quarantine = split_transactions(tx)
-    t_silver.write.mode("overwrite").parquet(paths["silver_transactions"])
-    t_quarantine.write.mode("overwrite").parquet(paths["quarantine_transactions"])
-    return paths
-
-
-def silver_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    agents = publish(lake.agents(), f"{out}/silver_agents")
+    operators = publish(lake.operators(), f"{out}/silver_operators")
+    fx_rates = publish(lake.fx_rates(), f"{out}/silver_fx_rates")
+    customers, bad_customers = write_outputs(lake.flagged_customers(), out, "customers")
+    transactions, bad_transactions = write_transactions(
+        flag_transactions(lake.bronze("transactions"), agents, operators), out)
+    return {"silver_agents": agents, "silver_operators": operators, "silver_fx_rates": fx_rates,
+            "silver_customers": customers, "quarantine_customers": bad_customers,
+            "silver_transactions": transactions, "quarantine_transactions": bad_transactions}
+
+
+def silver_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
     """Whole bronze-to-silver run; one row per written output with its row count."""
-    lake = SilverInputs(spark, tables_dir, as_of)
-    paths = write_silver(lake, scratch_dir(spark, "silver_refresh"))
-    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(name).alias("output"), "row_count") for name, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    written = write_silver(SilverInputs(spark, tables_dir, as_of), out or scratch_dir(spark, "silver_refresh"))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+        for name, df in written.items()])
 
 
 def staging_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,13 +52,15 @@ def _versions(spark: SparkSession, folder: str) -> tuple[list[int], list[int]]:
     return found, done
 
 
-def publish(state: DataFrame, folder: str) -> None:
-    """Make ``state`` (a few rows) the current version; earlier versions are never touched.
+def publish(df: DataFrame, folder: str) -> DataFrame:
+    """Make ``df`` the current version in ``folder`` and return it read back; earlier versions are never touched.
 
     A stop while it is written leaves the previous version in force.
     """
-    found, _ = _versions(state.sparkSession, folder)
-    state.coalesce(1).write.parquet(f"{folder}/{max(found, default=0) + 1:08d}")
+    found, _ = _versions(df.sparkSession, folder)
+    path = f"{folder}/{max(found, default=0) + 1:08d}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def published(spark: SparkSession, folder: str) -> DataFrame | None:
