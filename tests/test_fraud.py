@@ -3,6 +3,7 @@ import random
 
 from tests.helpers import plan_text
 from txlake.operators import fraud
+from txlake.plans import fraud as fraud_plans
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -70,3 +71,19 @@ def test_velocity_plan_has_no_single_partition_window(spark, sample_dir):
     plan = plan_text(fraud_plans.velocity_window(spark, sample_dir))
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_register_lists_members_of_a_burst_across_buckets_and_mirrors_once(spark):
+    start = dt.datetime(2026, 1, 5, 5, 55, tzinfo=dt.timezone.utc)  # the burst crosses the 06:00 bucket edge
+    burst = [(f"B{i:02d}", "DEPOSIT", "+221770000001", None, 5.0, start + dt.timedelta(seconds=25 * i), []) for i in range(25)]
+    rows = [*burst, ("B99", "DEPOSIT", "+221770000001", None, 5.0, start + dt.timedelta(seconds=601), ["MONTANT"]),
+            ("M1", "TRANSFER", "+221770000002", "+221770000003", 9.0, start, []),
+            ("M2", "TRANSFER", "+221770000003", "+221770000002", 9.0, start + dt.timedelta(seconds=60), []),
+            ("M3", "TRANSFER", "+221770000003", "+221770000002", 9.0, start + dt.timedelta(seconds=61), []),
+            (None, "TRANSFER", "+221770000003", "+221770000002", 9.0, start, [])]
+    flagged = spark.createDataFrame(rows, "transaction_id string, transaction_type string, sender_msisdn string, "
+                                          "receiver_msisdn string, amount double, initiated_at timestamp, _rejection_reasons array<string>")
+    found = sorted((r["transaction_id"], r["anomaly"]) for r in fraud_plans.suspicious_transactions(flagged).collect())
+    # B99 lies outside the window from the first row, but the window from the second holds 25 rows with it.
+    assert found == sorted([*((r[0], "VELOCITY") for r in burst), ("B99", "VELOCITY"), ("B99", "MONTANT"),
+                            ("M1", "MIRROR_TRANSFER"), ("M2", "MIRROR_TRANSFER")])

@@ -42,3 +42,27 @@ def test_landings_merge_to_the_batch_result_and_replays_change_nothing(spark):
     assert once == again == expected
     assert (("T1", False), 12.0, ()) in once and (("T2", False), 5.0, ()) in once
     assert fresh.current().where(F.col("transaction_id") == "T1").count() == 1
+    assert fresh.quarantine().count() == 0 and REASONS_COLUMN not in fresh.silver().columns
+    assert fresh.silver().count() == len(expected)
+
+
+def test_new_limits_and_agents_move_rows_between_silver_and_quarantine(spark):
+    row = {"sender_msisdn": "+221770000001", "initiated_at": "2026-01-05 10:00:00", "operator_code": "OP1"}
+    rows_in = bronze_tx(spark, [dict(row, transaction_id="T1", amount="150"), dict(row, transaction_id="T2", amount="500"),
+                                dict(row, transaction_id="T3", amount="5", agent_id="AGT-2"), dict(row, transaction_id="T4", amount="5")])
+    one = [("AGT-1", "1.0", "2025-01-01")]
+    before = (silver.build_silver_agents(agents(spark, one)),
+              silver.build_silver_operators(operators(spark, [("OP1", "100", "2025-12-31T23:00:00+00:00")])))
+    after = (silver.build_silver_agents(agents(spark, [*one, ("AGT-2", "1.0", "2026-01-01")])),
+             silver.build_silver_operators(operators(spark, [("OP1", "200", "2026-02-28T23:00:00+00:00")])))
+    store = incremental.IncrementalSilver(spark, scratch_dir(spark, "test-judge"))
+    store.apply("L1", rows_in, *before)
+    assert {r["transaction_id"] for r in store.quarantine().collect()} == {"T1", "T2", "T3"}
+    moved = {r["transaction_id"]: (r["change"], len(r["reasons_before"]), r["reasons_after"])
+             for r in store.judge_again(*after).collect()}
+    assert moved == {"T1": ("RELEASED", 1, []), "T3": ("RELEASED", 1, [])}
+    assert {r["transaction_id"] for r in store.silver().collect()} == {"T1", "T3", "T4"}
+    assert [(r["transaction_id"], r["transaction_limit_daily"]) for r in store.quarantine().collect()] == [("T2", 200.0)]
+    assert store.judge_again(*after).count() == 0
+    assert {r["transaction_id"]: r["change"] for r in store.judge_again(*before).collect()} == {
+        "T1": "QUARANTINED", "T3": "QUARANTINED"}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txlake.model import CUSTOMER_COLUMNS, TRACKED_CUSTOMER_COLUMNS
-from txlake.operators import history, keys
+from txlake.operators import history, keys, lookups
 from txlake.plans.gold import HistoryStore
 
 
@@ -76,3 +76,19 @@ def test_versions_never_overlap_on_sample(spark, sample_dir):
                      & (F.col("a.valid_to").isNull() | (F.col("a.valid_to") > F.col("b.valid_from"))))
     assert overlap.count() == 0
     assert h.where(F.col("valid_to").isNull()).groupBy("customer_id").count().where("count > 1").count() == 0
+
+
+def test_store_refuses_a_source_that_repeats_a_customer(spark, tmp_path):
+    with pytest.raises(ValueError, match="C1"):
+        HistoryStore(spark, str(tmp_path / "history")).apply(customers(spark, [{"customer_id": "C1"}] * 2), R1)
+
+
+def test_version_is_found_at_its_first_instant_and_not_at_its_end(spark):
+    versions = spark.createDataFrame([("P", 1, 0, 10), ("P", 2, 10, None), ("Q", 3, 0, None), ("Q", 4, 0, None)],
+                                     "msisdn string, customer_key int, valid_from int, valid_to int")
+    tx = spark.createDataFrame([("before", "P", -1), ("start", "P", 0), ("last", "P", 9), ("change", "P", 10), ("shared", "Q", 5),
+                                ("nobody", None, 5), ("no time", "P", None)], "id string, sender string, at int")
+    got = lookups.point_in_time(tx, versions, "sender", "msisdn", "at", columns=["customer_key"]).collect()
+    assert sorted(((r["id"], r["customer_key"]) for r in got), key=str) == sorted(
+        [("before", None), ("start", 1), ("last", 1), ("change", 2), ("shared", 3), ("shared", 4), ("nobody", None),
+         ("no time", None)], key=str)

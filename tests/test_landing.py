@@ -110,3 +110,35 @@ def test_unknown_datasets_and_extra_columns_are_landed(spark):
     fees = spark.read.parquet(f"{work}/bronze/fees").first()
     assert (fees["Code"], fees["Rate"]) == ("X", "1")
     assert spark.read.parquet(f"{work}/bronze/operators").first()["note"] == "hello"
+
+
+def deliver(spark, payloads):
+    rows = [(i, f"{name}_{i}.csv", name, T0, body) for i, (name, body) in enumerate(payloads)]
+    return Delivery(spark, spark.createDataFrame(rows, SCHEMA), scratch_dir(spark, "test-columns"))
+
+
+def test_every_delivered_column_lands_whatever_its_name(spark):
+    # Invented CSV content for the test: repeated, empty, dotted and differently cased names.
+    d = deliver(spark, [("shops", b"id,a.b,id,,ID,pos\n1,2,3,4,5,6\n7,NA\n"), ("shops", b"a.b,id\nx,8\n"), ("shops", b"id\n1,2\n")])
+    root = scratch_dir(spark, "test-columns-bronze")
+    status = d.land(root, T0, "b1")
+    assert [r["status"] for r in status.orderBy("file_id").collect()] == ["SUCCESS", "SUCCESS", "FAILED"]
+    fill = {r["column_name"]: (r["files"], r["records"], r["filled_values"]) for r in landing.column_fill(d.records, status).collect()}
+    assert fill == {"id": (2, 3, 3), "a.b": (2, 3, 2), "id.1": (1, 2, 1), "Unnamed: 3": (1, 2, 1), "ID": (1, 2, 1), "pos": (1, 2, 1)}
+    landed = [r for r in map(tuple, spark.read.parquet(f"{root}/shops").collect()) if "6" in r]
+    assert len(landed) == 1 and {"1", "2", "3", "4", "5", "6"} <= set(landed[0])
+
+
+def test_dataset_that_cannot_be_written_fails_alone(spark, monkeypatch):
+    d = deliver(spark, [("shops", b"id\n1\n"), ("towns", b"id\n2\n3\n")])
+    write = bronze.write_landing
+
+    def refuse_shops(rows, root):
+        if root.endswith("shops"):
+            raise OSError("disk full")
+        write(rows, root)
+
+    monkeypatch.setattr(bronze, "write_landing", refuse_shops)
+    got = {r["dataset_name"]: (r["status"], r["reason"], r["rows_read"])
+           for r in d.land(scratch_dir(spark, "test-refused"), T0, "b1").collect()}
+    assert got == {"shops": ("FAILED", "write_error: OSError: disk full", 0), "towns": ("SUCCESS", None, 2)}

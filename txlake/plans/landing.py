@@ -42,14 +42,27 @@ class Delivery:
     def land(self, bronze_root: str, run_ts, batch_id) -> DataFrame:
         """Write every successful file's records under ``bronze_root/<dataset>``; return per-file statuses.
 
-        A failed file writes nothing and never stops the others.
+        A failed file writes nothing and never stops the others.  When a dataset
+        cannot be written, its files are reported as failed and the rest still land.
         """
         present = [r["dataset_name"] for r in
                    self.status.where(F.col("status") == "SUCCESS").select("dataset_name").distinct().collect()]
+        errors = []
         for dataset in present:
-            bronze.write_landing(self.bronze_rows(dataset, run_ts, batch_id), f"{bronze_root}/{dataset}")
-        return self.status.select("file_id", "dataset_name", "file_name", "status", "reason",
-                                  F.col("data_records").alias("rows_read"))
+            try:
+                bronze.write_landing(self.bronze_rows(dataset, run_ts, batch_id), f"{bronze_root}/{dataset}")
+            except Exception as exc:  # reported per file; the remaining datasets still land
+                errors.append((dataset, f"write_error: {type(exc).__name__}: {exc}"))
+        status = self.status
+        if errors:
+            failed = self.spark.createDataFrame(errors, "dataset_name string, _error string")
+            lost = F.col("_error").isNotNull() & (F.col("status") == "SUCCESS")
+            status = status.join(failed, "dataset_name", "left").withColumns({
+                "reason": F.when(lost, F.col("_error")).otherwise(F.col("reason")),
+                "data_records": F.when(lost, F.lit(0)).otherwise(F.col("data_records")).cast("bigint"),
+                "status": F.when(lost, F.lit("FAILED")).otherwise(F.col("status"))})
+        return status.select("file_id", "dataset_name", "file_name", "status", "reason",
+                             F.col("data_records").alias("rows_read"))
 
 
 def source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +137,13 @@ def bronze_ingest_batch(spark: SparkSession, tables_dir: str, run_ts: dt.datetim
     return Delivery(spark, deliveries(spark, tables_dir), work).land(f"{work}/bronze", run_ts, batch_id)
 
 
+def landed_columns(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS, batch_id: str = BATCH_ID) -> DataFrame:
+    """Land every loadable file with all its columns; list the columns that each dataset received and how full they are."""
+    work = scratch_dir(spark, "landed_columns")
+    delivery = Delivery(spark, deliveries(spark, tables_dir), work)
+    return landing.column_fill(delivery.records, delivery.land(f"{work}/bronze", run_ts, batch_id))
+
+
 def manifest(statuses: DataFrame) -> DataFrame:
     """Per dataset: files tried, files failed, rows landed, and whether all succeeded."""
     return statuses.groupBy("dataset_name").agg(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.casts import instant_text, instant_text_col
 from txlake.functions.text import na_to_null
-from txlake.model import NA_TOKENS, SOURCE_COLUMNS
+from txlake.model import LINEAGE_COLUMNS, NA_TOKENS, SOURCE_COLUMNS
 
 # A quote opens a quoted value only at the start of a field; doubled quotes and line breaks may stand inside.
 QUOTED = r'"(?:[^"]++|"")*+'
@@ -63,20 +63,28 @@ def _text(payload: Column) -> Column:
     return F.regexp_replace(payload.cast("string"), r"^\uFEFF", "")
 
 
+def column_names(header: Column) -> Column:
+    """A header's fields as distinct names: a repeated NAME becomes NAME.1, NAME.2, an empty one 'Unnamed: position'."""
+    def name(field: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(header, F.lit(1), i), lambda other: other == field))
+        return (F.when(field == "", F.concat(F.lit("Unnamed: "), i.cast("string")))
+                .when(earlier > 0, F.concat(field, F.lit("."), earlier.cast("string"))).otherwise(field))
+    return F.transform(header, name)
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """One row per CSV record of every readable file: ``pos`` 0 is the header.
 
     Blank lines and the final line break add no record.  Each row carries the
-    file's header so that later steps need no join.
+    file's column names so that later steps need no join.
     """
     readable = files.where(F.col("payload").isNotNull())
     recs = F.filter(F.regexp_extract_all(_text(F.col("payload")), F.lit(RECORD_RE), 1), lambda r: r != "")
     carried = [c for c in ("file_id", "file_name", "dataset_name", "delivered_at") if c in files.columns]
-    exploded = readable.select(*carried, F.posexplode(recs).alias("pos", "record"))
-    with_fields = exploded.withColumn("fields", split_fields(F.col("record")))
-    header = (with_fields.where(F.col("pos") == 0)
-              .select(F.col("file_id").alias("_txl_fid"), F.col("fields").alias("header")))
-    return with_fields.join(header, with_fields["file_id"] == header["_txl_fid"], "left").drop("_txl_fid")
+    named = readable.select(*carried, recs.alias("_txl_recs")).withColumn(
+        "header", column_names(split_fields(F.get(F.col("_txl_recs"), F.lit(0)))))
+    exploded = named.select(*carried, "header", F.posexplode("_txl_recs").alias("pos", "record"))
+    return exploded.withColumn("fields", split_fields(F.col("record")))
 
 
 def validate(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -118,11 +126,13 @@ def validate(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
 def records_as_columns(records: DataFrame, columns, tokens=NA_TOKENS) -> DataFrame:
     """Data records as text columns named by each file's header; NA tokens become NULL.
 
-    A column missing from a header, or a missing trailing field, is NULL.
+    ``columns`` lists header names, or maps output columns to them.  A column
+    missing from a header, or a missing trailing field, is NULL.
     """
     data = records.where(F.col("pos") > 0)
-    values = {c: na_to_null(F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(c)) - 1), tokens)
-              for c in columns}
+    names = columns if isinstance(columns, dict) else {c: c for c in columns}
+    values = {out: na_to_null(F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(name)) - 1), tokens)
+              for out, name in names.items()}
     carried = [c for c in ("file_id", "file_name", "dataset_name", "delivered_at", "pos") if c in records.columns]
     return data.select(*carried, *[v.cast("string").alias(c) for c, v in values.items()])
 
@@ -149,14 +159,24 @@ def stamp_lineage(rows: DataFrame, run_ts: dt.datetime | None, batch_id, file_co
     })
 
 
-def delivered_columns(records: DataFrame, dataset: str) -> list[str]:
-    """The dataset's known columns, then any others its files' headers bring, without regard to case."""
-    columns = {c.lower(): c for c in SOURCE_COLUMNS.get(dataset, ())}
+def delivered_columns(records: DataFrame, dataset: str) -> dict[str, str]:
+    """Bronze columns of a dataset with the header names they hold: the known ones, then all others delivered.
+
+    Tables compare column names without regard to case, so a name that differs
+    from an earlier or a lineage column only in case gets a trailing underscore.
+    """
+    columns = {c: c for c in SOURCE_COLUMNS.get(dataset, ())}
+    taken = {c.lower() for c in (*columns, *LINEAGE_COLUMNS, "file_id", "file_name", "dataset_name", "delivered_at", "pos")}
     names = records.where("pos = 0").select(F.explode("header").alias("name")).distinct().orderBy("name")
     for row in names.collect():
-        if row["name"]:
-            columns.setdefault(row["name"].lower(), row["name"])
-    return list(columns.values())
+        column = row["name"]
+        if column in columns:
+            continue
+        while column.lower() in taken:
+            column += "_"
+        taken.add(column.lower())
+        columns[column] = row["name"]
+    return columns
 
 
 def bronze_rows(records: DataFrame, status: DataFrame, dataset: str, run_ts, batch_id, ingested_col=None) -> DataFrame:
@@ -171,4 +191,18 @@ def bronze_rows(records: DataFrame, status: DataFrame, dataset: str, run_ts, bat
     recs = recs.join(ok, recs["file_id"] == ok["_txl_ok"], "left_semi")
     cols = delivered_columns(recs, dataset)
     rows = stamp_lineage(records_as_columns(recs, cols), run_ts, batch_id, ingested_col=ingested_col)
-    return rows.select(*cols, "_ingested_at", "_source_file", "_batch_id", "ingestion_date")
+    quoted = ["`" + c.replace("`", "``") + "`" for c in cols]
+    return rows.select(*quoted, "_ingested_at", "_source_file", "_batch_id", "ingestion_date")
+
+
+def column_fill(records: DataFrame, status: DataFrame, tokens=NA_TOKENS) -> DataFrame:
+    """Files, records and values that are not NULL per dataset and delivered column of the successful files."""
+    ok = status.where(F.col("status") == "SUCCESS").select("file_id")
+    value = na_to_null(F.get(F.col("fields"), F.col("i")), tokens)
+    cells = (records.where("pos > 0").join(ok, "file_id", "left_semi")
+             .select("file_id", "dataset_name", "fields", F.posexplode("header").alias("i", "column_name")))
+    per_file = cells.groupBy("file_id", "dataset_name", "column_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count(value).alias("filled_values"))
+    return per_file.groupBy("dataset_name", "column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"), F.sum("records").cast("bigint").alias("records"),
+        F.sum("filled_values").cast("bigint").alias("filled_values"))
