@@ -108,6 +108,25 @@ def test_pasted_passages_are_found_and_other_text_is_left_alone(spark):
     assert len(left[5]) < len(texts[5]) - len(passage) * 0.7 and texts[5][:200] == left[5][:200]
 
 
+def test_passages_are_found_in_any_layout_and_up_to_their_edges(spark):
+    rng = random.Random(8)
+    plain = lambda n: sentences(rng, n).replace(".", "").split()
+    lines = lambda words: "\n".join(" ".join(words[n:n + 4]) for n in range(0, len(words), 4))
+    verse, long_line, middle = plain(12)[:60], plain(12)[:60], f"{' '.join(plain(4)[:14])}. {' '.join(plain(4)[:23])}. {' '.join(plain(4)[:14])}"
+    texts = {}
+    for n in (0, 10):
+        texts[n] = f"{lines(plain(3)[:17 + n // 10])}\n{lines(verse)}\n{lines(plain(3)[:18])}"
+        texts[n + 1] = " ".join([*plain(9)[:50 + n], *long_line, *plain(9)[:40]])
+        texts[n + 2] = f"{sentences(rng, 5)} {' '.join(plain(2)[:6])} {middle} {' '.join(plain(2)[:6])}. {sentences(rng, 5)}"
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = passages.repeated_passages(table, scratch_dir(spark, "layouts"))
+    assert {r["doc_id"] for r in found.collect()} == set(texts)
+    left = {r["doc_id"]: r["text"].split() for r in passages.remove_passages(table, found).collect()}
+    for n, passage in enumerate((verse, long_line, middle.split())):
+        assert left[n] == texts[n].split()
+        assert len(left[n + 10]) == len(texts[n + 10].split()) - len(passage)
+
+
 def test_large_bands_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(passages, "PART_ROWS", 3)
     sets = {n: list(range(n, n + 30)) for n in range(0, 12)} | {50: list(range(500, 530))}

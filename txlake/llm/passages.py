@@ -1,12 +1,14 @@
 """Substring deduplication: passages that repeat, exactly or nearly, across documents.
 
-A paragraph is a few whole sentences: it ends with its line or with its first
-long sentence.  As only the text itself decides where it ends, a passage falls
-into the same paragraphs wherever it is pasted.  Paragraphs with a common
-MinHash band are compared by the exact Jaccard similarity of their word
-shingles, similar ones are joined into components, and each component keeps its
-first paragraph.  Only runs of repeated paragraphs with enough words count, so
-stock sentences stay.
+A paragraph ends with a long sentence or line; short ones are joined to what
+follows, and longer stretches also end at places chosen by their words.  Only the
+words nearby decide where it ends, so a passage falls into the same paragraphs
+wherever it is pasted, apart from its edges.  Paragraphs with a common MinHash
+band are compared by the exact Jaccard similarity of their word shingles, similar
+ones are joined into components, and each component keeps its first paragraph.
+A run of repeated paragraphs is extended over the words on both sides that the
+first document has as well.  Only runs with enough words count, so stock
+sentences stay.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from txlake.session import materialize, read_table, scratch_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-LONG_SENTENCE = 8  # words from which a sentence ends its paragraph; shorter paragraphs are never compared
-PASSAGE_WORDS = 25  # words a run of repeated paragraphs must have
+LONG_SENTENCE = 8  # words from which a sentence or line ends its paragraph
+PASSAGE_WORDS = 25  # words a run of repeated paragraphs must have, with the equal words around it
+BESIDE = 2  # paragraphs on each side of a run that are searched for equal words
 BAND_ROWS = 2
 RECALL = 0.99  # share of pairs at the similarity limit that must meet in a band
 BANDS = ceil(log(1 - RECALL) / log(1 - SIMILARITY ** BAND_ROWS))
@@ -50,34 +53,69 @@ class Paragraphs(NamedTuple):
     content: np.ndarray
 
 
-def paragraphs(text: bytes) -> Paragraphs:
-    """Paragraphs of at least ``LONG_SENTENCE`` words in a lower-cased UTF-8 text."""
+class Words(NamedTuple):
+    """Words of one text: byte offsets and hashes."""
+
+    start: np.ndarray
+    end: np.ndarray
+    hashed: np.ndarray
+
+
+def chosen_ends(hashed: np.ndarray, natural: np.ndarray) -> np.ndarray:
+    """Words that end a paragraph by their own hash, away from the ``natural`` ends.
+
+    The hash of such a word and the next is the smallest among its neighbours, so
+    two of them are at least ``SHINGLE_WORDS`` apart.
+    """
+    pair = hashed[:-1] * PRIME + hashed[1:]
+    pair ^= pair >> np.uint64(29)
+    least = np.ones(len(pair), bool)
+    for n in range(1, SHINGLE_WORDS):
+        smaller = pair[:-n] < pair[n:]
+        least[:-n] &= smaller
+        least[n:] &= pair[n:] < pair[:-n]
+    found = np.flatnonzero(least)
+    edges = np.concatenate([[-1], natural, [len(hashed) - 1]])
+    after = np.searchsorted(edges, found)
+    return found[(edges[after] - found >= LONG_SENTENCE) & (found - edges[after - 1] >= LONG_SENTENCE)]
+
+
+def paragraphs(text: bytes) -> tuple[Paragraphs, Words]:
+    """Paragraphs and words of a lower-cased UTF-8 text; every word is in a paragraph.
+
+    Only the last paragraph can have fewer than ``SHINGLE_WORDS`` words.
+    """
     codes = np.frombuffer(text, np.uint8)
     edges = np.flatnonzero(np.diff(SPACE[codes], prepend=1, append=1))
     starts, ends = edges[0::2], edges[1::2]
+    words = Words(starts, ends, np.fromiter(map(xxhash.xxh64_intdigest, text.split()), np.uint64, len(starts)))
     if len(starts) < LONG_SENTENCE:
-        return Paragraphs(*(np.zeros(0, np.int64) for _ in range(4)), np.zeros(0, np.uint64))
+        return Paragraphs(*(np.zeros(0, np.int64) for _ in range(4)), np.zeros(0, np.uint64)), words
     line = np.zeros(len(starts) + 1, bool)
     line[np.searchsorted(starts, np.flatnonzero(codes == 10))] = True  # a line begins at this word
     line = line[1:]
     line[-1] = True
     sentence = np.flatnonzero(STOP[codes[ends - 1]] | line)
-    last = sentence[(np.diff(sentence, prepend=-1) >= LONG_SENTENCE) | line[sentence]]
+    ending = line[sentence] | (np.diff(sentence, prepend=-1) >= LONG_SENTENCE)
+    natural = sentence[ending]
+    natural = natural[np.diff(natural, prepend=-1) >= LONG_SENTENCE]
+    last = np.union1d(np.append(natural, len(starts) - 1), chosen_ends(words.hashed, natural))
     first = np.concatenate([[0], last[:-1] + 1])
-    kept = last - first + 1 >= LONG_SENTENCE
-    first, last = first[kept], last[kept]
     start, end = starts[first], ends[last]
     content = np.array([xxhash.xxh64_intdigest(text[s:e]) for s, e in zip(start.tolist(), end.tolist())], np.uint64)
-    return Paragraphs(start, end, first, last - first + 1, content)
+    return Paragraphs(start, end, first, last - first + 1, content), words
+
 
+def compared(found: Paragraphs) -> Paragraphs:
+    """``found`` without a last paragraph that is too short for a shingle."""
+    return Paragraphs(*(c[found.words >= SHINGLE_WORDS] for c in found))
 
-def shingles(text: bytes, found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
+
+def shingles(hashed: np.ndarray, found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
     """Hashed word shingles of all paragraphs, end to end, and where each paragraph's begin."""
-    words = text.split()
-    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    rolled = hashed[:len(words) - SHINGLE_WORDS + 1]
+    rolled = hashed[:len(hashed) - SHINGLE_WORDS + 1]
     for n in range(1, SHINGLE_WORDS):
-        rolled = rolled * PRIME + hashed[n:len(words) - SHINGLE_WORDS + 1 + n]
+        rolled = rolled * PRIME + hashed[n:len(hashed) - SHINGLE_WORDS + 1 + n]
     counts = found.words - SHINGLE_WORDS + 1
     begin = np.cumsum(counts) - counts
     mixed = rolled[np.arange(counts.sum()) + np.repeat(found.first - begin, counts)]
@@ -103,11 +141,11 @@ def bands(docs: DataFrame) -> DataFrame:
         for batch in batches:
             contents, keys = [np.zeros(0, np.uint64)], [np.zeros((0, BANDS), np.uint64)]
             for value in batch.column("text"):
-                text = (value.as_py() or b"").lower()
-                found = paragraphs(text)
+                found, words = paragraphs((value.as_py() or b"").lower())
+                found = compared(found)
                 if len(found.start):
                     contents.append(found.content)
-                    keys.append(band_keys(*shingles(text, found)))
+                    keys.append(band_keys(*shingles(words.hashed, found)))
             content, at, n = np.unique(np.concatenate(contents), return_index=True, return_counts=True)
             columns = np.concatenate(keys)[at].ravel(), np.repeat(content, BANDS), np.repeat(n, BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["band", "content", "n"])
@@ -131,9 +169,14 @@ def passes(bitmap: np.ndarray, content: np.ndarray) -> np.ndarray:
 
 
 def repeated(docs: DataFrame, any_repeat: Callable[[], np.ndarray], near: Callable[[], np.ndarray]) -> DataFrame:
-    """Paragraphs that may repeat, with their place in the document; ``hashes`` are their shingles where near ones may exist."""
+    """Paragraphs that may repeat, and those beside them, with their place in the document.
+
+    ``content`` is NULL for paragraphs that do not repeat, ``hashes`` are the
+    shingles where near ones may exist, and ``piece`` is the lower-cased text up to
+    the next paragraph.
+    """
     kinds = [("doc_id", pa.int64()), ("at", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("words", pa.int32()),
-             ("content", pa.int64()), ("hashes", pa.list_(pa.int64()))]
+             ("content", pa.int64()), ("hashes", pa.list_(pa.int64())), ("piece", pa.binary())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, close = any_repeat(), near()
@@ -141,24 +184,27 @@ def repeated(docs: DataFrame, any_repeat: Callable[[], np.ndarray], near: Callab
             rows, told = [], set()
             for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = (value.as_py() or b"").lower()
-                found = paragraphs(text)
-                hit = np.flatnonzero(passes(every, found.content)) if len(found.start) else []
-                if not len(hit):
+                found, words = paragraphs(text)
+                hit = passes(every, found.content) & (found.words >= SHINGLE_WORDS)
+                if not hit.any():
                     continue
-                wanted = [int(c) for c in found.content[hit][passes(close, found.content[hit])] if int(c) not in told]
-                hashes, begin = shingles(text, found) if wanted else (None, None)
+                wanted = {int(c) for c in found.content[hit][passes(close, found.content[hit])]} - told
+                hashes, begin = shingles(words.hashed, compared(found)) if wanted else (None, None)
                 before = np.cumsum(np.concatenate([[0], np.frombuffer(text, np.int8) >= -64]))  # characters before a byte
-                for n in hit.tolist():
+                stop = np.append(found.start[1:], len(text))
+                near_hit = np.convolve(hit, np.ones(2 * BESIDE + 1, int))[BESIDE:BESIDE + len(hit)] > 0
+                for n in np.flatnonzero(near_hit).tolist():
                     content = int(found.content[n])
                     own = None
-                    if content in wanted and content not in told:
+                    if hit[n] and content in wanted and content not in told:
                         told.add(content)
                         own = np.unique(hashes[begin[n]:begin[n] + found.words[n] - SHINGLE_WORDS + 1]).view(np.int64)
-                    rows.append((doc_id, n, before[found.start[n]], before[found.end[n]], found.words[n], content - (content >> 63 << 64), own))
+                    rows.append((doc_id, n, before[found.start[n]], before[found.end[n]], found.words[n],
+                                 content - (content >> 63 << 64) if hit[n] else None, own, text[found.start[n]:stop[n]]))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)], names=[n for n, _ in kinds])
 
-    schema = "doc_id long, at int, start long, end long, words int, content long, hashes array<long>"
+    schema = "doc_id long, at int, start long, end long, words int, content long, hashes array<long>, piece binary"
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
@@ -212,6 +258,61 @@ def verified_links(meeting: DataFrame, hashes: DataFrame) -> DataFrame:
     return told.groupBy("task").applyInArrow(run, "a long, b long")
 
 
+def equal_words(one: bytes, other: bytes, side: int) -> tuple[int, list[int]]:
+    """Number of equal words at the start (``side`` 1) or the end (-1) of two texts, and the character of each up to which they go."""
+    count = 0
+    for a, b in zip(one.split()[::side], other.split()[::side]):
+        if a != b:
+            break
+        count += 1
+    reach = []
+    for text in (one, other) if count else ():
+        if side > 0:
+            rest = text.split(None, count)[count:]
+            part = text[:len(text) - len(rest[0])] if rest else text
+            part = part.rstrip()
+        else:
+            kept = text.rstrip().rsplit(None, count)
+            part = text[:text.index(kept[1], len(kept[0]))] if len(kept) > count else b""
+        reach.append(len(part.decode("utf-8", "replace")))
+    return count, reach
+
+
+def equal_words_beside(ends: DataFrame, found: DataFrame) -> DataFrame:
+    """How far the words beside a run equal those beside the first place of its outermost paragraph.
+
+    ``ends`` holds ``doc_id``, ``at``, ``side`` (-1 before, 1 after) and ``first``.
+    The result has ``doc_id``, ``at``, ``side``, ``more`` (words) and ``reach``, the
+    character up to which they go, for both documents.
+    """
+    key = ["doc_id", "at", "side"]
+    pairs = ends.where(F.struct("doc_id", "at") != F.col("first"))
+    places = pairs.select(*key).union(pairs.select("first.doc_id", "first.at", "side")).distinct()
+    steps = places.withColumn("next", F.explode(F.transform(F.sequence(F.lit(1), F.lit(BESIDE)), lambda n: (F.col("at") + F.col("side") * n).cast("int"))))
+    around = found.select("doc_id", F.col("at").alias("next"), "start", "piece")
+    texts = (steps.join(around, ["doc_id", "next"]).groupBy(*key)
+             .agg(F.sort_array(F.collect_set(F.struct("next", "start", "piece"))).alias("parts"))
+             .select(*key, F.col("parts")[0]["start"].alias("start"), F.col("parts.piece").alias("pieces")))
+    other = texts.select(F.struct("doc_id", "at").alias("first"), "side", F.col("start").alias("first_start"), F.col("pieces").alias("first_pieces"))
+    both = pairs.join(texts, key).join(other, ["first", "side"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, at, first_id, first_at, side, start, first_start, pieces, first_pieces in zip(*(c.to_pylist() for c in batch.columns)):
+                more, reach = equal_words(b"".join(pieces), b"".join(first_pieces), side)
+                if more:
+                    rows.append((doc_id, at, side, more, start + reach[0]))
+                    rows.append((first_id, first_at, side, more, first_start + reach[1]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[*key, "more", "reach"])
+
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+    columns = ["doc_id", "at", "first.doc_id", "first.at", "side", "start", "first_start", "pieces", "first_pieces"]
+    sides = both.select(*(F.col(c).alias(f"c{n}") for n, c in enumerate(columns))).mapInArrow(run, "doc_id long, at int, side int, more int, reach long")
+    return sides.groupBy(*key).agg(F.max(F.struct("more", "reach")).alias("most")).select(*key, "most.more", "most.reach")
+
+
 def repeated_passages(docs: DataFrame, folder: str, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Paragraphs of ``docs`` in passages that other documents have as well.
 
@@ -235,15 +336,25 @@ def repeated_passages(docs: DataFrame, folder: str, passage_words: int = PASSAGE
     meeting = materialize(close.withColumn("size", F.count("*").over(together)), f"{folder}/meeting")
     component = connected_components(verified_links(meeting, hashes), f"{folder}/components")
 
-    named = (found.drop("hashes").join(component.withColumnRenamed("vertex", "content"), "content", "left")
+    hits = found.where("content is not null").select("doc_id", "at", "start", "end", "words", "content")
+    named = (hits.join(component.withColumnRenamed("vertex", "content"), "content", "left")
              .withColumn("passage_id", F.coalesce("component", "content")).drop("component", "content"))
     place = F.struct("doc_id", "at")
     shared = (named.groupBy("passage_id").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_doc_id"))
               .where("first.doc_id != last_doc_id").drop("last_doc_id"))
     order = Window.partitionBy("doc_id").orderBy("at")
-    runs = named.join(shared, "passage_id").withColumn("run", F.col("at") - F.dense_rank().over(order))
-    lengths = F.sum("words").over(Window.partitionBy("doc_id", "run"))
-    return (runs.withColumn("run_words", lengths).where(F.col("run_words") >= passage_words)
+    run = Window.partitionBy("doc_id", "run")
+    runs = (named.join(shared, "passage_id").withColumn("run", F.col("at") - F.dense_rank().over(order))
+            .withColumn("opens", F.col("at") == F.min("at").over(run)).withColumn("closes", F.col("at") == F.max("at").over(run)))
+    runs = materialize(runs, f"{folder}/runs")
+    sides = F.array_compact(F.array(F.when(F.col("opens"), -1), F.when(F.col("closes"), 1)))
+    beside = materialize(equal_words_beside(runs.select("doc_id", "at", "first", F.explode(sides).alias("side")), found), f"{folder}/beside")
+    for side, edge, bound in ((-1, "opens", "start"), (1, "closes", "end")):
+        more = beside.where(F.col("side") == side).select("doc_id", "at", "more", "reach")
+        runs = (runs.join(more, ["doc_id", "at"], "left")
+                .withColumn(bound, F.when(F.col(edge), F.coalesce("reach", bound)).otherwise(F.col(bound)).cast("long"))
+                .withColumn("words", F.col("words") + F.when(F.col(edge), F.coalesce("more", F.lit(0))).otherwise(0)).drop("more", "reach"))
+    return (runs.withColumn("run_words", F.sum("words").over(run)).where(F.col("run_words") >= passage_words)
             .select("doc_id", "start", "end", "words", "passage_id", F.col("first.doc_id").alias("first_doc_id"), (place == F.col("first")).alias("kept")))
 
 
@@ -253,7 +364,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     White space around a cut stays.  Documents of which nothing is left are
     dropped; all others remain, unchanged ones as they were.
     """
-    cuts = passages.where("not kept").groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    cut = passages.where("not kept").withColumn("done", F.coalesce(F.max("end").over(earlier), F.lit(0)))  # cuts may overlap
+    cut = cut.select("doc_id", F.greatest("start", "done").alias("start"), F.greatest("end", "done").alias("end"))
+    cuts = cut.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     ends = F.concat(F.transform("_cuts", lambda c: c["start"]), F.array(F.length("text").cast("long")))
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("_cuts", lambda c: c["end"]))
     pieces = F.zip_with(starts, ends, lambda s, e: F.substring(F.col("text"), (s + 1).cast("int"), (e - s).cast("int")))
