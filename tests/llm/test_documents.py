@@ -222,6 +222,16 @@ def test_classifiers_tell_marked_texts_apart():
     assert [quality.probability(t.encode(), model) >= 0.5 for t in junk[120:]] == [n % 4 != 0 for n in range(120, 160)]
 
 
+def test_few_toxic_texts_are_enough_and_stay_in_the_sample(spark):
+    rng = random.Random(12)
+    # Invented texts: every hundredth holds a made-up insult.
+    texts = [sentences(rng, 4) + (" you utter grobblewock" if n % 100 == 0 else "") for n in range(1000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 100 == 0)) for n in range(800)], "doc_id long, toxic int")
+    model = toxicity.load(toxicity.train(table, labels, rows=200))
+    assert [n for n in range(800, 1000) if toxicity.probability(texts[n], model) >= toxicity.THRESHOLD] == [800, 900]
+
+
 def test_factorisation_machine_sums_all_pairs():
     import numpy as np
     rng = np.random.default_rng(0)

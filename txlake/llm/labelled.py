@@ -14,15 +14,22 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, rare: int = 0) -> DataFrame:
     """Columns ``text`` and ``label`` of at most ``rows`` labelled ids, the first in hash order.
 
+    Up to ``rare`` ids with label 1 are taken before all others, so that a rare
+    label is not lost in the sample.
     Ids are chosen from the labels alone, so the side that is broadcast never
     exceeds ``rows`` rows and the texts of all other documents stay where they are.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy(F.col("doc_id").alias("_id")).agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("_id"), "_id").limit(rows))
+    known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy(F.col("doc_id").alias("_id")).agg(F.max(label).cast("int").alias("label")))
+    order = F.xxhash64("_id"), F.col("_id")
+    chosen = known.orderBy(*order).limit(rows)
+    if rare:
+        first = known.where("label = 1").orderBy(*order).limit(min(rare, rows)).withColumn("turn", F.lit(0))
+        both = first.union(chosen.withColumn("turn", F.lit(1))).groupBy("_id", "label").agg(F.min("turn").alias("turn"))
+        chosen = both.orderBy("turn", *order).limit(rows).drop("turn")
     return (docs.select(F.col("doc_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "_id").select("_id", "text", "label"))
 

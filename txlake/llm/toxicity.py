@@ -23,7 +23,9 @@ ORDERS = (5, 8)
 BITS = 22
 CHUNK = 1 << 20
 TRAINING_ROWS = 8000
-MIN_TEXTS = 10  # training texts that must hold an n-gram before it counts
+RARE_ROWS = 2000  # toxic training texts that are taken before all others
+MIN_TEXTS = 10  # training texts that must hold an n-gram before it counts, if there are many toxic ones
+MIN_TOXIC = 3  # toxic ones among them, or 2 if there are no more
 MIN_RATIO = 1.5  # log-count ratio from which an n-gram speaks for toxicity
 THRESHOLD = 0.3
 
@@ -57,7 +59,9 @@ def fit(texts: list[str], labels: list[int]) -> bytes:
     for text, label in zip(texts, labels):
         held[label, ngrams(text, every)] += 1
     toxic, other = (held[1] + 1) / (y.sum() + 2), (held[0] + 1) / (len(y) - y.sum() + 2)
-    ratio = np.where(held.sum(axis=0) >= MIN_TEXTS, np.log(toxic / other), 0.0)
+    least = np.clip(y.sum() // 20, MIN_TOXIC, MIN_TEXTS)  # few toxic texts share few n-grams
+    telling = (held.sum(axis=0) >= least) & (held[1] >= np.clip(y.sum(), 2, MIN_TOXIC))
+    ratio = np.where(telling, np.log(toxic / other), 0.0)
     ratio[ratio < MIN_RATIO] = 0
     rows = [ngrams(text, ratio) for text in texts]
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
@@ -92,7 +96,7 @@ def probability(text: str, weights: np.ndarray) -> float:
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> bytes | None:
     """Fit on at most ``rows`` labelled documents; ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1)."""
-    return fit_in_one_task(labelled_sample(docs, labels, "toxic", rows), fit)
+    return fit_in_one_task(labelled_sample(docs, labels, "toxic", rows, RARE_ROWS), fit)
 
 
 def score(docs: DataFrame, model: bytes | None) -> DataFrame:
