@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from txlake.session import read_table
 
@@ -34,6 +36,8 @@ PIECE = "doc_id: long, start: long, length: long, ids_crc32: long, doc_tokens: l
 SEQUENCES = f"sequence_id long, pieces array<struct<{PIECE}>>, tokens array<int>"
 # How byte-level vocabularies split text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The look-ahead in that pattern runs out of stack on a very long run of white space.
+LONG_BLANK = re.compile(r"\s{10000}")
 
 
 def printable_bytes() -> dict[str, int]:
@@ -56,9 +60,20 @@ def encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(text: str, definition: str) -> bytes:
-    """Ids of a whole text as little-endian 32-bit integers."""
-    return encoding(definition).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+@lru_cache(maxsize=2)
+def unhurried_encoding(definition: str, special: bool) -> Tokenizer:
+    """The same vocabulary in a slower library, which takes runs of white space of any length."""
+    made = Tokenizer.from_str(definition)
+    made.encode_special_tokens = not special
+    return made
+
+
+def encode(text: str, definition: str, special: bool = True) -> np.ndarray:
+    """Ids of a whole text as little-endian 32-bit integers; ``special`` strings in it get their own ids or are plain text."""
+    if LONG_BLANK.search(text):
+        return np.array(unhurried_encoding(definition, special).encode(text, add_special_tokens=False).ids, "<u4")
+    allowed = "all" if special else set()
+    return encoding(definition).encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u4")
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -153,7 +168,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY
         next_id, full = TaskContext.get().partitionId() << 40, []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                full += packer.add(doc_id, encode(text.as_py() or "", definition) + end)
+                full += packer.add(doc_id, encode(text.as_py() or "", definition).tobytes() + end)
                 if len(full) >= 256:
                     yield sequence_batch(next_id, full, with_tokens)
                     next_id, full = next_id + len(full), []
