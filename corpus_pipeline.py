@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.llm import decontamination, packing, passages, simhash, toxicity
+from txlake.llm.labelled import unused_name
 from txlake.session import materialize, read_table, scratch_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold by a classifier fitted on the labelled ones."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    column = unused_name(docs, "toxicity")
+    return toxicity.score(docs, model, column).where(F.col(column) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

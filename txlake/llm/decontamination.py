@@ -74,7 +74,7 @@ def contained_items(docs: DataFrame, items: DataFrame, folder: str, containment:
     exploded = texts.select("doc_id", F.size("held").alias("size"), F.explode("held").alias("hash"))
     large_enough = F.col("size") >= containment * F.col("n")
     candidates = exploded.join(wanted, "hash").where(large_enough).groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
-    found = docs.join(materialize(candidates, f"{folder}/candidates"), "doc_id")
+    found = docs.select("doc_id", "text").join(materialize(candidates, f"{folder}/candidates"), "doc_id")
     checked = found.select("doc_id", shingles(F.col("text")).alias("held"), F.explode("items").alias("item_id")).join(known, "item_id")
     share = F.size(F.array_intersect("hashes", "held")) / F.col("n")
     return (checked.select("doc_id", "item_id", share.alias("containment")).where(F.col("containment") >= containment)

@@ -14,6 +14,14 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called so."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, rare: int = 0) -> DataFrame:
     """Columns ``text`` and ``label`` of at most ``rows`` labelled ids, the first in hash order.
 

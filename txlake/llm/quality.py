@@ -115,13 +115,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> byte
     return fit_in_one_task(labelled_sample(docs, labels, "quality", rows), fit)
 
 
-def score(docs: DataFrame, model: bytes | None) -> DataFrame:
-    """``docs`` with its columns and ``quality_score``, a double between 0 and 1, from whole texts.
+def score(docs: DataFrame, model: bytes | None, column: str = "quality_score") -> DataFrame:
+    """``docs`` with its columns and ``column``, a double between 0 and 1, from whole texts; it replaces a column of that name.
 
     NULL counts as an empty text, which has structure features only.  Without
     any training text every score is 0.5.
     """
-    carried = [c for c in docs.columns if c != "quality_score"]
+    carried = [c for c in docs.columns if c != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load(model)
@@ -129,9 +129,9 @@ def score(docs: DataFrame, model: bytes | None) -> DataFrame:
             texts = batch.column("text").cast(pa.binary())
             scores = [probability(t.as_py() or b"", loaded) for t in texts]
             columns = [*(batch.column(c) for c in carried), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*carried, "quality_score"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*carried, column])
 
-    schema = docs.select(carried).withColumn("quality_score", F.lit(0.0)).schema
+    schema = docs.select(carried).withColumn(column, F.lit(0.0)).schema
     return docs.select(carried).mapInArrow(run, schema)
 
 

@@ -99,22 +99,22 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> byte
     return fit_in_one_task(labelled_sample(docs, labels, "toxic", rows, RARE_ROWS), fit)
 
 
-def score(docs: DataFrame, model: bytes | None) -> DataFrame:
-    """``docs`` with its columns and ``toxicity``, a double between 0 and 1.
+def score(docs: DataFrame, model: bytes | None, column: str = "toxicity") -> DataFrame:
+    """``docs`` with its columns and ``column``, a double between 0 and 1 that replaces a column of that name.
 
     Whole texts are scored; NULL counts as empty.  An empty text gets the
     intercept's score, and without any training text every score is 0.5.
     """
-    carried = [c for c in docs.columns if c != "toxicity"]
+    carried = [c for c in docs.columns if c != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = load(model)
         for batch in batches:
             scores = [probability(t or "", weights) for t in batch.column("text").to_pylist()]
             columns = [*(batch.column(c) for c in carried), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*carried, "toxicity"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*carried, column])
 
-    schema = docs.select(carried).withColumn("toxicity", F.lit(0.0)).schema
+    schema = docs.select(carried).withColumn(column, F.lit(0.0)).schema
     return docs.select(carried).mapInArrow(run, schema)
 
 
