@@ -21,6 +21,12 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         raise
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows under ``path``; none if no batch has written there yet."""
+    found = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
     q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txlake.plans.landing import Delivery
 from txlake.sources import bronze
-from txlake.streaming.common import read_if_exists, run_available, write_epoch
+from txlake.streaming.common import read_if_exists, read_written, run_available, write_epoch
 
 STATUS_SCHEMA = "file_id bigint, dataset_name string, file_name string, status string, reason string, rows_read bigint, epoch bigint"
 
@@ -49,7 +49,7 @@ def land_continuously(spark: SparkSession, deliveries: DataFrame, bronze_root: s
 
 def landed_status(spark: SparkSession, status_root: str) -> DataFrame:
     """One row per landed file: the status of its first landing."""
-    s = spark.read.schema(STATUS_SCHEMA).parquet(status_root)
+    s = read_written(spark, status_root, STATUS_SCHEMA)
     first = s.groupBy("file_id").agg(F.min("epoch").alias("_first"))
     return (s.join(first, (s["file_id"] == first["file_id"]) & (s["epoch"] == first["_first"]), "left_semi")
             .select("file_id", "dataset_name", "file_name", "status", "reason", "rows_read"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txlake.operators import fraud
 from txlake.plans.fraud import MIRROR_TOLERANCE_S, raw_transfers
-from txlake.streaming.common import read_if_exists, run_available, write_epoch
+from txlake.streaming.common import read_if_exists, read_written, run_available, write_epoch
 
 DAY_US = 86_400 * fraud.MICROS
 STORE_SCHEMA = "id string, snd string, rcv string, amt double, us bigint, bucket bigint, day bigint, epoch bigint"
@@ -50,4 +50,4 @@ def alert_continuously(spark: SparkSession, transactions: DataFrame, store_root:
 def current_pairs(spark: SparkSession, alerts_root: str) -> DataFrame:
     schema = ("transaction_id_a string, transaction_id_b string, sender_msisdn_a string, receiver_msisdn_a string, "
               "amount double, delta_seconds double, epoch bigint")
-    return spark.read.schema(schema).parquet(alerts_root).drop("epoch")
+    return read_written(spark, alerts_root, schema).drop("epoch")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txlake.operators import fraud
 from txlake.plans.fraud import VELOCITY_THRESHOLD, VELOCITY_WINDOW_S, timed_senders
-from txlake.streaming.common import run_available, write_epoch
+from txlake.streaming.common import read_written, run_available, write_epoch
 
 BUCKET_S = 21_600
 DAY_US = 86_400 * fraud.MICROS
@@ -59,5 +59,5 @@ def alert_continuously(spark: SparkSession, transactions: DataFrame, store_root:
 
 def current_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
     """Per alerted sender: the peak window count and the first time it reached the threshold."""
-    a = spark.read.schema("sender_msisdn string, peak bigint, first_alert_at timestamp, epoch bigint").parquet(alerts_root)
+    a = read_written(spark, alerts_root, "sender_msisdn string, peak bigint, first_alert_at timestamp, epoch bigint")
     return a.groupBy("sender_msisdn").agg(F.max("peak").alias("peak"), F.min("first_alert_at").alias("first_alert_at"))
