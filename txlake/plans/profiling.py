@@ -7,8 +7,9 @@ deduplication; repeated rows count every time.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake import model
@@ -18,7 +19,7 @@ from txlake.functions.text import pct
 from txlake.operators import lookups, profile
 from txlake.plans import fraud, sql_text
 from txlake.plans.silver import AS_OF, build_silver_operators
-from txlake.session import ensure_utc
+from txlake.session import ensure_utc, materialize, scratch_dir
 from txlake.sources.bronze import read_bronze
 
 
@@ -122,28 +123,35 @@ def ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select(F.row_number().over(w).cast("int").alias("position"), "source_column", "msisdn_class", "n")
 
 
-def malformed_phone_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = phone_classify(spark, tables_dir)
-    return c.agg(pct(F.count_if(~F.col("msisdn_class").isin("NULL", "E164_VALID")),
-                     F.count_if(F.col("msisdn_class") != "NULL")).alias("observed"))
+# ---------------------------------------------------------------- amounts, agents, customers
 
+def _malformed(*columns: str) -> tuple[Column, Column]:
+    """Values of the phone columns that are neither NULL nor valid, and all that are not NULL."""
+    classes = [classify_msisdn(c) for c in columns]
+    return (reduce(Column.__add__, [F.count_if(~c.isin("NULL", "E164_VALID")) for c in classes]),
+            reduce(Column.__add__, [F.count_if(c != "NULL") for c in classes]))
+
+
+def transaction_figures(raw: RawData) -> DataFrame:
+    """One row with all plain counts over raw transactions, from one scan."""
+    t = lookups.attach(raw("transactions"), build_silver_operators(raw("operators")), "operator_code", ["transaction_limit_daily"])
+    t = lookups.existence_flag(t, raw("agents"), "agent_id", "_exists")
+    amount, malformed = to_double("amount"), _malformed("sender_msisdn", "receiver_msisdn")
+    counts = {"row_count": F.count(F.lit(1)), "negative": F.count_if(amount < 0), "over_limit": F.count_if(amount > F.col("transaction_limit_daily")),
+              "with_agent": F.count("agent_id"), "orphans": F.count_if(F.col("agent_id").isNotNull() & F.col("_exists").isNull()),
+              "malformed_phones": malformed[0], "phones": malformed[1]}
+    return t.agg(*(count.cast("bigint").alias(name) for name, count in counts.items())).withColumn("total", F.col("negative") + F.col("over_limit"))
 
-# ---------------------------------------------------------------- amounts, agents, customers
 
 def amount_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows with a negative amount or above the operator's daily limit."""
-    raw = RawData(spark, tables_dir)
-    t = lookups.attach(raw("transactions"), build_silver_operators(raw("operators")), "operator_code",
-                       ["transaction_limit_daily"])
-    amount = to_double("amount")
-    r = t.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
-              F.count_if(amount < 0).cast("bigint").alias("negative"),
-              F.count_if(amount > F.col("transaction_limit_daily")).cast("bigint").alias("over_limit"))
-    r = r.withColumn("total", F.col("negative") + F.col("over_limit"))
-    return r.select("row_count", "negative", "over_limit", "total",
-                    pct("negative", "row_count").alias("negative_pct"),
-                    pct("over_limit", "row_count").alias("over_limit_pct"),
-                    pct("total", "row_count").alias("total_pct"))
+    return amount_shares(transaction_figures(RawData(spark, tables_dir)))
+
+
+def amount_shares(figures: DataFrame) -> DataFrame:
+    return figures.select(
+        "row_count", "negative", "over_limit", "total", pct("negative", "row_count").alias("negative_pct"),
+        pct("over_limit", "row_count").alias("over_limit_pct"), pct("total", "row_count").alias("total_pct"))
 
 
 def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,11 +162,12 @@ def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = RawData(spark, tables_dir)
-    flagged = lookups.existence_flag(raw("transactions"), raw("agents"), "agent_id", "_exists")
-    r = flagged.agg(F.count_if(F.col("agent_id").isNotNull()).cast("bigint").alias("with_agent"),
-                    F.count_if(F.col("agent_id").isNotNull() & F.col("_exists").isNull()).cast("bigint").alias("orphans"))
-    return r.withColumn("orphan_pct", pct("orphans", F.when(F.col("with_agent") > 0, F.col("with_agent"))))
+    """Transactions whose agent is unknown, among those that have one."""
+    return orphan_share(transaction_figures(RawData(spark, tables_dir)))
+
+
+def orphan_share(figures: DataFrame) -> DataFrame:
+    return figures.select("with_agent", "orphans", pct("orphans", "with_agent").alias("orphan_pct"))
 
 
 def violation_samples(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -177,14 +186,22 @@ def _birth_flags(customers: DataFrame, as_of: dt.date) -> DataFrame:
     })
 
 
+def customer_figures(raw: RawData, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row with all plain counts over raw customers, from one scan."""
+    malformed = _malformed("msisdn")
+    counts = {"row_count": F.count(F.lit(1)), "unparseable": F.count_if("_unparseable"), "too_old": F.count_if("_too_old"),
+              "future": F.count_if("_future"), "malformed_phones": malformed[0], "phones": malformed[1]}
+    found = _birth_flags(raw("customers"), as_of).agg(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return found.withColumn("total", F.col("unparseable") + F.col("too_old") + F.col("future"))
+
+
 def birth_date_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    f = _birth_flags(RawData(spark, tables_dir)("customers"), as_of)
-    r = f.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
-              F.count_if("_unparseable").cast("bigint").alias("unparseable"),
-              F.count_if("_too_old").cast("bigint").alias("too_old"),
-              F.count_if("_future").cast("bigint").alias("future"))
-    r = r.withColumn("total", F.col("unparseable") + F.col("too_old") + F.col("future"))
-    return r.withColumn("total_pct", pct("total", "row_count"))
+    """Raw customers with an unparseable, too old or future birth date."""
+    return birth_date_shares(customer_figures(RawData(spark, tables_dir), as_of))
+
+
+def birth_date_shares(figures: DataFrame) -> DataFrame:
+    return figures.select("row_count", "unparseable", "too_old", "future", "total", pct("total", "row_count").alias("total_pct"))
 
 
 def suspect_birth_union(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -221,44 +238,54 @@ EXPECTED_ANOMALIES = (
 )
 
 
-def observed_anomalies(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """One single-row DataFrame with column ``observed`` per scorecard anomaly."""
-    surplus = duplicate_key_stats(spark, tables_dir)
-    raw = RawData(spark, tables_dir)
+def anomaly_shares(raw: RawData, of_transactions: DataFrame, of_customers: DataFrame) -> DataFrame:
+    """``anomaly``, ``part`` and ``whole``: rows that show each anomaly and the rows that could (NULL where only the number counts).
+
+    ``of_transactions`` and ``of_customers`` are the figures of those tables.  An
+    anomaly measured in several tables has a row for each.
+    """
 
-    def of(df, col):
-        return df.select(F.col(col).cast("double").alias("observed"))
+    def shares(figures: DataFrame, **columns: tuple[str, str | None]) -> DataFrame:
+        """Rows from a one-row table: the columns that hold each anomaly's part and whole."""
+        found = [F.struct(F.lit(name).alias("anomaly"), F.col(part).cast("bigint").alias("part"),
+                          (F.col(whole) if whole else F.lit(None)).cast("bigint").alias("whole")) for name, (part, whole) in columns.items()]
+        return figures.select(F.inline(F.array(*found)))
 
-    def rows(df):
-        return df.agg(F.count(F.lit(1)).cast("double").alias("observed"))
+    def number(rows: DataFrame, name: str) -> DataFrame:
+        return shares(rows.agg(F.count(F.lit(1)).alias("n")), **{name: ("n", None)})
 
-    return {
-        "duplicate_transaction_id": of(surplus.where(F.col("dataset") == "transactions"), "surplus_pct"),
-        "amount_out_of_bounds": of(amount_anomalies(spark, tables_dir), "total_pct"),
-        "malformed_msisdn": malformed_phone_pct(spark, tables_dir),
-        "orphan_agent_id": of(orphan_rate(spark, tables_dir), "orphan_pct"),
-        "mirror_pairs": rows(fraud.build_mirror_transfers(raw("transactions"))),
-        "velocity_suspects": rows(fraud.build_velocity_suspects(raw("transactions"))),
-        "bad_birth_dates": of(birth_date_audit(spark, tables_dir), "total_pct"),
-        "duplicate_customer_id": of(surplus.where(F.col("dataset") == "customers"), "surplus"),
-        "duplicate_agent_id": of(surplus.where(F.col("dataset") == "agents"), "surplus"),
-        "missing_coordinates": rows(missing_coordinates(spark, tables_dir)),
-    }
+    transactions = raw("transactions")
+    return _union([
+        shares(of_transactions, amount_out_of_bounds=("total", "row_count"), orphan_agent_id=("orphans", "with_agent"),
+               malformed_msisdn=("malformed_phones", "phones")),
+        shares(of_customers, bad_birth_dates=("total", "row_count"), malformed_msisdn=("malformed_phones", "phones")),
+        *(shares(profile.key_surplus(raw(d), d, model.KEYS[d]), **{f"duplicate_{model.KEYS[d]}": ("surplus", "row_count")})
+          for d in ("transactions", "customers", "agents")),
+        number(fraud.build_mirror_transfers(transactions), "mirror_pairs"),
+        number(fraud.build_velocity_suspects(transactions), "velocity_suspects"),
+        number(missing_coordinates(raw.spark, raw.tables_dir), "missing_coordinates")])
 
 
 def anomaly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed anomaly figures against the expected ones, with the gap."""
-    observed = observed_anomalies(spark, tables_dir)
-    parts = []
-    for name, unit, expected in EXPECTED_ANOMALIES:
-        exp = F.lit(expected).cast("double")
-        parts.append(observed[name].select(F.lit(name).alias("anomaly"), F.lit(unit).alias("unit"),
-                                           exp.alias("expected"), "observed", (F.col("observed") - exp).alias("gap")))
-    return _union(parts)
+    raw = RawData(spark, tables_dir)
+    return scorecard(anomaly_shares(raw, transaction_figures(raw), customer_figures(raw)))
+
+
+def scorecard(shares: DataFrame) -> DataFrame:
+    found = shares.groupBy("anomaly").agg(F.sum("part").alias("part"), F.sum("whole").alias("whole"))
+    known = F.array(*(F.struct(F.lit(name).alias("anomaly"), F.lit(unit).alias("unit"), F.lit(expected).cast("double").alias("expected"))
+                      for name, unit, expected in EXPECTED_ANOMALIES))
+    observed = F.when(F.col("unit") == "pct", pct("part", "whole")).otherwise(F.col("part").cast("double"))
+    return (shares.sparkSession.range(1).select(F.inline(known)).join(found, "anomaly").withColumn("observed", observed)
+            .select("anomaly", "unit", "expected", "observed", (F.col("observed") - F.col("expected")).alias("gap")))
 
 
 def raw_profiling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every profiling figure in one long table: (section, item, metric, value)."""
+    raw, work = RawData(spark, tables_dir), scratch_dir(spark, "raw_profiling_report")
+    transactions = materialize(transaction_figures(raw), f"{work}/transactions")
+    customers = materialize(customer_figures(raw), f"{work}/customers")
 
     def long(df: DataFrame, section: str, item_cols, metrics) -> DataFrame:
         item = F.concat_ws("/", *[F.col(c).cast("string") for c in item_cols]) if item_cols else F.lit("")
@@ -272,13 +299,13 @@ def raw_profiling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         long(duplicate_key_stats(spark, tables_dir), "duplicates", ["dataset"], ["row_count", "surplus", "surplus_pct"]),
         long(duplicate_conflicts(spark, tables_dir), "conflicts", [], ["exact_rows", "conflicting_rows", "conflicting_keys"]),
         long(phone_format_profile(spark, tables_dir), "phones", ["source_column", "msisdn_class"], ["n", "anomaly_pct"]),
-        long(amount_anomalies(spark, tables_dir), "amounts", [], ["negative", "over_limit", "total_pct"]),
-        long(orphan_rate(spark, tables_dir), "orphans", [], ["with_agent", "orphans", "orphan_pct"]),
+        long(amount_shares(transactions), "amounts", [], ["negative", "over_limit", "total_pct"]),
+        long(orphan_share(transactions), "orphans", [], ["with_agent", "orphans", "orphan_pct"]),
         long(fraud.mirror_pair_count(spark, tables_dir), "mirrors", [], ["pairs", "distinct_id_pairs"]),
         long(fraud.velocity_suspects(spark, tables_dir), "velocity", ["sender_msisdn"], ["peak"]),
-        long(birth_date_audit(spark, tables_dir), "birth_dates", [], ["unparseable", "too_old", "future", "total_pct"]),
+        long(birth_date_shares(customers), "birth_dates", [], ["unparseable", "too_old", "future", "total_pct"]),
         long(missing_coordinates(spark, tables_dir).agg(F.count(F.lit(1)).alias("agents")), "coordinates", [], ["agents"]),
-        long(anomaly_scorecard(spark, tables_dir), "scorecard", ["anomaly"], ["expected", "observed", "gap"]),
+        long(scorecard(anomaly_shares(raw, transactions, customers)), "scorecard", ["anomaly"], ["expected", "observed", "gap"]),
     ]
     return _union(parts)
 
