@@ -55,13 +55,13 @@ def test_landing_replay_is_idempotent_and_new_batch_adds(spark):
     status = d.land(f"{work}/bronze", run_ts, "b-1")
     assert {r["status"] for r in status.collect()} == {"SUCCESS", "FAILED"}
     d.land(f"{work}/bronze", run_ts, "b-1")
-    back = bronze.scan_landings(spark, f"{work}/bronze/operators", "operators")
+    back = bronze.scan_landings(spark, f"{work}/bronze/operators")
     assert back.count() == 2
     row = back.first()
     assert row["_ingested_at"] == "2026-04-02T06:00:00+00:00" and row["ingestion_date"] == "2026-04-02"
     assert row["_batch_id"] == "b-1" and row["_source_file"] == "operators_20260400_0.csv"
     Delivery(spark, deliveries, f"{work}/w2").land(f"{work}/bronze", run_ts, "002")
-    back = bronze.scan_landings(spark, f"{work}/bronze/operators", "operators")
+    back = bronze.scan_landings(spark, f"{work}/bronze/operators")
     assert back.count() == 4
     assert sorted(r["_batch_id"] for r in back.select("_batch_id").distinct().collect()) == ["002", "b-1"]
     m = manifest(status).first()

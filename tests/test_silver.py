@@ -6,7 +6,6 @@ from tests.helpers import bronze_tx
 from txlake.model import REASONS_COLUMN
 from txlake.operators import dedup
 from txlake.plans import silver
-from txlake.session import published
 
 AGENTS_SCHEMA = ("agent_id string, agent_name string, operator_code string, country_code string, region string, "
                  "city string, latitude string, longitude string, onboarding_date string, agent_status string, "
@@ -146,7 +145,7 @@ def test_second_run_into_a_folder_replaces_both_outputs(spark, sample_dir, tmp_p
     out = str(tmp_path)
     rows = silver.silver_transactions(spark, sample_dir, out).count()
     silver.silver_transactions(spark, sample_dir, out)
-    accepted, rejected = published(spark, f"{out}/silver_transactions"), published(spark, f"{out}/quarantine_transactions")
+    accepted, rejected = spark.read.parquet(f"{out}/silver_transactions"), spark.read.parquet(f"{out}/quarantine_transactions")
     assert accepted.count() + rejected.count() == rows
     assert not {REASONS_COLUMN, "transaction_limit_daily"} & set(accepted.columns)
     assert rejected.where(F.size(REASONS_COLUMN) == 0).count() == 0 and "transaction_limit_daily" in rejected.columns

@@ -2,7 +2,7 @@
 
 A NULL ``valid_to`` marks the open (current) version.  A merge compares each
 source row with its key's open version on the tracked columns (NULL equals
-NULL) and, in one pass over a full outer join, keeps, closes or opens versions.
+NULL) and keeps, closes or opens versions in one pass.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
 
-def scd_id(key: str, ts_col: str):
+def scd_id(key: Column, valid_from: Column) -> Column:
     """32 lower-case hex characters identifying a (key, valid_from) version."""
-    return F.md5(F.concat_ws("|", F.coalesce(F.col(key), F.lit("")), F.date_format(F.col(ts_col), "yyyy-MM-dd HH:mm:ss.SSSSSS")))
+    return F.md5(F.concat_ws("|", F.coalesce(key, F.lit("")), F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
 
 
 def _ts(run_ts: dt.datetime):
@@ -31,7 +31,7 @@ def initial(source: DataFrame, key: str, columns, run_ts: dt.datetime) -> DataFr
     """First snapshot: one open version per source row, valid from ``run_ts``."""
     t = _ts(run_ts)
     v = source.select(*columns).withColumns({"updated_at": t, "valid_from": t, "valid_to": F.lit(None).cast("timestamp")})
-    return v.withColumn("scd_id", scd_id(key, "valid_from")).select(*columns, *VERSION_COLUMNS)
+    return v.withColumn("scd_id", scd_id(F.col(key), F.col("valid_from"))).select(*columns, *VERSION_COLUMNS)
 
 
 def merge(history: DataFrame, source: DataFrame, key: str, columns, tracked, run_ts: dt.datetime) -> DataFrame:
@@ -40,26 +40,27 @@ def merge(history: DataFrame, source: DataFrame, key: str, columns, tracked, run
     Changed keys get their open version closed at ``run_ts`` and a new open
     version; new keys get a first version; unchanged and absent keys keep
     their open version.  ``source`` must hold one row per key.
+
+    The versions of a key are gathered before the join, so a history that is
+    stored in buckets of ``key`` is neither shuffled nor read twice.
     """
-    t = _ts(run_ts)
-    hist_cols = [*columns, *VERSION_COLUMNS]
-    closed = history.where(F.col("valid_to").isNotNull()).select(*hist_cols)
-    open_ = history.where(F.col("valid_to").isNull()).select(*[F.col(c).alias(f"o_{c}") for c in hist_cols]) \
-        .withColumn("_o", F.lit(True))
-    src = source.select(*[F.col(c).alias(f"s_{c}") for c in columns]).withColumn("_s", F.lit(True))
-    j = open_.join(src, open_[f"o_{key}"].eqNullSafe(src[f"s_{key}"]), "full_outer")
-
-    changed = reduce(lambda a, b: a | b, [~F.col(f"o_{c}").eqNullSafe(F.col(f"s_{c}")) for c in tracked])
-    kept_open = F.struct(*[F.col(f"o_{c}").alias(c) for c in hist_cols])
-    closed_now = F.struct(*[F.col(f"o_{c}").alias(c) for c in columns], F.col("o_scd_id").alias("scd_id"),
-                          F.col("o_updated_at").alias("updated_at"), F.col("o_valid_from").alias("valid_from"),
-                          t.alias("valid_to"))
-    new_version = F.struct(*[F.col(f"s_{c}").alias(c) for c in columns],
-                           F.md5(F.concat_ws("|", F.coalesce(F.col(f"s_{key}"), F.lit("")),
-                                             F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS"))).alias("scd_id"),
-                           t.alias("updated_at"), t.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
-    rows = (F.when(F.col("_o").isNull(), F.array(new_version))
-            .when(F.col("_s").isNull() | ~changed, F.array(kept_open))
-            .otherwise(F.array(closed_now, new_version)))
-    current = j.select(F.explode(rows).alias("_v")).select("_v.*")
-    return closed.unionByName(current)
+    t, fields = _ts(run_ts), [*columns, *VERSION_COLUMNS]
+    new = source.select(F.col(key).alias("_key"), F.struct(*columns).alias("_new"))
+
+    def applied(history: DataFrame, new: DataFrame, same) -> DataFrame:
+        versions = history.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("_versions"))
+        joined = versions.join(new, same(versions[key], new["_key"]), "full_outer").select(
+            F.coalesce("_versions", F.array().cast(versions.schema["_versions"].dataType)).alias("_versions"), "_new")
+        current = F.filter("_versions", lambda v: v["valid_to"].isNull())
+        differs = reduce(lambda a, b: a | b, [~F.get(current, F.lit(0))[c].eqNullSafe(F.col("_new")[c]) for c in tracked])
+        opens = F.col("_new").isNotNull() & ((F.size(current) == 0) | differs)
+        kept = F.transform("_versions", lambda v: F.when(opens & v["valid_to"].isNull(), v.withField("valid_to", t)).otherwise(v))
+        opened = F.struct(*(F.col("_new")[c].alias(c) for c in columns), scd_id(F.col("_new")[key], t).alias("scd_id"),
+                          t.alias("updated_at"), t.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+        added = F.when(opens, F.array(opened)).otherwise(F.array().cast(versions.schema["_versions"].dataType))
+        return joined.select(F.inline(F.concat(kept, added)))
+
+    # A NULL key equals itself only in a null-safe join, which no buckets fit; there is one such key at most.
+    missing = F.col(key).isNull()
+    return applied(history.where(~missing), new.where("_key is not null"), lambda a, b: a == b).unionByName(
+        applied(history.where(missing), new.where("_key is null"), lambda a, b: a.eqNullSafe(b)))

@@ -20,6 +20,7 @@ from txlake.operators import calendar, checks, history, keys, lookups, rules
 from txlake.plans import sql_text
 from txlake.plans.silver import AS_OF, SilverInputs, flag_kept_customers, flag_transactions, latest_raw_customers, split_transactions
 from txlake.session import checkpoint_root, materialize, publish, published, scratch_dir
+from txlake.sources import catalog
 
 CALENDAR_START = dt.date(2025, 12, 25)
 CALENDAR_END = dt.date(2026, 4, 5)
@@ -41,7 +42,8 @@ class HistoryStore:
 
     Every applied run writes a complete new version folder; a one-row pointer
     naming the version and the applied run times is replaced only after the
-    version is fully written, so readers never see a partial history.
+    version is fully written, so readers never see a partial history.  Versions
+    lie in buckets of customers, so a run shuffles its extract, not the history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,22 +52,22 @@ class HistoryStore:
         self._known = None
 
     def _state(self):
-        """(published version path, applied run times), read once and then kept up to date."""
+        """(published version path, its buckets, applied run times), read once and then kept up to date."""
         if self._known is None:
             state = published(self.spark, self.pointer)
             row = state.first() if state is not None else None
-            self._known = (row["path"], [_utc(us) for us in row["applied_us"]]) if row else (None, [])
+            self._known = (row["path"], row["buckets"], [_utc(us) for us in row["applied_us"]]) if row else (None, 0, [])
         return self._known
 
     def current(self) -> DataFrame | None:
-        path, _ = self._state()
-        return None if path is None else self.spark.read.parquet(path)
+        path, buckets, _ = self._state()
+        return None if path is None else catalog.read_buckets(self.spark, path, "customer_id", buckets)
 
     def apply(self, source: DataFrame, run_ts: dt.datetime) -> DataFrame:
         """Apply one extract; a replay of an applied run is a no-op, an older run is refused."""
-        path, applied = self._state()
+        path, _, applied = self._state()
         if run_ts in applied:
-            return self.spark.read.parquet(path)
+            return self.current()
         if applied and run_ts < max(applied):
             raise ValueError(f"run_ts {run_ts.isoformat()} is earlier than the history ({max(applied).isoformat()})")
         repeated = source.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").head(1)
@@ -75,14 +77,15 @@ class HistoryStore:
         if path is None:
             new = history.initial(source, "customer_id", cols, run_ts)
         else:
-            new = history.merge(self.spark.read.parquet(path), source, "customer_id", cols,
+            new = history.merge(self.current(), source, "customer_id", cols,
                                 model.TRACKED_CUSTOMER_COLUMNS, run_ts)
         version = f"{self.root}/v{len(applied) + 1:05d}-{int(run_ts.timestamp() * 1_000_000)}"
-        new.write.mode("overwrite").parquet(version)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        catalog.write_buckets(new if path else new.repartition(buckets, "customer_id"), version, "customer_id", buckets)
         applied_us = [int(t.timestamp() * 1_000_000) for t in (*applied, run_ts)]
-        publish(self.spark.createDataFrame([(version, applied_us)], "path string, applied_us array<bigint>").coalesce(1), self.pointer)
-        self._known = (version, [*applied, run_ts])
-        return self.spark.read.parquet(version)
+        publish(self.spark.createDataFrame([(version, buckets, applied_us)], "path string, buckets int, applied_us array<bigint>").coalesce(1), self.pointer)
+        self._known = (version, buckets, [*applied, run_ts])
+        return self.current()
 
 
 def customer_landings(bronze_customers: DataFrame) -> list[tuple[str, dt.datetime]]:
@@ -154,24 +157,26 @@ class GoldModel:
     that needs one dimension builds nothing else.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, root: str | None = None):
-        self.lake = SilverInputs(spark, tables_dir, as_of)
-        self.spark = spark
-        self.root = root or scratch_dir(spark, "gold")
+    def __init__(self, lake: SilverInputs, root: str | None = None, silver: dict[str, DataFrame] | None = None):
+        """``silver`` holds outputs of the silver jobs, where they are written already."""
+        self.lake, self.spark, self.silver = lake, lake.spark, silver or {}
+        self.root = root or scratch_dir(lake.spark, "gold")
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, f"{self.root}/{name}")
 
     @cached_property
     def silver_agents(self) -> DataFrame:
-        return self._write(self.lake.agents(), "_silver/agents")
+        return self.silver.get("silver_agents") or self._write(self.lake.agents(), "_silver/agents")
 
     @cached_property
     def silver_operators(self) -> DataFrame:
-        return self._write(self.lake.operators(), "_silver/operators")
+        return self.silver.get("silver_operators") or self._write(self.lake.operators(), "_silver/operators")
 
     @cached_property
     def silver_tx(self) -> DataFrame:
+        if "silver_transactions" in self.silver:
+            return self.silver["silver_transactions"]
         flagged = flag_transactions(self.lake.bronze("transactions"), self.silver_agents, self.silver_operators)
         return self._write(split_transactions(flagged)[0], "_silver/transactions")
 
@@ -245,9 +250,9 @@ def assertion_violations(t: dict[str, DataFrame]) -> DataFrame:
 
     ``row_count`` is the number of table rows with that value, ``failures`` what
     the assertion counts: repeated values or key combinations once each, NULLs
-    and rows without a parent row by row.  The fact is read twice: its ids are
+    and rows without a parent row by row.  The fact's ids are
     counted from the counts of its key combinations, and its four foreign keys
-    are checked together.
+    are checked together in a pass that shuffles no row whose keys exist.
     """
     is_null = F.col("value").isNull()
     parts = []
@@ -272,15 +277,12 @@ def assertion_violations(t: dict[str, DataFrame]) -> DataFrame:
     parts.append(ids.select("transaction_id", F.explode(F.array_compact(found)).alias("v")).select(
         "v.assertion", F.col("transaction_id").alias("violating_value"), "v.row_count", "v.failures"))
 
-    known = reduce(DataFrame.unionByName, [
-        t[table].select(F.lit(column).alias("_column"), F.col(field).cast("string").alias("_value"))
-        for column, (table, field) in PARENTS.items()])
-    keys_used = checks.value_counts(fact, PARENTS)
-    orphans = keys_used.join(known, (F.col("column") == F.col("_column")) & (F.col("value") == F.col("_value")), "left_anti")
-    parts.append(orphans.where(~is_null | (F.col("column") == "transaction_date")).select(
-        F.concat(F.when(is_null, F.lit("not_null")).otherwise(F.lit("relationships")), F.lit("_fact_transaction_"),
-                 F.col("column")).alias("assertion"),
-        F.col("value").alias("violating_value"), F.col("n").alias("row_count"), F.col("n").alias("failures")))
+    undated = fact.where(F.col("transaction_date").isNull()).agg(F.count(F.lit(1)).alias("n")).where("n > 0")
+    parts.append(undated.select(F.lit("not_null_fact_transaction_transaction_date").alias("assertion"),
+                                F.lit(None).cast("string").alias("violating_value"), F.col("n").alias("row_count"), F.col("n").alias("failures")))
+    orphans = checks.unknown_keys(fact, {column: (t[table], field) for column, (table, field) in PARENTS.items()})
+    parts.append(orphans.select(F.concat(F.lit("relationships_fact_transaction_"), F.col("column")).alias("assertion"),
+                                F.col("value").alias("violating_value"), F.col("n").alias("row_count"), F.col("n").alias("failures")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -315,7 +317,7 @@ def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return GoldModel(spark, tables_dir).dim_customer
+    return GoldModel(SilverInputs(spark, tables_dir)).dim_customer
 
 
 def dim_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,25 +340,25 @@ def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_in_time_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = GoldModel(spark, tables_dir)
+    g = GoldModel(SilverInputs(spark, tables_dir))
     return customer_versions(g.silver_tx, g.dim_customer).select("transaction_id", "sender_msisdn", "initiated_at",
                                                                    "customer_key")
 
 
 def star_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = GoldModel(spark, tables_dir)
+    g = GoldModel(SilverInputs(spark, tables_dir))
     return star_keys(g.silver_tx, g.dim_customer, g.dim_agent, g.dim_operator).select(
         "transaction_id", "customer_key", "agent_key", "operator_key")
 
 
 def fact_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact, write it partitioned by transaction date, return it read back."""
-    return GoldModel(spark, tables_dir).fact
+    return GoldModel(SilverInputs(spark, tables_dir)).fact
 
 
 def customer_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts that found a customer version, and those on a version later than the customer's first."""
-    g = GoldModel(spark, tables_dir)
+    g = GoldModel(SilverInputs(spark, tables_dir))
     firsts = g.dim_customer.groupBy("customer_id").agg(F.min("valid_from").alias("_first"))
     later = (g.dim_customer.join(firsts, g.dim_customer["customer_id"].eqNullSafe(firsts["customer_id"]))
              .select("customer_key", (F.col("valid_from") > F.col("_first")).alias("_later")))
@@ -367,38 +369,44 @@ def customer_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.withColumn("match_pct", F.bround(F.try_divide(F.col("matched") * 100.0, F.col("facts").cast("double")), 2))
 
 
-def assertion_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assertion_results(GoldModel(spark, tables_dir).tables())
+def star(spark: SparkSession, tables_dir: str, out: str | None) -> dict[str, DataFrame]:
+    """The tables to test: those published under ``out`` if it is named, otherwise a new build."""
+    return published_star(spark, tables_dir, out) if out else GoldModel(SilverInputs(spark, tables_dir)).tables()
 
 
-def assert_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.unique_violations(GoldModel(spark, tables_dir).fact, "transaction_id")
+def assertion_suite(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return assertion_results(star(spark, tables_dir, out))
 
 
-def assert_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = GoldModel(spark, tables_dir).fact
+def assert_unique(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return checks.unique_violations(star(spark, tables_dir, out)["fact_transaction"], "transaction_id")
+
+
+def assert_not_null(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    fact = star(spark, tables_dir, out)["fact_transaction"]
     return checks.not_null_violations(fact, "transaction_date").select("transaction_id", "initiated_at")
 
 
-def assert_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = GoldModel(spark, tables_dir)
-    v = checks.relationship_violations(g.fact, "customer_key", g.dim_customer, "customer_key",
+def assert_relationship(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    t = star(spark, tables_dir, out)
+    v = checks.relationship_violations(t["fact_transaction"], "customer_key", t["dim_customer"], "customer_key",
                                        where="customer_key is not null")
     return v.select("transaction_id", "customer_key")
 
 
-def assert_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.composite_key_violations(GoldModel(spark, tables_dir).fact, GRAIN)
+def assert_composite_key(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return checks.composite_key_violations(star(spark, tables_dir, out)["fact_transaction"], GRAIN)
 
 
-def assertion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = GoldModel(spark, tables_dir)
+def assertion_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    t = star(spark, tables_dir, out)
+    fact = t["fact_transaction"]
     return reduce(DataFrame.unionByName, [
-        checks.summary("unique_fact_transaction_transaction_id", checks.unique_violations(g.fact, "transaction_id")),
-        checks.summary("not_null_fact_transaction_transaction_date", checks.not_null_violations(g.fact, "transaction_date")),
+        checks.summary("unique_fact_transaction_transaction_id", checks.unique_violations(fact, "transaction_id")),
+        checks.summary("not_null_fact_transaction_transaction_date", checks.not_null_violations(fact, "transaction_date")),
         checks.summary("relationships_fact_transaction_customer_key",
-                       checks.relationship_violations(g.fact, "customer_key", g.dim_customer, "customer_key")),
-        checks.summary("composite_key_fact_transaction", checks.composite_key_violations(g.fact, GRAIN)),
+                       checks.relationship_violations(fact, "customer_key", t["dim_customer"], "customer_key")),
+        checks.summary("composite_key_fact_transaction", checks.composite_key_violations(fact, GRAIN)),
     ])
 
 
@@ -419,8 +427,20 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame] | N
         "fact_transaction": read_fact(spark, f"{build}/fact_transaction")}
 
 
+def publish_gold(model: GoldModel, root: str) -> dict[str, DataFrame]:
+    """Build all six tables of ``model``, run the 20 assertions over them and publish the build under ``root``."""
+    tables = model.tables()
+    materialize(assertion_results(tables), f"{model.root}/_assertions")
+    publish(model.spark.createDataFrame([(model.root,)], "path string").coalesce(1), f"{root}/_published")
+    return tables
+
+
+def new_build(root: str) -> str:
+    return f"{root}/build-{uuid.uuid4().hex[:12]}"
+
+
 def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Build all six gold tables, run the 20 assertions over them, publish the build, report row counts.
+    """Build, test and publish the star schema; report row counts.
 
     Each build is a new folder under ``out`` (by default one folder per lake)
     with its assertion results in ``_assertions``.  ``out/_published`` names the
@@ -428,10 +448,7 @@ def gold_build(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     so readers keep the previous build until then and a failed one never replaces it.
     """
     root = (out or warehouse_root(spark, tables_dir)).rstrip("/")
-    build = f"{root}/build-{uuid.uuid4().hex[:12]}"
-    tables = GoldModel(spark, tables_dir, root=build).tables()
-    materialize(assertion_results(tables), f"{build}/_assertions")
-    publish(spark.createDataFrame([(build,)], "path string").coalesce(1), f"{root}/_published")
+    tables = publish_gold(GoldModel(SilverInputs(spark, tables_dir), new_build(root)), root)
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()])
@@ -476,7 +493,7 @@ def monthly_activity(t: dict[str, DataFrame]) -> DataFrame:
 
 def activity_by_kyc_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly activity per operator and the KYC level that customers had at the time."""
-    g = GoldModel(spark, tables_dir)
+    g = GoldModel(SilverInputs(spark, tables_dir))
     return monthly_activity({"fact_transaction": g.fact, "dim_operator": g.dim_operator, "dim_customer": g.dim_customer})
 
 

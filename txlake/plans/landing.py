@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txlake.functions.casts import NUMBER_RE, STRICT_DATE_RE, TIMESTAMP_RE
 from txlake.model import SOURCE_COLUMNS, TRANSACTION_COLUMNS
-from txlake.session import ensure_utc, materialize, read_table, scratch_dir, table_path
+from txlake.session import ensure_utc, materialize, read_table, scratch_dir
 from txlake.sources import bronze, landing
 from txlake.sources.bronze import read_bronze
 
@@ -131,10 +131,10 @@ def csv_inferred_scan(spark: SparkSession, tables_dir: str, dataset: str = "tran
 
 
 def bronze_ingest_batch(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS,
-                        batch_id: str = BATCH_ID) -> DataFrame:
-    """Validate every delivered file, land the good ones into bronze, report one status per file."""
+                        batch_id: str = BATCH_ID, bronze_root: str | None = None) -> DataFrame:
+    """Validate every delivered file, land the good ones under ``bronze_root``, report one status per file."""
     work = scratch_dir(spark, "bronze_ingest_batch")
-    return Delivery(spark, deliveries(spark, tables_dir), work).land(f"{work}/bronze", run_ts, batch_id)
+    return Delivery(spark, deliveries(spark, tables_dir), work).land(bronze_root or f"{work}/bronze", run_ts, batch_id)
 
 
 def landed_columns(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS, batch_id: str = BATCH_ID) -> DataFrame:
@@ -164,12 +164,12 @@ def partitioned_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze.write_landing(rows, root)
     last = rows.agg(F.max("ingestion_date")).first()[0]
     bronze.write_landing(rows.where(F.col("ingestion_date") == last), root)
-    back = bronze.scan_landings(spark, root, "transactions")
+    back = bronze.scan_landings(spark, root)
     return back.groupBy("ingestion_date", "_batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
 def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing and batch of bronze transactions at once, as stored text with partition columns."""
     ensure_utc(spark)
-    return bronze.scan_landings(spark, table_path(tables_dir, "bronze_transactions"), "transactions")
+    return read_bronze(spark, tables_dir, "transactions")
 

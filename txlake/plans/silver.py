@@ -20,8 +20,8 @@ from txlake.functions.text import join_reasons
 from txlake.model import REASONS_COLUMN
 from txlake.operators import dedup, lookups, rules
 from txlake.plans import sql_text
-from txlake.session import ensure_utc, publish, scratch_dir
-from txlake.sources.bronze import read_bronze
+from txlake.session import ensure_utc, materialize, scratch_dir
+from txlake.sources.bronze import read_bronze, scan_landings_if_any
 
 AS_OF = dt.date(2026, 4, 1)
 LINEAGE_TAIL = ("_source_file", "_batch_id", "ingestion_date")
@@ -163,14 +163,20 @@ def flag_customers(bronze_customers: DataFrame, as_of: dt.date = AS_OF) -> DataF
 # ---------------------------------------------------------------- the lake's silver inputs
 
 class SilverInputs:
-    """Bronze tables of one lake and the silver builds derived from them."""
+    """Bronze tables of one lake and the silver builds derived from them.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF):
+    ``landings`` names a folder with landings of later deliveries, one folder per
+    dataset; their rows are added to the tables, matched by column name.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, landings: str | None = None):
         ensure_utc(spark)
-        self.spark, self.tables_dir, self.as_of = spark, tables_dir, as_of
+        self.spark, self.tables_dir, self.as_of, self.landings = spark, tables_dir, as_of, landings
 
     def bronze(self, dataset: str) -> DataFrame:
-        return read_bronze(self.spark, self.tables_dir, dataset)
+        rows = read_bronze(self.spark, self.tables_dir, dataset)
+        later = scan_landings_if_any(self.spark, f"{self.landings}/{dataset}") if self.landings else None
+        return rows if later is None else rows.unionByName(later, allowMissingColumns=True)
 
     def agents(self) -> DataFrame:
         return build_silver_agents(self.bronze("agents"))
@@ -198,14 +204,11 @@ class SilverInputs:
 # ---------------------------------------------------------------- jobs
 
 def write_outputs(flagged: DataFrame, out: str, name: str, silver_drop=()) -> tuple[DataFrame, DataFrame]:
-    """Replace ``silver_<name>`` and ``quarantine_<name>`` under ``out`` from one computation and read both back.
-
-    ``txlake.session.published`` reads the current contents of each.
-    """
+    """Overwrite ``silver_<name>`` and ``quarantine_<name>`` under ``out`` from one computation and read both back."""
     flagged = flagged.persist()
     try:
         silver, quarantine = rules.split(flagged, silver_drop)
-        return publish(silver, f"{out}/silver_{name}"), publish(quarantine, f"{out}/quarantine_{name}")
+        return materialize(silver, f"{out}/silver_{name}"), materialize(quarantine, f"{out}/quarantine_{name}")
     finally:
         flagged.unpersist()
 
@@ -405,9 +408,9 @@ def write_silver(lake: SilverInputs, out: str) -> dict[str, DataFrame]:
     Agents and operators are written first and transactions read them back, so
     each output is computed exactly once per run.
     """
-    agents = publish(lake.agents(), f"{out}/silver_agents")
-    operators = publish(lake.operators(), f"{out}/silver_operators")
-    fx_rates = publish(lake.fx_rates(), f"{out}/silver_fx_rates")
+    agents = materialize(lake.agents(), f"{out}/silver_agents")
+    operators = materialize(lake.operators(), f"{out}/silver_operators")
+    fx_rates = materialize(lake.fx_rates(), f"{out}/silver_fx_rates")
     customers, bad_customers = write_outputs(lake.flagged_customers(), out, "customers")
     transactions, bad_transactions = write_transactions(
         flag_transactions(lake.bronze("transactions"), agents, operators), out)

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlake.model import LINEAGE_COLUMNS, SOURCE_COLUMNS, bronze_table
-from txlake.session import read_table
+from txlake.model import bronze_table
+from txlake.session import table_path
 
 PARTITION_COLUMNS = ("ingestion_date", "_batch_id")
 
 
 def read_bronze(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     """The bronze table of ``dataset`` under ``tables_dir`` (every landing and batch)."""
-    return read_table(spark, tables_dir, bronze_table(dataset))
+    return scan_landings(spark, table_path(tables_dir, bronze_table(dataset)))
 
 
-def text_schema(dataset: str) -> T.StructType:
-    """All-text schema of a bronze dataset: source columns then lineage."""
-    names = (*SOURCE_COLUMNS[dataset], *LINEAGE_COLUMNS)
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+def scan_landings_if_any(spark: SparkSession, root: str) -> DataFrame | None:
+    """As :func:`scan_landings`; None if nothing has landed under ``root``."""
+    try:
+        return scan_landings(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def write_landing(df: DataFrame, root: str) -> None:
@@ -32,10 +38,15 @@ def write_landing(df: DataFrame, root: str) -> None:
        .partitionBy(*PARTITION_COLUMNS).parquet(root))
 
 
-def scan_landings(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Read every landing and batch under ``root`` with an explicit all-text schema.
+def scan_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Read every landing and batch under ``root``, with every column that any of them has, as text.
 
-    The explicit schema keeps batch ids such as '002' as text instead of letting
-    partition discovery infer integers; the partition columns are exposed.
+    The schema is merged over all files, so a column that only later landings
+    bring is NULL in earlier ones.  The merged schema is then given to the scan:
+    partition values such as batch '002' stay text instead of becoming numbers.
     """
-    return spark.read.schema(text_schema(dataset)).parquet(root)
+    found = spark.read.option("mergeSchema", True).parquet(root).schema
+    partitions = {name for name in PARTITION_COLUMNS if name in found.names}
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in partitions else f.dataType) for f in found])
+    other = [f.name for f in schema if f.dataType != T.StringType()]
+    return spark.read.schema(schema).parquet(root).withColumns({name: F.col(f"`{name}`").cast("string") for name in other})
