@@ -27,11 +27,11 @@ from sentencepiece import SentencePieceProcessor
 from txlake.llm.packing import encode, encoding
 from txlake.session import materialize, read_table, scratch_dir
 
-CHUNK = 4 << 20  # characters of text that is aligned at a time
+CHUNK = 1 << 19  # characters of text that is aligned at a time
 COMMON_SHARE = 1_000_000  # pairs with one in so many links are common, so there are no more common pairs than this
 SEPARATORS = b",|;"  # between tokens of one side, the two sides of a group, and groups
 WORD = re.compile(" *[^ ]+| +")
-REMEMBERED = 500_000  # words kept in memory by a worker
+REMEMBERED = 200_000  # words kept in memory by a worker
 LONGEST_REMEMBERED = 64
 COLUMNS = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, times: int>>"
 
