@@ -1,15 +1,13 @@
 """Incremental silver transactions: merge each bronze landing instead of recomputing everything.
 
-The state holds one kept row per transaction id with its limit and reasons,
-stored per transaction date and, within a date, apart for silver and quarantine.
-A landing upserts by id: the stored rows of the ids it touches and its own rows
-are deduplicated together with the batch ordering and flagged again.  Only the
-dates that hold a touched row (found by scanning the id and date columns) or a
-landing row are rewritten, into a new version folder; a one-row pointer mapping
-each part to its current folder, plus the applied landings, moves on after the
-write, so readers see either the old or the new state.  Merging a landing twice
-keeps the same rows, because the kept row of a group never changes when
-identical rows come again.
+The state holds one kept row per transaction id with its limit and reasons, as a
+Parquet table partitioned by transaction date and by target (silver or
+quarantine).  A landing upserts by id: the stored rows of the ids it touches and
+its own rows are deduplicated together with the batch ordering and flagged
+again.  Only the dates that hold a touched row or a landing row are rewritten,
+with dynamic partition overwrite.  Merging a landing twice keeps the same rows,
+because the kept row of a group never changes when identical rows come again;
+so a merge that was stopped is mended by running it again.
 """
 
 from __future__ import annotations
@@ -25,9 +23,10 @@ from txlake.operators import rules
 from txlake.plans import sql_text
 from txlake.plans.silver import (SilverInputs, build_silver_agents, build_silver_operators, dedup_transactions,
                                  flag_deduplicated, typed_transactions)
-from txlake.session import materialize, publish, published, scratch_dir
+from txlake.session import materialize, read_if_exists, scratch_dir
 
-DATE_COL = "state_date"
+DATE_COL, TARGET_COL = "state_date", "state_target"
+ROW_COL = "is_row"  # false for the blank row of a partition
 
 
 def _date_label(ts_col: str = "initiated_at"):
@@ -48,35 +47,23 @@ def merge_landing(state: DataFrame | None, landing_rows: DataFrame, agents: Data
 
 
 class IncrementalSilver:
-    """Silver and quarantined transactions under ``root``, stored per date and published through a pointer."""
+    """Silver and quarantined transactions in the partitioned table ``root/transactions``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.pointer = f"{self.root}/_current"
-        self._known = None
+        self.table, self.log = f"{self.root}/transactions", f"{self.root}/applied"
 
-    def _state(self) -> tuple[dict[str, str], list[str]]:
-        """(folder of each 'date/target' part, applied landings)."""
-        if self._known is None:
-            state = published(self.spark, self.pointer)
-            row = state.first() if state is not None else None
-            self._known = (dict(row["paths"]), list(row["applied"])) if row else ({}, [])
-        return self._known
+    def _stored(self) -> DataFrame | None:
+        rows = read_if_exists(self.spark, self.table)
+        return None if rows is None else rows.where(F.col(ROW_COL)).withColumn(DATE_COL, F.col(DATE_COL).cast("string"))
 
-    def _read(self, paths) -> DataFrame:
-        return self.spark.read.parquet(*sorted(paths))
+    def _target(self, *targets: str) -> DataFrame | None:
+        rows = self._stored()
+        return None if rows is None else rows.where(F.col(TARGET_COL).isin(*targets)).drop(ROW_COL, DATE_COL, TARGET_COL)
 
     def current(self) -> DataFrame | None:
         """Every kept transaction with its limit and reasons."""
-        paths, _ = self._state()
-        return self._read(paths.values()).drop(DATE_COL) if paths else None
-
-    def _target(self, target: str) -> DataFrame | None:
-        paths, _ = self._state()
-        own = [path for part, path in paths.items() if part.endswith(f"/{target}")]
-        if own or not paths:
-            return self._read(own).drop(DATE_COL) if own else None
-        return self.current().limit(0)
+        return self._target("silver", "quarantine")
 
     def silver(self) -> DataFrame | None:
         """The accepted transactions as they stand, without limit and reasons."""
@@ -87,36 +74,33 @@ class IncrementalSilver:
         """The rejected transactions as they stand, with limit and reasons."""
         return self._target("quarantine")
 
-    def _replace(self, rows: DataFrame, dates, applied: list[str]) -> None:
-        """Publish ``rows`` in place of everything stored for ``dates``."""
-        paths, _ = self._state()
-        version = f"{self.root}/v{len(applied):05d}-{uuid.uuid4().hex[:8]}"
-        out = rows.withColumn(DATE_COL, _date_label()).withColumns({"_part": F.col(DATE_COL), "_target": rules.target_of()})
+    def _replace(self, rows: DataFrame, dates: list[str]) -> None:
+        """Put ``rows`` in place of everything stored for ``dates``, which must include the rows' own.
+
+        Only partitions that receive a row are overwritten, so each one gets a
+        blank row too; a partition that loses all its transactions is emptied.
+        """
+        rows = rows.withColumns({ROW_COL: F.lit(True), DATE_COL: _date_label(), TARGET_COL: rules.target_of()})
+        parts = [(False, date, target) for date in dates for target in ("silver", "quarantine")]
+        blanks = self.spark.createDataFrame(parts, f"{ROW_COL} boolean, {DATE_COL} string, {TARGET_COL} string")
         # Ranges of (date, id) let a task write a few dates instead of a small file for every date.
-        out = out.repartitionByRange("_part", "_target", "transaction_id")
-        out.write.partitionBy("_part", "_target").parquet(version)
-        written = self.spark.read.parquet(version).select(F.col("_part").cast("string"), "_target").distinct().collect()
-        paths = {part: path for part, path in paths.items() if part.split("/")[0] not in dates}
-        paths |= {f"{date}/{target}": f"{version}/_part={date}/_target={target}" for date, target in written}
-        publish(self.spark.createDataFrame([(paths, applied)], "paths map<string,string>, applied array<string>").coalesce(1),
-                self.pointer)
-        self._known = (paths, applied)
+        out = rows.unionByName(blanks, allowMissingColumns=True).repartitionByRange(DATE_COL, TARGET_COL, "transaction_id")
+        (out.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(DATE_COL, TARGET_COL).parquet(self.table))
 
     def apply(self, landing_id: str, rows: DataFrame, agents: DataFrame, operators: DataFrame) -> DataFrame:
         """Merge one landing's bronze rows; a landing already applied changes nothing."""
-        paths, applied = self._state()
-        if landing_id in applied:
+        applied = read_if_exists(self.spark, self.log, "landing_id string")
+        if applied is not None and not applied.where(F.col("landing_id") == landing_id).isEmpty():
             return self.current()
-        dates, state = [], None
-        if paths:
+        touched, state = typed_transactions(rows).select(_date_label().alias(DATE_COL)), self._stored()
+        if state is not None:
             ids = rows.select(F.col("transaction_id").alias("_txl_id")).distinct()
-            stored = self._read(paths.values()).select("transaction_id", DATE_COL)
-            hit = stored.join(ids, stored["transaction_id"].eqNullSafe(ids["_txl_id"]), "left_semi").select(DATE_COL)
-            own = typed_transactions(rows).select(_date_label().alias(DATE_COL))
-            dates = [r[0] for r in hit.unionByName(own).distinct().collect()]
-            touched = [path for part, path in paths.items() if part.split("/")[0] in dates]
-            state = self._read(touched).drop(DATE_COL) if touched else None
-        self._replace(merge_landing(state, rows, agents, operators), dates, [*applied, landing_id])
+            touched = touched.unionByName(state.join(ids, state["transaction_id"].eqNullSafe(ids["_txl_id"]), "left_semi").select(DATE_COL))
+        dates = [r[0] for r in touched.distinct().collect()]
+        if state is not None:
+            state = state.where(F.col(DATE_COL).isin(dates)).drop(ROW_COL, DATE_COL, TARGET_COL)
+        self._replace(merge_landing(state, rows, agents, operators), dates)
+        self.spark.createDataFrame([(landing_id,)], "landing_id string").coalesce(1).write.mode("append").parquet(self.log)
         return self.current()
 
     def judge_again(self, agents: DataFrame, operators: DataFrame) -> DataFrame:
@@ -125,14 +109,13 @@ class IncrementalSilver:
         Returns the transactions whose reasons differ, with the reasons before
         and after.  Only dates on which a limit or a reason changed are rewritten.
         """
-        _, applied = self._state()
         old = self.current().withColumnsRenamed({REASONS_COLUMN: "reasons_before", "transaction_limit_daily": "_limit_before"})
         judged = materialize(flag_deduplicated(old, agents, operators), f"{self.root}/_judged-{uuid.uuid4().hex[:8]}")
         reasons_differ = F.col("reasons_before") != F.col(REASONS_COLUMN)
         differs = reasons_differ | ~F.col("_limit_before").eqNullSafe(F.col("transaction_limit_daily"))
         dates = [r[0] for r in judged.where(differs).select(_date_label()).distinct().collect()]
         if dates:
-            self._replace(judged.where(_date_label().isin(dates)).drop("reasons_before", "_limit_before"), dates, applied)
+            self._replace(judged.where(_date_label().isin(dates)).drop("reasons_before", "_limit_before"), dates)
         change = (F.when(F.size(REASONS_COLUMN) == 0, F.lit("RELEASED")).when(F.size("reasons_before") == 0, F.lit("QUARANTINED"))
                   .otherwise(F.lit("CHANGED")))
         return judged.where(reasons_differ).select("transaction_id", change.alias("change"), "reasons_before",

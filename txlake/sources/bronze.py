@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlake.model import bronze_table
-from txlake.session import table_path
+from txlake.session import read_if_exists, table_path
 
 PARTITION_COLUMNS = ("ingestion_date", "_batch_id")
 
@@ -20,12 +19,7 @@ def read_bronze(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame
 
 def scan_landings_if_any(spark: SparkSession, root: str) -> DataFrame | None:
     """As :func:`scan_landings`; None if nothing has landed under ``root``."""
-    try:
-        return scan_landings(spark, root)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    return None if read_if_exists(spark, root) is None else scan_landings(spark, root)
 
 
 def write_landing(df: DataFrame, root: str) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txlake.session import read_if_exists
+
 
 def write_epoch(df: DataFrame, root: str, partition_by=("epoch",)) -> None:
     """Write one micro-batch's rows, replacing only the partitions they belong to."""
@@ -11,16 +13,6 @@ def write_epoch(df: DataFrame, root: str, partition_by=("epoch",)) -> None:
        .partitionBy(*partition_by).parquet(root))
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows under ``path``; none if no batch has written there yet."""
     found = read_if_exists(spark, path, schema)

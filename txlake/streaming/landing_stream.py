@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from txlake.plans.landing import Delivery
 from txlake.sources import bronze
-from txlake.streaming.common import read_if_exists, read_written, run_available, write_epoch
+from txlake.session import read_if_exists
+from txlake.streaming.common import read_written, run_available, write_epoch
 
 STATUS_SCHEMA = "file_id bigint, dataset_name string, file_name string, status string, reason string, rows_read bigint, epoch bigint"
 

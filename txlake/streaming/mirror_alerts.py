@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from txlake.operators import fraud
 from txlake.plans.fraud import MIRROR_TOLERANCE_S, raw_transfers
-from txlake.streaming.common import read_if_exists, read_written, run_available, write_epoch
+from txlake.session import read_if_exists
+from txlake.streaming.common import read_written, run_available, write_epoch
 
 DAY_US = 86_400 * fraud.MICROS
 STORE_SCHEMA = "id string, snd string, rcv string, amt double, us bigint, bucket bigint, day bigint, epoch bigint"
