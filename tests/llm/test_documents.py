@@ -239,3 +239,27 @@ def test_factorisation_machine_sums_all_pairs():
     raw, _ = quality.margins(ids, x, np.array([0]), 0.5, weights, factors)
     pairs = sum(factors[ids[i]] @ factors[ids[j]] * x[i] * x[j] for i in range(3) for j in range(i))
     assert raw[0] == pytest.approx(0.5 + weights[ids] @ x + pairs)
+
+
+def test_similar_paragraphs_match_all_pairs_and_templates_stay_cheap():
+    rng = random.Random(4)
+    template = set(range(60))
+    sets = [{*rng.sample(sorted(template), rng.randint(40, 60)), *(rng.randrange(1000) for _ in range(rng.randint(0, 20)))} for _ in range(300)]
+    sets += [set(rng.choices(range(30), k=rng.randint(1, 12))) for _ in range(100)] + sets[:5]
+    near = [(a, b) for a in range(len(sets)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    found = list(passages.similar(list(range(len(sets))), sets))
+    assert roots_of(found) == roots_of(near) and set(found) <= {*near, *((b, a) for a, b in near)}
+
+    def compared(n):
+        """Comparisons among n paragraphs that share two thirds of a template."""
+        class Counted(set):
+            calls = 0
+
+            def __and__(self, other):
+                Counted.calls += 1
+                return set.__and__(self, other)
+
+        list(passages.similar(list(range(n)), [Counted({*range(40), *range(100 + 20 * k, 120 + 20 * k)}) for k in range(n)]))
+        return Counted.calls
+
+    assert compared(2000) == compared(1000) == 0

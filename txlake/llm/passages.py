@@ -13,7 +13,9 @@ sentences stay.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 from math import ceil, log
 from typing import NamedTuple
 
@@ -34,7 +36,7 @@ BESIDE = 2  # paragraphs on each side of a run that are searched for equal words
 BAND_ROWS = 2
 RECALL = 0.99  # share of pairs at the similarity limit that must meet in a band
 BANDS = ceil(log(1 - RECALL) / log(1 - SIMILARITY ** BAND_ROWS))
-PART_ROWS = 2000  # paragraphs of one band that are compared in one place
+PART_ROWS = 5000  # paragraphs of one band that are compared in one place
 FILTER_BITS = 1 << 27
 
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -211,22 +213,32 @@ def repeated(docs: DataFrame, any_repeat: Callable[[], np.ndarray], near: Callab
 def similar(contents: list[int], sets: list[set[int]], limit: float = SIMILARITY) -> Iterator[tuple[int, int]]:
     """Links that join all paragraphs connected by an exact Jaccard similarity of ``limit`` or more.
 
-    Every paragraph that is reached is compared with those not yet reached, so
-    a large group of copies costs one comparison each.
+    Similar paragraphs share one of their rarest shingles, if each counts as many
+    as it may lack and one more; an index of those finds the pairs to compare, so
+    paragraphs that only have a common template are not compared.  Paragraphs
+    that are reached leave the index, so a large group of near copies costs
+    about one comparison each.
     """
-    left = list(range(len(contents)))
+    held = Counter(chain.from_iterable(sets))
+    rarest = [sorted(s, key=lambda h: (held[h], h))[:len(s) - ceil(limit * len(s) - 1e-9) + 1] for s in sets]
+    holders = defaultdict(set)
+    for n, hashes in enumerate(rarest):
+        for h in hashes:
+            holders[h].add(n)
+    left = set(range(len(sets)))
     while left:
         reached = [left.pop()]
-        while reached and left:
-            one, rest = reached.pop(), []
-            for other in left:
+        while reached:
+            one, near = reached.pop(), set()
+            for h in rarest[one]:
+                holders[h] &= left
+                near |= holders[h]
+            for other in near:
                 shared = len(sets[one] & sets[other])
                 if shared >= limit * (len(sets[one]) + len(sets[other]) - shared):
                     yield contents[one], contents[other]
                     reached.append(other)
-                else:
-                    rest.append(other)
-            left = rest
+                    left.remove(other)
 
 
 def verified_links(meeting: DataFrame, hashes: DataFrame) -> DataFrame:
