@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txlake.functions.casts import to_double, to_timestamp_utc
 from txlake.functions.phones import is_valid_msisdn
 from txlake.model import REASONS_COLUMN
-from txlake.operators import fraud
+from txlake.operators import fraud, rules, trails
 from txlake.plans import sql_text
 from txlake.plans.silver import SilverInputs
 from txlake.session import ensure_utc, materialize, scratch_dir
@@ -87,19 +87,35 @@ def suspicious_transactions(flagged: DataFrame) -> DataFrame:
                                MIRROR_TOLERANCE_S)
     ids = pairs.select(F.explode(F.array("transaction_id_a", "transaction_id_b")).alias("transaction_id")).distinct()
     mirrors = flagged.join(ids, "transaction_id", "left_semi").withColumn("anomaly", F.lit("MIRROR_TRANSFER")).select(*columns)
-    timed = senders.select("transaction_id", "sender_msisdn", "amount", "initiated_at")
-    counts = fraud.window_counts(timed, "sender_msisdn", "initiated_at", VELOCITY_WINDOW_S)
-    bursts = (fraud.burst_members(counts, "sender_msisdn", "initiated_at", VELOCITY_THRESHOLD, VELOCITY_WINDOW_S)
-              .withColumn("anomaly", F.lit("VELOCITY")).select(*columns))
+    bursts = abnormal_velocity(flagged).withColumn("anomaly", F.lit("VELOCITY")).select(*columns)
     return rules_failed.unionByName(mirrors).unionByName(bursts)
 
 
+def abnormal_velocity(flagged: DataFrame) -> DataFrame:
+    """Transactions in a burst of their sender; only valid phones count."""
+    timed = flagged.where(is_valid_msisdn("sender_msisdn")).select("transaction_id", "sender_msisdn", "amount", "initiated_at")
+    counts = fraud.window_counts(timed, "sender_msisdn", "initiated_at", VELOCITY_WINDOW_S)
+    return fraud.burst_members(counts, "sender_msisdn", "initiated_at", VELOCITY_THRESHOLD, VELOCITY_WINDOW_S)
+
+
 def anomaly_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every suspicious transaction with each anomaly it shows, on cleaned data without duplicates."""
     flagged = SilverInputs(spark, tables_dir).flagged_transactions()
     return suspicious_transactions(materialize(flagged, f"{scratch_dir(spark, 'anomaly_register')}/flagged"))
 
 
+def money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every phone that money of senders with abnormal velocity may have reached, through accepted transfers."""
+    work = scratch_dir(spark, "money_trail")
+    flagged = materialize(SilverInputs(spark, tables_dir).flagged_transactions(), f"{work}/flagged")
+    suspects = abnormal_velocity(flagged).groupBy(F.col("sender_msisdn").alias("msisdn")).agg(F.min("initiated_at").alias("reached_at"))
+    transfers = rules.accepted(flagged).where(
+        (F.col("transaction_type") == "TRANSFER") & (F.col("transaction_status") == "SUCCESS") & (F.col("amount") > 0)
+        & is_valid_msisdn("sender_msisdn") & is_valid_msisdn("receiver_msisdn") & F.col("initiated_at").isNotNull())
+    return trails.follow(suspects, transfers.select(F.col("sender_msisdn").alias("sender"), F.col("receiver_msisdn").alias("receiver"),
+                                                    F.col("initiated_at").alias("at")), work)
+
+
 # ---------------------------------------------------------------- reference statements (DuckDB)
 # Independent SQL statements of what the jobs above return, used to test them.
 
