@@ -4,6 +4,7 @@ import collections
 import random
 import re
 import zlib
+from difflib import SequenceMatcher
 
 import pytest
 import xxhash
@@ -142,7 +143,7 @@ def test_empty_tables_give_empty_results(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.train(nothing, labels) is None and quality.train(nothing, labels) is None
     results = [simhash.near_duplicates(nothing, f"{folder}/1"), passages.repeated_passages(nothing, f"{folder}/3"),
-               line_frequency.apply_quality_rules(nothing, f"{folder}/2"), packing.pack(nothing), licences.scan(nothing, {}),
+               line_frequency.apply_quality_rules(nothing, f"{folder}/2"), packing.pack(nothing), licences.scan(nothing),
                toxicity.score(nothing, None), quality.score(nothing, None), decontamination.contained_items(nothing, items, f"{folder}/10")]
     assert [r.count() for r in results] == [0] * len(results)
 
@@ -187,6 +188,30 @@ def test_boilerplate_lines_are_cut_and_depleted_documents_rejected(spark):
     assert left == {n: t.split("\n")[1] for n, _, t in texts}
 
 
+def test_verdicts_from_frequent_lines_match_plain_counting(spark):
+    rng = random.Random(12)
+    common = [sentences(rng, 4) for _ in range(12)]
+    texts = [(n, rng.choice("gh"), "\n".join([*rng.choices(common, k=rng.randrange(5)), sentences(rng, rng.randrange(2, 14))])) for n in range(90)]
+    texts += [(200 + n, "h", texts[0][2]) for n in range(40)]  # copies count as one document
+    tidy = lambda line: " ".join(line.lower().split())
+    lost = {}
+    for n, host, text in texts:
+        others = {t for _, h, t in texts if h == host}
+        limit = max(line_frequency.MIN_DOCUMENTS, line_frequency.MAX_SHARE * len(others))
+        frequent = {line for line in common if sum(tidy(line) in map(tidy, t.split("\n")) for t in others) > limit}
+        lost[n] = sum(len(line.split()) for line in text.split("\n") if line in frequent)
+    got = line_frequency.apply_quality_rules(spark.createDataFrame(texts, "doc_id long, host string, text string"), scratch_dir(spark, "kept")).collect()
+    assert {r["doc_id"]: r["lost_words"] for r in got} == lost
+    assert {r["doc_id"]: r["kept"] for r in got} == {r["doc_id"]: not r["base_failed"] and lost[r["doc_id"]] <= r["n_words"] / 2 for r in got}
+    assert {r["kept"] for r in got if not r["base_failed"]} == {True, False}
+
+
+def test_a_line_on_part_of_a_very_large_host_is_frequent(spark):
+    rows = spark.range(10000).selectExpr("'h' AS host", "id AS text_hash", "explode(IF(id < 900, array(1L, id + 10), array(id + 10))) AS hash")
+    assert [r["hash"] for r in line_frequency.frequent_lines(rows).collect()] == [1]
+    assert line_frequency.frequent_lines(rows, max_documents=900).count() == 0
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     rng = random.Random(6)
     items = {n: " ".join(sentences(rng, 3).split()[:size]) for n, size in enumerate((3, 5, 12, 40))}
@@ -203,13 +228,40 @@ def test_licence_names_and_notices(spark):
     mit = licences.TEMPLATES[3][2]
     table = spark.createDataFrame([(1, notice), (2, f"intro {mit} outro"), (3, "CC BY, mit\nlicense"), (4, None), (5, "licensed under version 2")],
                                   "doc_id long, text string")
-    got = {r["doc_id"]: r for r in licences.scan(table, licences.document_frequencies(table)).collect()}
+    got = {r["doc_id"]: r for r in licences.scan(table).collect()}
     assert (got[1]["base_labels"], got[1]["labels"], got[1]["first_word"], got[1]["score"]) == ("apache", "apache,apache-2.0", 5, 1.0)
     assert (got[2]["base_labels"], got[2]["labels"], got[2]["n_base"]) == ("", "mit", 0)
     assert (got[3]["labels"], got[3]["first_word"], got[3]["last_word"]) == ("cc-by,mit", 0, 2)
     assert [(got[n]["labels"], got[n]["score"]) for n in (4, 5)] == [("", 0.0)] * 2
 
 
+def test_edited_notices_are_found_where_comparing_every_place_finds_them(spark):
+    mit = licences.TEMPLATES[3][2]
+    table = [(1, mit.replace("to any person", "to any other person")), (2, mit.replace("without restriction", "with restriction")), (3, mit[:200])]
+    scanned = licences.scan(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in scanned} == {1: "mit", 2: "", 3: ""}
+
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(300)}"
+    notices = [(f"n{n}", (), " ".join(word() for _ in range(size))) for n, size in enumerate((6, 12, 25, 60))]
+    texts = []
+    for n in range(80):
+        label, _, wording = rng.choice(notices)
+        words = wording.split()
+        for _ in range(rng.choice((0, 0, 1, len(words) // 2))):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = rng.choice(([], [word()], [words[at], word()]))
+        texts.append((n, " ".join([*(word() for _ in range(rng.randrange(40))), *words, *(word() for _ in range(rng.randrange(40)))])))
+
+    def found(text, wording):
+        words, notice = text.split(), wording.split()
+        windows = (words[at:at + len(notice) * 5 // 4 + 2] for at in range(len(words)))
+        return any(sum(b.size for b in SequenceMatcher(None, notice, w, autojunk=False).get_matching_blocks()) >= licences.COVERAGE * len(notice) for w in windows)
+
+    got = {r["doc_id"]: r["labels"] for r in licences.scan(spark.createDataFrame(texts, "doc_id long, text string"), notices).collect()}
+    assert got == {n: ",".join(label for label, _, wording in notices if found(text, wording)) for n, text in texts}
+
+
 def test_classifiers_tell_marked_texts_apart():
     rng = random.Random(8)
     plain = [sentences(rng, 8) for _ in range(160)]

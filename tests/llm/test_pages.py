@@ -35,4 +35,7 @@ def test_rules_come_before_the_classifier(spark):
         3: ("m.example.com", "/de/", "com/", "allow"), 4: ("x.net", "/es/a", "net/es/", "block"), 5: ("", "", None, "allow"),
         6: ("", "", None, "allow"), 7: ("poker-win-casino.example.org", "/en/1", None, "block"),
         8: ("old-museum.example.org", "/en/1", None, "allow"), 9: ("a.com", "", None, "allow")}
+    paths = {1: "/casino/poker-win/free-bets", 2: "/library/book", 3: "/index.html", 4: "/health/cheap-pills-online", 5: "/health/advice"}
+    judged = url_filter.judge(spark.createDataFrame([(n, f"http://neutral.example.org{p}") for n, p in paths.items()], "page_id long, url string"), weights)
+    assert {r["page_id"] for r in judged.collect() if r["verdict"] == "block"} == {1, 4}
     assert url_filter.judge(pages.limit(0), weights).count() == 0

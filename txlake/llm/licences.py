@@ -1,16 +1,16 @@
 """Licence detection with a positional index of rare words.
 
-Notices and licence texts are kept as templates.  The words of a template that
-fewest documents of the corpus use are indexed with their positions.  A text's
-indexed words vote for the place where a template would start; where enough
-votes agree, the template is compared word by word and its mandatory phrases
-must be there.  Plain licence names are reported as well.
+Notices and licence texts are kept as templates, whose words are indexed with
+their positions.  Of the template words in a text, those that fewest documents
+of the corpus use vote for the place where the template would start; where
+enough votes agree, the template is compared word by word and its mandatory
+phrases must be there.  Plain licence names are reported as well.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -53,8 +53,9 @@ TEMPLATES = (
     ("cc-by-4.0", ("cc by 4 0",), "licensed under CC BY 4.0"),
 )
 
-INDEXED = 5  # rare words per template
+VOTERS = 5  # rarest words of a template that a text has
 AGREE = 0.6  # share of them that must agree on the place
+SHIFT = 0.1  # how far their places may differ, as a share of the template's length
 COVERAGE = 0.8  # share of the template's words found there, in order
 NAMED_ONLY = 0.5  # score of a text with a licence name but no template
 
@@ -72,15 +73,24 @@ class Template(NamedTuple):
     label: str
     words: list[bytes]
     phrases: list[bytes]
+    places: dict[bytes, list[int]]  # where each word stands
 
 
-def templates() -> list[Template]:
-    return [Template(label, split_words(text.encode()), [f" {p} ".encode() for p in phrases]) for label, phrases, text in TEMPLATES]
+def templates(notices: Iterable[tuple[str, Iterable[str], str]] = TEMPLATES) -> list[Template]:
+    """Templates from labels, mandatory phrases (words in lower case with single spaces) and wordings; empty wordings are left out."""
+    known = []
+    for label, phrases, text in notices:
+        words, at = split_words(text.encode()), {}
+        for n, word in enumerate(words):
+            at.setdefault(word, []).append(n)
+        if words:
+            known.append(Template(label, words, [f" {p} ".encode() for p in phrases], at))
+    return known
 
 
-def document_frequencies(docs: DataFrame) -> dict[bytes, int]:
+def document_frequencies(docs: DataFrame, known: list[Template]) -> dict[bytes, int]:
     """In how many of all documents each word of the templates occurs; one number per template word reaches the driver."""
-    vocabulary = frozenset(w for t in templates() for w in t.words)
+    vocabulary = frozenset(w for t in known for w in t.places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = dict.fromkeys(vocabulary, 0)
@@ -94,38 +104,43 @@ def document_frequencies(docs: DataFrame) -> dict[bytes, int]:
     return {bytes(r["word"]): r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def rare_word_index(frequencies: dict[bytes, int]) -> tuple[dict[bytes, list[tuple[int, int]]], list[int]]:
-    """Postings ``word -> (template, position)`` of each template's rarest words, and the votes a template needs."""
-    postings: dict[bytes, list[tuple[int, int]]] = {}
-    needed = []
-    for n, template in enumerate(templates()):
-        rare = set(sorted(set(template.words), key=lambda w: (frequencies.get(w, 0), w))[:INDEXED])
-        needed.append(max(2, math.ceil(AGREE * len(rare))))
-        for at, word in enumerate(template.words):
-            if word in rare:
-                postings.setdefault(word, []).append((n, at))
-    return postings, needed
-
-
-def matches(words: list[bytes], postings: dict[bytes, list[tuple[int, int]]], needed: list[int], known: list[Template]) -> dict[str, float]:
+def starts(words: list[bytes], present: set[bytes], template: Template, frequencies: dict[bytes, int]) -> Iterator[int]:
+    """Places where the rarest words that a text shares with a template agree that the template starts."""
+    shared = template.places.keys() & present
+    # With more words missing than this, too little of the template can be there.
+    if len(template.places) - len(shared) > (1 - COVERAGE) * len(template.words):
+        return
+    voters = sorted(shared, key=lambda w: (frequencies.get(w, 0), w))[:VOTERS]
+    needed, shift = min(len(voters), max(2, math.ceil(AGREE * len(voters)))), round(SHIFT * len(template.words))
+    votes = sorted((at - place, word) for at, word in enumerate(words) if word in voters for place in template.places[word])
+    first, counts = 0, dict.fromkeys(voters, 0)
+    for start, word in votes:
+        counts[word] += 1
+        while votes[first][0] < start - shift:
+            counts[votes[first][1]] -= 1
+            first += 1
+        if sum(n > 0 for n in counts.values()) >= needed:
+            yield votes[first][0]
+
+
+def matches(words: list[bytes], known: list[Template], frequencies: dict[bytes, int]) -> dict[str, float]:
     """Labels of the templates found in a text, with the best share of their words."""
-    votes: dict[tuple[int, int], set[bytes]] = {}
-    for at, word in enumerate(words):
-        if word in postings:
-            for n, position in postings[word]:
-                votes.setdefault((n, at - position), set()).add(word)
     found: dict[str, float] = {}
-    for (n, start), agreeing in votes.items():
-        template = known[n]
-        if len(agreeing) < needed[n] or found.get(template.label) == 1:
-            continue
-        here = words[max(start, 0):max(start, 0) + len(template.words) * 5 // 4 + 2]
-        spoken = b" %s " % b" ".join(here)
-        if all(p in spoken for p in template.phrases):
-            same = SequenceMatcher(None, template.words, here, autojunk=False).get_matching_blocks()
-            share = sum(b.size for b in same) / len(template.words)
-            if share >= COVERAGE:
-                found[template.label] = max(share, found.get(template.label, 0))
+    present = set(words)
+    for template in known:
+        size, compared = len(template.words), None
+        for start in starts(words, present, template, frequencies):
+            if start == compared or found.get(template.label) == 1:
+                continue
+            # Words may have been put in before the voters, or after them.
+            compared, slack = start, size // 8 + 2
+            here = words[max(start - slack, 0):max(start + size + 2 * slack, 0)]
+            spoken = b" %s " % b" ".join(here)
+            if all(p in spoken for p in template.phrases):
+                same = SequenceMatcher(None, template.words, here, autojunk=False).get_matching_blocks()
+                share = sum(b.size for b in same) / size
+                if share >= COVERAGE:
+                    found[template.label] = max(share, found.get(template.label, 0))
     return found
 
 
@@ -141,23 +156,24 @@ def places(words: list[bytes]) -> dict[str, list[int]]:
     return found
 
 
-def scan(docs: DataFrame, frequencies: dict[bytes, int]) -> DataFrame:
-    """Licence names and templates in every whole text; NULL and empty texts have none and score 0.
+def scan(docs: DataFrame, notices: Iterable[tuple[str, Iterable[str], str]] = TEMPLATES) -> DataFrame:
+    """Licence names and ``notices`` in every whole text; NULL and empty texts have none and score 0.
 
     ``score`` is the best share of a template's words, or 0.5 where only a
     licence name was found.
     """
+    known = templates(notices)
+    frequencies = document_frequencies(docs, known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (postings, needed) = templates(), rare_word_index(frequencies)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = split_words(text.as_py() or b"")
-                named, full = places(words), matches(words, postings, needed, known)
-                starts = [p for at in named.values() for p in at]
+                named, full = places(words), matches(words, known, frequencies)
+                named_at = [p for at in named.values() for p in at]
                 score = max([NAMED_ONLY if named else 0.0, *full.values()])
-                rows.append((doc_id, len(words), len(starts), min(starts, default=None), max(starts, default=None),
+                rows.append((doc_id, len(words), len(named_at), min(named_at, default=None), max(named_at, default=None),
                              ",".join(sorted(named)), ",".join(sorted({*named, *full})), score))
             if rows:
                 kinds = [pa.int64()] * 5 + [pa.string()] * 2 + [pa.float64()]
@@ -169,5 +185,4 @@ def scan(docs: DataFrame, frequencies: dict[bytes, int]) -> DataFrame:
 
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan every document, with word frequencies counted over all of them."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return scan(docs, document_frequencies(docs))
+    return scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -23,6 +23,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_DOCUMENTS = 10
 MAX_SHARE = 0.1
+MAX_DOCUMENTS = 500
 MAX_LOST = 0.5
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -96,16 +97,18 @@ def document_facts(docs: DataFrame) -> DataFrame:
     return docs.select(*columns).mapInArrow(run, FACTS)
 
 
-def frequent_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
+def frequent_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE,
+                   max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``host`` and ``hash`` of lines held by more distinct documents of their host than its limit.
 
     The limit is ``max_share`` of the host's distinct documents, ``min_documents``
-    at least.  Exact copies of a text count as one document, so copying a page
+    at least and ``max_documents`` at most: a banner on part of a very large host
+    is boilerplate too.  Exact copies of a text count as one document, so copying a page
     does not turn its own lines into boilerplate.
     """
     texts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     held = lines.select("host", "hash", "text_hash").distinct().groupBy("host", "hash").agg(F.count("*").alias("holders"))
-    limit = F.greatest(F.lit(min_documents), F.col("documents") * max_share)
+    limit = F.least(F.greatest(F.lit(min_documents), F.col("documents") * max_share), F.lit(max_documents))
     return held.where(F.col("holders") > min_documents).join(texts, "host").where(F.col("holders") > limit).select("host", "hash")
 
 

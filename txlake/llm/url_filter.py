@@ -46,11 +46,16 @@ WANTED_SITES = (
 
 
 def labelled_urls() -> list[tuple[str, int]]:
-    """The default training table: every site under the same prefixes, endings and languages, 1 for unwanted."""
-    shapes = ("https://{}.example.org/en/12", "http://www.{}.example.net/de/7.html", "https://m.{}.example.com/fr/345",
-              "http://blog.{}.example.net/es/89/")
-    return [(shape.format(site), int(sites is UNWANTED_SITES))
-            for sites in (UNWANTED_SITES, WANTED_SITES) for site in sites for shape in shapes]
+    """The default training table: every topic as a host and as a path, among the same other parts; 1 for unwanted."""
+    hosts = ("https://{}.example.org/en/12", "http://www.{}.example.net/de/7.html", "https://m.{}.example.com/fr/345",
+             "http://blog.{}.example.net/es/89/")
+    paths = ("https://www.example.org/{}/12", "http://site.example.net/en/{}.html", "https://m.example.com/fr/{}/345", "http://blog.example.net/{}")
+    rows = []
+    for sites in (UNWANTED_SITES, WANTED_SITES):
+        for site in sites:
+            urls = [shape.format(site) for shape in hosts + paths] + [paths[0].format(site.replace("-", "/"))]
+            rows += [(url, int(sites is UNWANTED_SITES)) for url in urls]
+    return rows
 
 
 def host(url: Column) -> Column:
