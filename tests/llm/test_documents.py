@@ -190,7 +190,7 @@ def test_boilerplate_lines_are_cut_and_depleted_documents_rejected(spark):
 
 def test_verdicts_from_frequent_lines_match_plain_counting(spark):
     rng = random.Random(12)
-    common = [sentences(rng, 4) for _ in range(12)]
+    common = [sentences(rng, 4) for _ in range(5)]
     texts = [(n, rng.choice("gh"), "\n".join([*rng.choices(common, k=rng.randrange(5)), sentences(rng, rng.randrange(2, 14))])) for n in range(90)]
     texts += [(200 + n, "h", texts[0][2]) for n in range(40)]  # copies count as one document
     tidy = lambda line: " ".join(line.lower().split())
