@@ -66,3 +66,17 @@ def test_new_limits_and_agents_move_rows_between_silver_and_quarantine(spark):
     assert store.judge_again(*after).count() == 0
     assert {r["transaction_id"]: r["change"] for r in store.judge_again(*before).collect()} == {
         "T1": "QUARANTINED", "T3": "QUARANTINED"}
+
+
+def test_a_landing_writes_its_own_ids_only(spark):
+    row = {"sender_msisdn": "+221770000001", "initiated_at": "2026-01-05 10:00:00"}
+    ag = silver.build_silver_agents(agents(spark, [("AGT-1", "1.0", "2025-01-01")]))
+    ops = silver.build_silver_operators(operators(spark, [("OP1", "100", "2025-12-31T23:00:00+00:00")]))
+    store = incremental.IncrementalSilver(spark, scratch_dir(spark, "test-landing-size"))
+    store.apply("L1", bronze_tx(spark, [dict(row, transaction_id=f"T{i}", amount="5") for i in range(50)]), ag, ops)
+    before = set(store.current().inputFiles())
+    store.apply("L2", bronze_tx(spark, [dict(row, transaction_id="T7", amount="9", initiated_at="2026-01-05 11:00:00")]), ag, ops)
+    added = sorted(set(store.current().inputFiles()) - before)
+    assert before <= set(store.current().inputFiles())
+    assert spark.read.parquet(*[f for f in added if "/rows/" in f]).count() == 1
+    assert store.current().count() == 50 and store.current().where("amount = 9").count() == 1

@@ -38,10 +38,11 @@ def _columns(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema]
 
 
-def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write ``df`` as Parquet to ``path`` in buckets of ``key``."""
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int, *partition_by: str) -> None:
+    """Write ``df`` as Parquet to ``path`` in buckets of ``key``, in a folder for each value of ``partition_by``."""
     spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
-    df.write.format("parquet").bucketBy(buckets, key).option("path", path).mode("overwrite").saveAsTable(name)
+    (df.write.format("parquet").partitionBy(*partition_by).bucketBy(buckets, key).option("path", path).mode("overwrite")
+     .saveAsTable(name))
     spark.sql(f"DROP TABLE {name}")  # leaves the files
 
 
