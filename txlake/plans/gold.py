@@ -140,9 +140,14 @@ def customer_versions(silver_tx: DataFrame, dim_customer: DataFrame) -> DataFram
 
 
 def star_keys(silver_tx: DataFrame, dim_customer: DataFrame, dim_agent: DataFrame, dim_operator: DataFrame) -> DataFrame:
+    """Each silver transaction with its three surrogate keys.
+
+    Agent and operator keys go to the transactions, as most transactions have no
+    agent and would meet in one task if they were shuffled by it.
+    """
     t = customer_versions(silver_tx, dim_customer)
-    t = lookups.attach(t, dim_agent, "agent_id", ["agent_key"])
-    return lookups.attach(t, dim_operator, "operator_code", ["operator_key"])
+    t = lookups.attach(t, F.broadcast(dim_agent), "agent_id", ["agent_key"])
+    return lookups.attach(t, F.broadcast(dim_operator), "operator_code", ["operator_key"])
 
 
 def build_fact(silver_tx: DataFrame, dim_customer: DataFrame, dim_agent: DataFrame, dim_operator: DataFrame) -> DataFrame:
