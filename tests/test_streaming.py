@@ -72,3 +72,15 @@ def test_landing_stream_skips_redelivered_files(spark):
     assert landed.count() == 1
     r = landed.first()
     assert r["_batch_id"] == "b-1" and r["_ingested_at"] == "2026-01-01T12:00:00+00:00"
+
+
+def test_a_batch_of_many_tasks_stores_few_files(spark):
+    days = [{"transaction_id": f"D{i:03d}", "transaction_type": "TRANSFER", "sender_msisdn": f"+2217700000{i % 10:02d}",
+             "receiver_msisdn": "+221770000099", "amount": "10", "_ingested_at": "2026-01-08T02:00:00+00:00",
+             "initiated_at": (T0 + dt.timedelta(days=i % 6, seconds=i)).strftime("%Y-%m-%d %H:%M:%S")} for i in range(120)]
+    tx, work = bronze_tx(spark, days).repartition(10), scratch_dir(spark, "test-stream-files")
+    velocity_alerts.velocity_batch(spark, f"{work}/velocity", f"{work}/v_alerts")(tx, 0)
+    mirror_alerts.mirror_batch(spark, f"{work}/mirror", f"{work}/m_alerts")(tx, 0)
+    for store in ("velocity", "mirror"):
+        stored = spark.read.parquet(f"{work}/{store}")
+        assert stored.count() == 120 and len(stored.inputFiles()) <= 12

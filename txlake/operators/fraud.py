@@ -69,19 +69,20 @@ def mirror_pairs(rows: DataFrame, tolerance_s: int = 60, **cols) -> DataFrame:
     return oriented_pairs(mirror_matches(base, base, tolerance_s, ordered=True))
 
 
-def window_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucket_s: int = 21_600,
-                  out: str = "window_count") -> DataFrame:
-    """For each row, the rows of the same ``key`` with time in ``[t, t + window]`` (both ends, microseconds).
-
-    Rows with a NULL key or time are dropped.  ``bucket_s`` must exceed
-    ``window_s``; it only changes how the work is split, never the counts.
-    """
+def _timed(rows: DataFrame, key: str, ts: str, window_s: int, bucket_s: int) -> DataFrame:
+    """Rows with a key and a time, with their microseconds and coarse time bucket."""
     if bucket_s <= window_s:
         raise ValueError("bucket_s must be larger than window_s")
-    win, span = window_s * MICROS, bucket_s * MICROS
-    base = (rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    return (rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
             .withColumn("_txl_us", F.unix_micros(F.col(ts)))
-            .withColumn("_txl_b", F.floor(F.col("_txl_us") / F.lit(span))))
+            .withColumn("_txl_b", F.floor(F.col("_txl_us") / F.lit(bucket_s * MICROS))))
+
+
+def start_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucket_s: int = 21_600,
+                 out: str = "window_count") -> DataFrame:
+    """:func:`window_counts` once per ``key`` and distinct time, as ``key``, bucket ``_txl_b``, microseconds ``_txl_us`` and ``out``."""
+    base = _timed(rows, key, ts, window_s, bucket_s)
+    win, span = window_s * MICROS, bucket_s * MICROS
     group, at = [F.col(key), F.col("_txl_b")], F.col("_txl_us")
     ahead = base.where(at - F.col("_txl_b") * F.lit(span) <= F.lit(win)).withColumn("_txl_b", F.col("_txl_b") - 1)
     times = base.select(*group, at, F.lit(1).alias("_txl_own")).unionByName(ahead.select(*group, at, F.lit(0).alias("_txl_own")))
@@ -93,7 +94,18 @@ def window_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucke
     share = F.when(F.col("_txl_end"), F.col("_txl_run")).otherwise(F.col("_txl_n") - F.col("_txl_run"))
     counts = (starts.unionByName(ends).withColumn("_txl_run", running)
               .groupBy(*group, at).agg(F.sum(share).alias(out), F.max("_txl_own").alias("_txl_own")).where("_txl_own = 1"))
-    return base.join(counts.drop("_txl_own"), [key, "_txl_b", "_txl_us"]).select(*rows.columns, out)
+    return counts.drop("_txl_own")
+
+
+def window_counts(rows: DataFrame, key: str, ts: str, window_s: int = 600, bucket_s: int = 21_600,
+                  out: str = "window_count") -> DataFrame:
+    """For each row, the rows of the same ``key`` with time in ``[t, t + window]`` (both ends, microseconds).
+
+    Rows with a NULL key or time are dropped.  ``bucket_s`` must exceed
+    ``window_s``; it only changes how the work is split, never the counts.
+    """
+    counts = start_counts(rows, key, ts, window_s, bucket_s, out)
+    return _timed(rows, key, ts, window_s, bucket_s).join(counts, [key, "_txl_b", "_txl_us"]).select(*rows.columns, out)
 
 
 def burst_members(counts: DataFrame, key: str, ts: str, threshold: int, window_s: int = 600, bucket_s: int = 21_600,

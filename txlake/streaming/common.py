@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txlake.session import read_if_exists
 
@@ -13,6 +14,11 @@ def write_epoch(df: DataFrame, root: str, partition_by=("epoch",)) -> None:
        .partitionBy(*partition_by).parquet(root))
 
 
+def store_epoch(df: DataFrame, root: str, epoch: int) -> None:
+    """Keep one micro-batch's rows by ``day``; the rows of a day are gathered first, else every task writes a file for every day."""
+    write_epoch(df.withColumn("epoch", F.lit(epoch).cast("bigint")).hint("rebalance", "day"), root, ("day", "epoch"))
+
+
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows under ``path``; none if no batch has written there yet."""
     found = read_if_exists(spark, path, schema)

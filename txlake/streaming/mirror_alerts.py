@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from txlake.operators import fraud
 from txlake.plans.fraud import MIRROR_TOLERANCE_S, raw_transfers
-from txlake.session import read_if_exists
-from txlake.streaming.common import read_written, run_available, write_epoch
+from txlake.streaming.common import read_written, run_available, store_epoch, write_epoch
 
 DAY_US = 86_400 * fraud.MICROS
 STORE_SCHEMA = "id string, snd string, rcv string, amt double, us bigint, bucket bigint, day bigint, epoch bigint"
@@ -22,23 +21,20 @@ STORE_SCHEMA = "id string, snd string, rcv string, amt double, us bigint, bucket
 
 def mirror_batch(spark: SparkSession, store_root: str, alerts_root: str, tolerance_s: int = MIRROR_TOLERANCE_S):
     def process(batch: DataFrame, epoch: int) -> None:
-        new = fraud.mirror_base(raw_transfers(batch), tolerance_s)
-        new = new.withColumn("day", F.floor(F.col("us") / F.lit(DAY_US))).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        arrived = fraud.mirror_base(raw_transfers(batch), tolerance_s)
+        store_epoch(arrived.withColumn("day", F.floor(F.col("us") / F.lit(DAY_US))), store_root, epoch)
+        store = read_written(spark, store_root, STORE_SCHEMA)
+        new = store.where(F.col("epoch") == epoch)
         days = sorted({r["day"] for r in new.select("day").distinct().collect()})
         if not days:
             return
         near = sorted({d + k for d in days for k in (-1, 0, 1)})
-        stored = read_if_exists(spark, store_root, STORE_SCHEMA)
         cols = ["id", "snd", "rcv", "amt", "us", "bucket"]
-        candidates = new.select(*cols).withColumn("_old", F.lit(False))
-        if stored is not None:
-            old = stored.where(F.col("day").isin(near) & (F.col("epoch") < epoch)).select(*cols)
-            candidates = candidates.unionByName(old.withColumn("_old", F.lit(True)))
+        candidates = store.where(F.col("day").isin(near) & (F.col("epoch") <= epoch)).select(*cols, (F.col("epoch") < epoch).alias("_old"))
         m = fraud.mirror_matches(new.select(*cols), candidates, tolerance_s, ordered=False)
         m = m.where(F.col("r__old") | (F.col("id") < F.col("r_id")))
         pairs = fraud.oriented_pairs(m).withColumn("epoch", F.lit(epoch).cast("bigint"))
         write_epoch(pairs, alerts_root)
-        write_epoch(new, store_root, ("day", "epoch"))
 
     return process
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txlake.operators import fraud
 from txlake.plans.fraud import VELOCITY_THRESHOLD, VELOCITY_WINDOW_S, timed_senders
-from txlake.streaming.common import read_written, run_available, write_epoch
+from txlake.streaming.common import read_written, run_available, store_epoch, write_epoch
 
 BUCKET_S = 21_600
 DAY_US = 86_400 * fraud.MICROS
@@ -27,10 +27,10 @@ def velocity_batch(spark: SparkSession, store_root: str, alerts_root: str, thres
     span = bucket_s * fraud.MICROS
 
     def process(batch: DataFrame, epoch: int) -> None:
-        new = timed_senders(batch).withColumn("bucket", F.floor(F.unix_micros("initiated_at") / F.lit(span)))
-        new = new.withColumn("day", F.floor(F.unix_micros("initiated_at") / F.lit(DAY_US))).withColumn(
-            "epoch", F.lit(epoch).cast("bigint"))
-        write_epoch(new, store_root, ("day", "epoch"))
+        arrived = timed_senders(batch).withColumn("bucket", F.floor(F.unix_micros("initiated_at") / F.lit(span)))
+        store_epoch(arrived.withColumn("day", F.floor(F.unix_micros("initiated_at") / F.lit(DAY_US))), store_root, epoch)
+        store = read_written(spark, store_root, STORE_SCHEMA)
+        new = store.where(F.col("epoch") == epoch)
         touched = new.select("sender_msisdn", "bucket").unionByName(
             new.select("sender_msisdn", (F.col("bucket") - 1).alias("bucket"))).distinct()
         buckets = sorted({r["bucket"] for r in touched.select("bucket").distinct().collect()})
@@ -39,13 +39,12 @@ def velocity_batch(spark: SparkSession, store_root: str, alerts_root: str, thres
         needed = touched.unionByName(touched.select("sender_msisdn", (F.col("bucket") + 1).alias("bucket"))).distinct()
         wanted = sorted({*buckets, *(b + 1 for b in buckets)})
         days = sorted({(b * span) // DAY_US for b in wanted} | {((b + 1) * span - 1) // DAY_US for b in wanted})
-        stored = (spark.read.schema(STORE_SCHEMA).parquet(store_root)
-                  .where(F.col("day").isin(days) & F.col("bucket").isin(wanted)))
+        stored = store.where(F.col("day").isin(days) & F.col("bucket").isin(wanted))
         rows = stored.join(needed, ["sender_msisdn", "bucket"], "left_semi")
-        counts = fraud.window_counts(rows, "sender_msisdn", "initiated_at", window_s, bucket_s)
+        counts = fraud.start_counts(rows, "sender_msisdn", "initiated_at", window_s, bucket_s).withColumnRenamed("_txl_b", "bucket")
         counts = counts.join(touched, ["sender_msisdn", "bucket"], "left_semi")
         alerts = (counts.where(F.col("window_count") >= threshold).groupBy("sender_msisdn")
-                  .agg(F.max("window_count").cast("bigint").alias("peak"), F.min("initiated_at").alias("first_alert_at"))
+                  .agg(F.max("window_count").cast("bigint").alias("peak"), F.timestamp_micros(F.min("_txl_us")).alias("first_alert_at"))
                   .withColumn("epoch", F.lit(epoch).cast("bigint")))
         write_epoch(alerts, alerts_root)
 
