@@ -1,4 +1,5 @@
 import datetime as dt
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -142,3 +143,14 @@ def test_dataset_that_cannot_be_written_fails_alone(spark, monkeypatch):
     got = {r["dataset_name"]: (r["status"], r["reason"], r["rows_read"])
            for r in d.land(scratch_dir(spark, "test-refused"), T0, "b1").collect()}
     assert got == {"shops": ("FAILED", "write_error: OSError: disk full", 0), "towns": ("SUCCESS", None, 2)}
+
+
+def test_datasets_are_written_at_the_same_time(spark):
+    rows = [(i, f"{name}_20260401.csv", name, T0, b"code\n1\n") for i, name in enumerate(("left", "right"))]
+    delivery, both = Delivery(spark, spark.createDataFrame(rows, SCHEMA), scratch_dir(spark, "delivery")), Barrier(2)
+
+    def write(dataset):
+        both.wait(timeout=60)  # passes only when the other dataset is being written too
+        return dataset
+
+    assert sorted(delivery.each_dataset(write)) == ["left", "right"]

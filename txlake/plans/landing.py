@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from txlake.sources.bronze import read_bronze
 
 BATCH_ID = "b-20260402"
 RUN_TS = dt.datetime(2026, 4, 2, 6, 0, 0, tzinfo=dt.timezone.utc)
+DATASETS_AT_ONCE = 8  # written at the same time
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +43,13 @@ class Delivery:
     def bronze_rows(self, dataset: str, run_ts, batch_id, ingested_col=None) -> DataFrame:
         return landing.bronze_rows(self.records, self.status, dataset, run_ts, batch_id, ingested_col)
 
+    def each_dataset(self, write: Callable[[str], object]) -> list:
+        """Call ``write`` for every dataset with a successful file, several at the same time, and return the results."""
+        present = [r["dataset_name"] for r in
+                   self.status.where(F.col("status") == "SUCCESS").select("dataset_name").distinct().collect()]
+        with ThreadPoolExecutor(DATASETS_AT_ONCE) as pool:
+            return list(pool.map(inheritable_thread_target(self.spark)(write), present))
+
     def land(self, bronze_root: str, run_ts, batch_id) -> DataFrame:
         """Write every successful file's records under ``bronze_root/<dataset>``; return per-file statuses.
 

@@ -50,7 +50,7 @@ def delivered_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A({QUOTED})"(.*)\z'
     inner = F.regexp_replace(F.substring(F.regexp_extract(field, parts, 1), 2, 2**31 - 1), '""', '"')
-    return F.when(field.rlike(parts), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(parts), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

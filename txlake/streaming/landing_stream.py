@@ -30,11 +30,12 @@ def landing_batch(spark: SparkSession, bronze_root: str, status_root: str):
         files = files.dropDuplicates(["file_id"])
         d = Delivery(spark, files, f"{status_root}/_work/epoch-{epoch}")
         batch_id = F.concat(F.lit("b-"), F.col("file_id").cast("string"))
-        present = [r["dataset_name"] for r in
-                   d.status.where(F.col("status") == "SUCCESS").select("dataset_name").distinct().collect()]
-        for dataset in present:
+
+        def write(dataset: str) -> None:
             rows = d.bronze_rows(dataset, None, batch_id, ingested_col="delivered_at")
             bronze.write_landing(rows, f"{bronze_root}/{dataset}")
+
+        d.each_dataset(write)
         status = d.status.select("file_id", "dataset_name", "file_name", "status", "reason",
                                  F.col("data_records").alias("rows_read"), F.lit(epoch).cast("bigint").alias("epoch"))
         write_epoch(status, status_root)
