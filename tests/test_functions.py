@@ -25,6 +25,15 @@ def test_timestamps_accept_iso_forms_in_utc(spark):
     assert got[4:] == [None, None, None]
 
 
+def test_white_space_around_values_is_dropped_without_copying_them(spark):
+    around = [" \t{}\r\n", "\x0b{}\f ", "{}\u00a0", "x{}"]
+    for fn, text, value in ((to_double, "-2.5", -2.5), (to_timestamp_utc, "2026-01-01 12:00:00", dt.datetime(2026, 1, 1, 12)),
+                            (to_date_strict, "2026-01-05", dt.date(2026, 1, 5))):
+        assert one_col(spark, [a.format(text) for a in around], fn) == [value, value, None, None]
+        plan = spark.range(1).select(fn(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+        assert "regexp_replace" not in plan
+
+
 def test_dates_need_a_real_calendar_day(spark):
     assert one_col(spark, ["2026-01-05", "2026/01/05", "1990", "1990-05-12 junk", "0000-00-00"], to_date_strict) == [
         dt.date(2026, 1, 5), None, None, None, None]
