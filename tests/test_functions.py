@@ -49,6 +49,12 @@ def test_phone_normalisation_cases(spark):
     assert again == got
 
 
+def test_phones_in_international_form_are_not_rewritten(spark):
+    plan = spark.range(1).select(normalize_msisdn(F.lit("+221770000001")))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("RLIKE(+221770000001") < plan.index("regexp_replace")
+    assert one_col(spark, ["+22177\n", "+221\u00a077", "+"], normalize_msisdn) == ["+22177", "+221\u00a077", "+"]
+
+
 def test_phone_normalisation_keeps_twenty_characters_after_00(spark):
     assert one_col(spark, ["00" + "1234567890" * 3], normalize_msisdn) == ["+" + ("1234567890" * 2)]
 
