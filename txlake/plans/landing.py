@@ -56,14 +56,13 @@ class Delivery:
         A failed file writes nothing and never stops the others.  When a dataset
         cannot be written, its files are reported as failed and the rest still land.
         """
-        present = [r["dataset_name"] for r in
-                   self.status.where(F.col("status") == "SUCCESS").select("dataset_name").distinct().collect()]
-        errors = []
-        for dataset in present:
+        def write(dataset: str) -> tuple[str, str] | None:
             try:
                 bronze.write_landing(self.bronze_rows(dataset, run_ts, batch_id), f"{bronze_root}/{dataset}")
             except Exception as exc:  # reported per file; the remaining datasets still land
-                errors.append((dataset, f"write_error: {type(exc).__name__}: {exc}"))
+                return dataset, f"write_error: {type(exc).__name__}: {exc}"
+
+        errors = [error for error in self.each_dataset(write) if error]
         status = self.status
         if errors:
             failed = self.spark.createDataFrame(errors, "dataset_name string, _error string")
